@@ -65,13 +65,13 @@ def zone_label_expr(borough: str = "Borough", zone: str = "Zone", service_zone:
 def money_text(c: Column) -> Column:
     """Money for reports: rounded to two places on the exact double value,
     ties to even, one trailing zero dropped (46.8, 3.0, 21.13); 'n/a' for NULL."""
-    return F.coalesce(F.format_number(c, "0.0#"), F.lit("n/a"))
+    return F.coalesce(F.call_function("format_number", c, F.lit("0.0#")), F.lit("n/a"))
 
 
 def plain_number_text(c: Column) -> Column:
     """A double as plain decimal text: shortest digits, no exponent, no
     needless zeros (40, 10975038.979999885); 'n/a' for NULL."""
-    return F.coalesce(F.format_number(c, "0." + "#" * 40), F.lit("n/a"))
+    return F.coalesce(F.call_function("format_number", c, F.lit("0." + "#" * 40)), F.lit("n/a"))
 
 
 def null_safe_equal(left, right, columns) -> Column:
