@@ -153,3 +153,14 @@ def write_report(lines: DataFrame, target: str) -> str:
     ordered = lines.repartition(1).sortWithinPartitions("line_no").select("line")
     return tablestore.publish(ordered, target, fmt="text")
 
+
+
+def read_report(spark, target: str) -> DataFrame:
+    """The current version of a written report as ``(line_no, line)``.
+
+    The report is one text file, read by one task in file order; the row
+    number follows that order.
+    """
+    text = spark.read.text(tablestore.current_path(spark, target))
+    in_file_order = Window.orderBy(F.monotonically_increasing_id())
+    return text.select(F.row_number().over(in_file_order).alias("line_no"), F.col("value").alias("line"))

@@ -2,7 +2,7 @@
 
 Each job takes ``(spark, tables_dir)``, writes its report as one UTF-8 text
 file into a new folder under the cluster's shared folder, and returns the
-numbered lines.  The ``*_SQL`` constants state the same lines in SQL.
+numbered lines read back from that file.  The ``*_SQL`` constants state the same lines in SQL.
 """
 
 from __future__ import annotations
@@ -76,12 +76,14 @@ def destination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = rep.destination_report(
         read_trips(spark, tables_dir), read_zones(spark, tables_dir), read_months(spark, tables_dir)
     )
-    rep.write_report(lines, tablestore.fresh_dir(spark, "destination-report"))
-    return lines
+    target = tablestore.fresh_dir(spark, "destination-report")
+    rep.write_report(lines, target)
+    return rep.read_report(spark, target)
 
 
 def earnings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render and write the earnings report with and without the card fee."""
     lines = rep.earnings_report(read_trips(spark, tables_dir), read_months(spark, tables_dir))
-    rep.write_report(lines, tablestore.fresh_dir(spark, "earnings-report"))
-    return lines
+    target = tablestore.fresh_dir(spark, "earnings-report")
+    rep.write_report(lines, target)
+    return rep.read_report(spark, target)
