@@ -8,6 +8,7 @@ columns each job does not use and pushes its filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 TRIPS = "taxi_trips"
 BACKFILL = "trip_backfill"
@@ -47,6 +48,62 @@ TRIP_COLUMNS = [
 TRIP_CONTENT_COLUMNS = [c for c in TRIP_COLUMNS if c not in ("is_cancelled", "source_file")]
 
 
+# Declared schema of delivered trip files, so streams never infer it.
+TRIP_SCHEMA = T.StructType(
+    [
+        T.StructField("VendorID", T.LongType()),
+        T.StructField("tpep_pickup_datetime", T.TimestampNTZType()),
+        T.StructField("tpep_dropoff_datetime", T.TimestampNTZType()),
+        T.StructField("passenger_count", T.DoubleType()),
+        T.StructField("trip_distance", T.DoubleType()),
+        T.StructField("RatecodeID", T.DoubleType()),
+        T.StructField("store_and_fwd_flag", T.StringType()),
+        T.StructField("PULocationID", T.LongType()),
+        T.StructField("DOLocationID", T.LongType()),
+        T.StructField("payment_type", T.LongType()),
+        T.StructField("fare_amount", T.DoubleType()),
+        T.StructField("extra", T.DoubleType()),
+        T.StructField("mta_tax", T.DoubleType()),
+        T.StructField("tip_amount", T.DoubleType()),
+        T.StructField("tolls_amount", T.DoubleType()),
+        T.StructField("improvement_surcharge", T.DoubleType()),
+        T.StructField("total_amount", T.DoubleType()),
+        T.StructField("congestion_surcharge", T.DoubleType()),
+        T.StructField("airport_fee", T.DoubleType()),
+        T.StructField("driver_id", T.LongType()),
+        T.StructField("is_cancelled", T.BooleanType()),
+        T.StructField("source_file", T.StringType()),
+    ]
+)
+
+# Declared schema of the resent (backfill) delivery, whose types drifted.
+BACKFILL_SCHEMA = T.StructType(
+    [
+        T.StructField("VendorID", T.IntegerType()),
+        T.StructField("tpep_pickup_datetime", T.TimestampNTZType()),
+        T.StructField("tpep_dropoff_datetime", T.TimestampNTZType()),
+        T.StructField("passenger_count", T.LongType()),
+        T.StructField("trip_distance", T.DoubleType()),
+        T.StructField("RatecodeID", T.LongType()),
+        T.StructField("store_and_fwd_flag", T.StringType()),
+        T.StructField("PULocationID", T.IntegerType()),
+        T.StructField("DOLocationID", T.IntegerType()),
+        T.StructField("payment_type", T.LongType()),
+        T.StructField("fare_amount", T.DoubleType()),
+        T.StructField("extra", T.DoubleType()),
+        T.StructField("mta_tax", T.DoubleType()),
+        T.StructField("tip_amount", T.DoubleType()),
+        T.StructField("tolls_amount", T.DoubleType()),
+        T.StructField("improvement_surcharge", T.DoubleType()),
+        T.StructField("total_amount", T.DoubleType()),
+        T.StructField("congestion_surcharge", T.DoubleType()),
+        T.StructField("Airport_fee", T.DoubleType()),
+        T.StructField("driver_id", T.LongType()),
+        T.StructField("source_file", T.StringType()),
+    ]
+)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
