@@ -16,6 +16,8 @@ _F = "CASE WHEN payment_type = 1 THEN total_amount + 0.02 * fare_amount ELSE tot
 _MONTH = "CAST(month(tpep_dropoff_datetime) AS INT)"
 _R = "(SELECT sum(total_amount) / nullif(sum(trip_distance), 0) FROM taxi_trips)"
 
+_R_FEE = f"(SELECT sum({_F}) / nullif(sum(trip_distance), 0) FROM taxi_trips)"
+
 DRIVER_EARNINGS_PER_MILE_SQL = f"""
 SELECT driver_id, CAST(count(*) AS BIGINT) AS trip_count, sum(trip_distance) AS total_distance,
        sum(total_amount) / nullif(sum(trip_distance), 0) AS earnings_per_mile,
@@ -43,6 +45,26 @@ FROM taxi_trips t JOIN q ON t.driver_id = q.driver_id
 WHERE tpep_dropoff_datetime IS NOT NULL GROUP BY 1
 """
 
+ABOVE_AVERAGE_DRIVERS_WITH_FEE_SQL = f"""
+SELECT driver_id, trip_count, earnings_per_mile, {_R_FEE} AS overall_rate FROM (
+  SELECT driver_id, CAST(count(*) AS BIGINT) AS trip_count,
+         sum({_F}) / nullif(sum(trip_distance), 0) AS earnings_per_mile
+  FROM taxi_trips WHERE driver_id IS NOT NULL GROUP BY 1) d
+WHERE earnings_per_mile > {_R_FEE}
+"""
+
+ABOVE_AVERAGE_CANCELLATIONS_WITH_FEE_SQL = f"""
+WITH q AS (
+  SELECT driver_id FROM taxi_trips WHERE driver_id IS NOT NULL GROUP BY 1
+  HAVING sum({_F}) / nullif(sum(trip_distance), 0) > {_R_FEE})
+SELECT {_MONTH} AS month, CAST(count(DISTINCT t.driver_id) AS BIGINT) AS driver_count,
+       CAST(count(*) AS BIGINT) AS trip_count,
+       CAST(count(*) FILTER (WHERE is_cancelled) AS BIGINT) AS cancelled_count,
+       count(*) FILTER (WHERE is_cancelled) / nullif(count(is_cancelled), 0) AS cancellation_rate
+FROM taxi_trips t JOIN q ON t.driver_id = q.driver_id
+WHERE tpep_dropoff_datetime IS NOT NULL GROUP BY 1
+"""
+
 TOP_DRIVERS_EARNINGS_SQL = f"""
 SELECT month, rank, driver_id, total_distance, trip_count, earnings_per_trip, earnings_per_trip_with_fee FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY total_distance DESC NULLS LAST, driver_id)
@@ -94,6 +116,18 @@ def above_average_cancellations(spark: SparkSession, tables_dir: str) -> DataFra
     return drv.above_average_cancellations(read_trips(spark, tables_dir), with_fee=False)
 
 
+def above_average_drivers_with_fee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers whose earnings per mile with the card fee exceed the overall
+    rate with the fee (both sides include the fee)."""
+    return drv.above_average_drivers(read_trips(spark, tables_dir), with_fee=True)
+
+
+def above_average_cancellations_with_fee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cancellation rate of the drivers above the overall rate, both
+    rates including the card fee."""
+    return drv.above_average_cancellations(read_trips(spark, tables_dir), with_fee=True)
+
+
 def top_drivers_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earnings per trip of the ten drivers with the most miles each month."""
     return drv.top_drivers_earnings(read_trips(spark, tables_dir), k=10)

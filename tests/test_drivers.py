@@ -11,6 +11,8 @@ CASES = [
     (plans.driver_earnings_per_mile, plans.DRIVER_EARNINGS_PER_MILE_SQL),
     (plans.above_average_drivers, plans.ABOVE_AVERAGE_DRIVERS_SQL),
     (plans.above_average_cancellations, plans.ABOVE_AVERAGE_CANCELLATIONS_SQL),
+    (plans.above_average_drivers_with_fee, plans.ABOVE_AVERAGE_DRIVERS_WITH_FEE_SQL),
+    (plans.above_average_cancellations_with_fee, plans.ABOVE_AVERAGE_CANCELLATIONS_WITH_FEE_SQL),
     (plans.top_drivers_earnings, plans.TOP_DRIVERS_EARNINGS_SQL),
     (plans.driver_month_totals, plans.DRIVER_MONTH_TOTALS_SQL),
     (plans.cancellation_rate_by_month, plans.CANCELLATION_RATE_BY_MONTH_SQL),
