@@ -73,11 +73,3 @@ def plain_number_text(c: Column) -> Column:
     needless zeros (40, 10975038.979999885); 'n/a' for NULL."""
     return F.coalesce(F.call_function("format_number", c, F.lit("0." + "#" * 40)), F.lit("n/a"))
 
-
-def null_safe_equal(left, right, columns) -> Column:
-    """Conjunction of NULL-safe equalities over ``columns`` of two DataFrames."""
-    cond = None
-    for c in columns:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond

@@ -2,43 +2,51 @@
 
 A backfill row is a *resend* when some fact row is equal to it in every
 content column (all shared columns except the file it came in), NULL equal
-to NULL.  The fact side is reduced to its distinct contents before the
-join, and the backfill side to (content, file, copies), so a row that is
-repeated very many times is one join key with a count, not many copies
-landing on one task; copies are restored with ``explode`` after the join.
+to NULL.  Both sides are keyed by one struct of the content columns: struct
+equality treats NULL fields as equal, and because the key is a single
+column, the fact table's distinct contents come out of their aggregation
+already partitioned by that key, so the join does not shuffle the fact side
+again.  Partial aggregation collapses copies before the shuffle, so a
+content repeated very many times is one key, not many rows on one task.
+The backfill side is reduced to (content, file, copies) and copies are
+restored with ``explode`` after the join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabtrail.functions.columns import null_safe_equal
 from cabtrail.sources.schema import conform
 from cabtrail.sources.tables import TRIP_CONTENT_COLUMNS
 
+CONTENT_KEY = "_content"
 
-def _grouped_backfill(backfill: DataFrame, keys: list[str]) -> DataFrame:
-    return backfill.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+
+def content_key(columns: list[str]) -> Column:
+    """The content columns as one struct; equal structs mean equal trips."""
+    return F.struct(*[F.col(c) for c in columns])
+
+
+def known_contents(fact: DataFrame, content: list[str]) -> DataFrame:
+    """Distinct contents of the fact table, one row per key."""
+    return fact.groupBy(content_key(content).alias(CONTENT_KEY)).agg(F.lit(True).alias("_known"))
 
 
 def _flag_resent(grouped: DataFrame, fact: DataFrame, content: list[str]) -> DataFrame:
-    """``grouped`` plus ``_resent``: whether its content is in ``fact``."""
-    known = fact.select(*content).distinct().withColumn("_known", F.lit(True))
-    renamed = known.select(*[F.col(c).alias(f"_k_{c}") for c in content], "_known")
-    cond = None
-    for c in content:
-        term = grouped[c].eqNullSafe(renamed[f"_k_{c}"])
-        cond = term if cond is None else cond & term
-    joined = grouped.join(renamed, cond, "left")
-    return joined.select(*grouped.columns, F.coalesce(F.col("_known"), F.lit(False)).alias("_resent"))
+    """``grouped`` (which carries CONTENT_KEY) plus ``_resent``."""
+    joined = grouped.join(known_contents(fact, content), CONTENT_KEY, "left")
+    return joined.withColumn("_resent", F.coalesce(F.col("_known"), F.lit(False))).drop("_known")
 
 
 def resend_report(fact: DataFrame, backfill: DataFrame, content: list[str] | None = None) -> DataFrame:
     """Per backfill file: rows, rows resending a fact trip, and new rows."""
     content = content or TRIP_CONTENT_COLUMNS
-    backfill = conform(backfill, fact.schema)
-    flagged = _flag_resent(_grouped_backfill(backfill, content + ["source_file"]), fact, content)
+    typed = conform(backfill, fact.schema)
+    grouped = typed.groupBy(content_key(content).alias(CONTENT_KEY), "source_file").agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+    flagged = _flag_resent(grouped, fact, content)
     return flagged.groupBy("source_file").agg(
         F.sum("_copies").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("_resent"), F.col("_copies"))), F.lit(0)).cast("bigint").alias("resent_rows"),
@@ -50,10 +58,15 @@ def new_backfill_rows(fact: DataFrame, backfill: DataFrame, content: list[str] |
     lacks.  Each row is tested alone: equal new rows are all kept."""
     content = content or TRIP_CONTENT_COLUMNS
     typed = conform(backfill, fact.schema)
-    keys = [c for c in typed.columns]
-    flagged = _flag_resent(_grouped_backfill(typed, keys), fact, content)
-    fresh = flagged.where(~F.col("_resent"))
-    return fresh.select(*keys, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).select(*keys)
+    others = [c for c in typed.columns if c not in content]
+    grouped = typed.groupBy(content_key(content).alias(CONTENT_KEY), *others).agg(F.count(F.lit(1)).alias("_copies"))
+    fresh = grouped.join(known_contents(fact, content), CONTENT_KEY, "left_anti")
+    restored = fresh.select(
+        *[F.col(f"{CONTENT_KEY}.{c}").alias(c) for c in content],
+        *others,
+        F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"),
+    )
+    return restored.select(*typed.columns)
 
 
 def merge_backfill(fact: DataFrame, backfill: DataFrame, content: list[str] | None = None) -> DataFrame:
@@ -62,10 +75,10 @@ def merge_backfill(fact: DataFrame, backfill: DataFrame, content: list[str] | No
 
 
 def distinct_new_contents(fact: DataFrame, backfill: DataFrame, content: list[str] | None = None) -> DataFrame:
-    """One row per backfill content absent from ``fact`` (first file name kept)."""
+    """One row per backfill content absent from ``fact`` (smallest file name kept)."""
     content = content or TRIP_CONTENT_COLUMNS
     typed = conform(backfill, fact.schema)
-    per_content = typed.groupBy(*content).agg(F.min("source_file").alias("source_file"))
-    known = fact.select(*content).distinct()
-    fresh = per_content.join(known, null_safe_equal(per_content, known, content), "left_anti")
-    return conform(fresh, fact.schema)
+    per_content = typed.groupBy(content_key(content).alias(CONTENT_KEY)).agg(F.min("source_file").alias("source_file"))
+    fresh = per_content.join(known_contents(fact, content), CONTENT_KEY, "left_anti")
+    restored = fresh.select(*[F.col(f"{CONTENT_KEY}.{c}").alias(c) for c in content], "source_file")
+    return conform(restored, fact.schema)

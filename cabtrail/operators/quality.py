@@ -12,11 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtrail.functions.columns import DROPOFF, PICKUP, dropoff_month, has_dropoff
+from cabtrail.functions.columns import DROPOFF, PICKUP, dropoff_month
 from cabtrail.sources.tables import TRIP_COLUMNS
 
-QUARANTINE_REASONS = ["null_dropoff", "dropoff_before_pickup", "bad_distance", "unknown_zone", "outside_year"]
-
 
 def trips_by_year_month(trips: DataFrame) -> DataFrame:
     ts = F.col(DROPOFF)
@@ -118,7 +116,7 @@ def deduplicate(trips: DataFrame) -> DataFrame:
     return trips.dropDuplicates()
 
 
-def quarantine_reason(zone_ids: DataFrame | None = None, year: int = 2022) -> F.Column:
+def quarantine_reason(year: int = 2022) -> F.Column:
     """The first rule a trip breaks, in order; NULL for a clean trip.
 
     ``unknown_zone`` needs a ``zone_known`` column (see :func:`tag_quarantine`).
@@ -175,11 +173,3 @@ def border_check(borders: DataFrame, zones: DataFrame) -> DataFrame:
         (F.col("listed") > 1) | ~F.col("reverse_listed") | F.col("self_pair") | F.col("unknown_zone")
     )
 
-
-def has_trip_columns(df: DataFrame) -> bool:
-    return all(c in df.columns for c in TRIP_COLUMNS)
-
-
-def dated(trips: DataFrame) -> DataFrame:
-    """Trips with a drop-off time (those that belong to a month)."""
-    return trips.where(has_dropoff())
