@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrail.functions.columns import dropoff_month
-from cabtrail.operators.backfill import merge_backfill
+from cabtrail.operators.backfill import new_backfill_rows
 from cabtrail.sources import landing, tablestore
 from cabtrail.sources.schema import conform, union_deliveries, unified_schema
 
@@ -85,12 +85,13 @@ def publish_frame(df: DataFrame, table: str, partition_by: list[str] | None = No
 def merge_backfill_into(spark: SparkSession, table: str, backfill: DataFrame) -> str:
     """Publish ``table`` plus the backfill rows whose content it lacks.
 
-    The merged table is computed from the current version and written as a
-    new one; readers see either the old or the merged table, never a mix.
-    Running it again with the same backfill adds no rows.
+    Only the new rows are written; the new version lists the current data
+    folders plus theirs, so readers see either the old or the merged table,
+    never a mix, and the existing rows are not rewritten.  Running it again
+    with the same backfill adds no rows.
     """
     current = read_fact_table(spark, table)
-    return tablestore.publish(merge_backfill(current, backfill), table)
+    return tablestore.publish_append(new_backfill_rows(current, backfill), table)
 
 
 def with_month(trips: DataFrame) -> DataFrame:

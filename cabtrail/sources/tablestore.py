@@ -1,17 +1,20 @@
 """Publishing tables so that a replacement is all-or-nothing.
 
-A published table is a folder holding immutable versions and a commit log::
-
-    <table>/version=<id>/part-*.parquet      one folder per write
-    <table>/_commits/<id>/part-*.txt         one entry per finished write
-
-A writer first writes a new ``version=<id>`` folder and only then adds its
-commit entry.  Readers take the newest committed version, so a run that
-fails or is stopped half-way leaves the earlier table in force, and a
-replacement never deletes the data it replaces.  Both steps are ordinary
-Spark writes, so the layout works on any Hadoop-compatible store (HDFS,
-object stores) without renames.  Older versions stay until an operator
-prunes them; nothing here removes files.
+A published table is a folder holding immutable data folders and a commit
+log::
+
+    <table>/version=<id>/part-*.parquet      data written by one commit
+    <table>/_commits/<id>/part-*.json        the data folders of version <id>
+
+A writer first writes its data folder and only then adds its commit entry,
+which lists every data folder that makes up the new version.  A replacement
+lists only its own folder; an append lists the previous version's folders
+plus its own, so adding rows never rewrites the rows already there.
+Readers take the newest committed version, so a run that fails or is
+stopped half-way leaves the earlier table in force, and nothing is deleted.
+Both steps are ordinary Spark writes, so the layout works on any
+Hadoop-compatible store (HDFS, object stores) without renames.  Older
+versions stay until an operator prunes them; nothing here removes files.
 
 Intermediate tables that jobs need go under the cluster's shared folder named
 by ``spark.checkpoint.dir``.
@@ -63,27 +66,72 @@ def version_path(table: str, version: str) -> str:
     return f"{table.rstrip('/')}/{VERSION_KEY}={version}"
 
 
-def committed_version(spark: SparkSession, table: str) -> str | None:
-    """Id of the newest committed version of ``table``; None when there is none."""
+COMMIT_SCHEMA = "version string, folder string"
+
+
+def _commit_log(spark: SparkSession, table: str) -> DataFrame | None:
     try:
-        log = spark.read.option("recursiveFileLookup", "true").text(f"{table.rstrip('/')}/{COMMITS}")
-        row = log.agg(F.max("value").alias("v")).first()
+        log = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(
+            f"{table.rstrip('/')}/{COMMITS}"
+        )
     except AnalysisException:
         return None
+    return log
+
+
+def committed_version(spark: SparkSession, table: str) -> str | None:
+    """Id of the newest committed version of ``table``; None when there is none."""
+    log = _commit_log(spark, table)
+    if log is None:
+        return None
+    row = log.agg(F.max("version").alias("v")).first()
     return None if row is None else row["v"]
 
 
-def current_path(spark: SparkSession, table: str) -> str:
-    """Folder of the newest committed version; raises when nothing is committed."""
-    version = committed_version(spark, table)
-    if version is None:
+def current_paths(spark: SparkSession, table: str) -> list[str]:
+    """Data folders of the newest committed version; raises when there is none.
+
+    The commit log holds one short line per data folder, so collecting the
+    newest version's lines moves folder names, not table rows.
+    """
+    log = _commit_log(spark, table)
+    newest = None if log is None else log.agg(F.max("version").alias("v")).first()["v"]
+    if newest is None:
         raise FileNotFoundError(f"no committed version of table {table}")
-    return version_path(table, version)
+    folders = log.where(F.col("version") == newest).select("folder").distinct().collect()
+    return sorted(f"{table.rstrip('/')}/{r['folder']}" for r in folders)
+
+
+def current_path(spark: SparkSession, table: str) -> str:
+    """The single data folder of the newest version (for tables written in
+    one piece, such as reports and month-partitioned tables)."""
+    paths = current_paths(spark, table)
+    if len(paths) != 1:
+        raise ValueError(f"table {table} spans {len(paths)} data folders; read it with read_published")
+    return paths[0]
 
 
 def read_published(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame:
     """Read the newest committed version of a published table."""
-    return spark.read.format(fmt).load(current_path(spark, table))
+    return spark.read.format(fmt).load(current_paths(spark, table))
+
+
+def _write_commit(spark: SparkSession, table: str, version: str, folders: list[str]) -> None:
+    (
+        spark.createDataFrame([(version, f) for f in folders], COMMIT_SCHEMA)
+        .coalesce(1)
+        .write.mode("errorifexists")
+        .json(f"{table.rstrip('/')}/{COMMITS}/{version}")
+    )
+
+
+def _write_data(df: DataFrame, table: str, partition_by: list[str] | None, fmt: str) -> tuple[str, str]:
+    version = new_version_id()
+    writer = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(version_path(table, version))
+    return version, f"{VERSION_KEY}={version}"
 
 
 def publish(
@@ -97,20 +145,23 @@ def publish(
     The data is written in full before the commit entry, so readers never see
     a partial version and the previous version stays readable until then.
     """
+    version, folder = _write_data(df, table, partition_by, fmt)
+    _write_commit(df.sparkSession, table, version, [folder])
+    return version_path(table, version)
+
+
+def publish_append(df: DataFrame, table: str, fmt: str = "parquet") -> str:
+    """Add the rows of ``df`` to ``table`` as a new version that keeps every
+    data folder of the current one and adds one folder; returns that folder.
+
+    Only the new rows are written.  Until the commit entry is written,
+    readers see the previous version unchanged.
+    """
     spark = df.sparkSession
-    version = new_version_id()
-    target = version_path(table, version)
-    writer = df.write.mode("errorifexists").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(target)
-    (
-        spark.createDataFrame([(version,)], "value string")
-        .coalesce(1)
-        .write.mode("errorifexists")
-        .text(f"{table.rstrip('/')}/{COMMITS}/{version}")
-    )
-    return target
+    previous = [p.rsplit("/", 1)[1] for p in current_paths(spark, table)]
+    version, folder = _write_data(df, table, None, fmt)
+    _write_commit(spark, table, version, previous + [folder])
+    return version_path(table, version)
 
 
 def normalise_path(path: str) -> str:

@@ -133,3 +133,24 @@ def test_incremental_month_load_keeps_other_folders(spark, scratch):
         if d != "month=12":
             assert after[d] == files
     assert "month=__HIVE_DEFAULT_PARTITION__" in after
+
+
+def test_backfill_merge_writes_only_new_rows(spark, scratch):
+    folder = tables_dir("sf0.001")
+    target = os.path.join(scratch, "fact")
+    first = fact.publish_frame(read_trips(spark, folder), target)
+    before = sorted(os.listdir(first.replace("file:", "")))
+    fact.merge_backfill_into(spark, target, read_backfill(spark, folder))
+    paths = tablestore.current_paths(spark, target)
+    assert len(paths) == 2 and first in paths
+    assert sorted(os.listdir(first.replace("file:", ""))) == before
+    added = [p for p in paths if p != first][0]
+    expected_new = duck(folder).execute(
+        "SELECT count(*) FROM trip_backfill b WHERE NOT EXISTS (SELECT 1 FROM taxi_trips t WHERE "
+        + " AND ".join(
+            f"t.{c} IS NOT DISTINCT FROM b.{'Airport_fee' if c == 'airport_fee' else c}"
+            for c in plans.TRIP_CONTENT_COLUMNS
+        )
+        + ")"
+    ).fetchall()[0][0]
+    assert spark.read.parquet(added).count() == expected_new
