@@ -154,3 +154,27 @@ def test_backfill_merge_writes_only_new_rows(spark, scratch):
         + ")"
     ).fetchall()[0][0]
     assert spark.read.parquet(added).count() == expected_new
+
+
+def test_missing_and_empty_sources_fail(spark, scratch):
+    from pyspark.errors import AnalysisException
+
+    with pytest.raises(AnalysisException):
+        fact.load_fact_table(spark, [os.path.join(scratch, "absent")], os.path.join(scratch, "fact"))
+    empty = os.path.join(scratch, "empty")
+    os.makedirs(empty)
+    with pytest.raises(FileNotFoundError):
+        fact.load_fact_table(spark, [empty], os.path.join(scratch, "fact"), check_landing=True)
+    assert tablestore.committed_version(spark, os.path.join(scratch, "fact")) is None
+
+
+def test_long_and_double_deliveries_become_double(spark, scratch):
+    a = os.path.join(scratch, "a")
+    b = os.path.join(scratch, "b")
+    spark.createDataFrame([(1, 5)], "VendorID bigint, fare_amount bigint").write.parquet(a)
+    spark.createDataFrame([(2, 7.5)], "VendorID bigint, fare_amount double").write.parquet(b)
+    target = os.path.join(scratch, "fact")
+    fact.load_fact_table(spark, [a, b], target)
+    df = fact.read_fact_table(spark, target)
+    assert dict(df.dtypes)["fare_amount"] == "double"
+    assert sorted(r["fare_amount"] for r in df.collect()) == [5.0, 7.5]
