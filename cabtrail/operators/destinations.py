@@ -3,7 +3,9 @@
 Every job here counts trips per month and zone first.  That aggregate has at
 most 12 x (number of zones) rows however large the trip table is, and the
 hot zones are combined map-side by partial aggregation, so the ranking
-windows and dimension joins that follow only ever see small inputs.
+windows and dimension joins that follow only ever see small inputs.  Jobs
+that need the aggregate in several branches write it once to the shared
+work folder (``materialize``) so the trip table is scanned once.
 """
 
 from __future__ import annotations
@@ -12,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrail.functions.columns import dropoff_month, has_dropoff, zone_label_expr
-from cabtrail.operators.ranking import by_count_then_id, rank_within
+from cabtrail.operators.ranking import by_count_then_id, rank_within, top_k
+from cabtrail.sources.tablestore import materialize
 
 MONTHS_OF_YEAR = list(range(1, 13))
 
@@ -82,7 +85,7 @@ def top_destinations_one_month(trips: DataFrame, m: int, k: int = 5) -> DataFram
         .groupBy(F.col("DOLocationID").alias("zone_id"))
         .agg(F.count(F.lit(1)).alias("trip_count"))
     )
-    return rank_within(counts, [], by_count_then_id(), k).select("rank", "zone_id", "trip_count")
+    return top_k(counts, by_count_then_id(), k).select("rank", "zone_id", "trip_count")
 
 
 def top_destinations_by_vendor(trips: DataFrame, k: int = 5) -> DataFrame:
@@ -109,7 +112,7 @@ def _top_zone_grid(counts: DataFrame, k: int) -> DataFrame:
 
 def top_destination_distribution(trips: DataFrame, k: int = 5) -> DataFrame:
     """Trip counts of every zone that reaches any monthly top k, in every month with trips."""
-    counts = destination_counts(trips)
+    counts = materialize(destination_counts(trips), "destination-counts")
     grid = _top_zone_grid(counts, k).alias("g")
     c = counts.alias("c")
     joined = grid.join(
@@ -125,20 +128,24 @@ def top_destination_distribution(trips: DataFrame, k: int = 5) -> DataFrame:
 def top_destination_drivers(trips: DataFrame, k: int = 5) -> DataFrame:
     """Distinct taxi drivers per month for every zone that reaches any monthly top k.
 
-    Trips are first reduced to the top zones with a semi-join against a set
-    of at most 12 x k zone ids (broadcast; its size is bounded by k), then
-    distinct drivers are counted per month and zone.
+    One scan counts trips per month, zone and driver (a NULL driver is its
+    own group); trip counts per zone and distinct non-NULL drivers per zone
+    both follow from that aggregate, which is written once and read by every
+    branch.
     """
-    counts = destination_counts(trips)
-    grid = _top_zone_grid(counts, k).alias("g")
-    top_zones = F.broadcast(grid.select(F.col("zone_id").alias("top_zone")).distinct())
-    dated = trips.where(has_dropoff()).select(
-        dropoff_month().alias("month"), F.col("DOLocationID").alias("zone_id"), "driver_id"
+    per_driver = (
+        trips.where(has_dropoff())
+        .groupBy(dropoff_month().alias("month"), F.col("DOLocationID").alias("zone_id"), "driver_id")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    kept = dated.join(top_zones, F.col("zone_id").eqNullSafe(F.col("top_zone")), "left_semi")
-    drivers = kept.groupBy("month", "zone_id").agg(F.count_distinct("driver_id").alias("driver_count")).alias("d")
+    per_driver = materialize(per_driver, "zone-driver-counts")
+    per_zone = per_driver.groupBy("month", "zone_id").agg(
+        F.sum("n").cast("bigint").alias("trip_count"), F.count("driver_id").alias("driver_count")
+    )
+    grid = _top_zone_grid(per_zone, k).alias("g")
+    d = per_zone.alias("d")
     joined = grid.join(
-        drivers, (F.col("g.month") == F.col("d.month")) & F.col("g.zone_id").eqNullSafe(F.col("d.zone_id")), "left"
+        d, (F.col("g.month") == F.col("d.month")) & F.col("g.zone_id").eqNullSafe(F.col("d.zone_id")), "left"
     )
     return joined.select(
         F.col("g.month").alias("month"),
@@ -169,7 +176,7 @@ def top_destination_neighbors(trips: DataFrame, borders: DataFrame, k: int = 5)
     A neighbour shared by two top zones counts for both, and a neighbour
     that is itself a top zone still counts.
     """
-    counts = destination_counts(trips)
+    counts = materialize(destination_counts(trips), "destination-counts")
     top = rank_within(counts, ["month"], by_count_then_id(), k).alias("t")
     edges = border_pairs(borders).alias("e")
     nb = counts.alias("n")
@@ -189,7 +196,8 @@ def top_destination_neighbors(trips: DataFrame, borders: DataFrame, k: int = 5)
 
 def top_destination_rank_changes(trips: DataFrame, k: int = 5) -> DataFrame:
     """Each month's top-k zones with their rank in the previous month."""
-    ranks = rank_within(destination_counts(trips), ["month"], by_count_then_id())
+    counts = materialize(destination_counts(trips), "destination-counts")
+    ranks = rank_within(counts, ["month"], by_count_then_id())
     top = ranks.where(F.col("rank") <= k).alias("t")
     prev = ranks.alias("p")
     joined = top.join(
@@ -258,13 +266,17 @@ def vendor_month_share(trips: DataFrame) -> DataFrame:
 
 
 def absent_vendor_months(trips: DataFrame, months: DataFrame) -> DataFrame:
-    """Months of the year in which a known vendor has no drop-offs at all."""
-    vendors = trips.where(F.col("VendorID").isNotNull()).select(F.col("VendorID").alias("vendor_id")).distinct()
-    present = (
-        trips.where(has_dropoff() & F.col("VendorID").isNotNull())
-        .select(F.col("VendorID").alias("vendor_id"), dropoff_month().alias("month"))
-        .distinct()
+    """Months of the year in which a known vendor has no drop-offs at all.
+
+    One scan finds every (vendor, month) pair present, NULL month included
+    so vendors whose trips all lack a drop-off still count as known.
+    """
+    pairs = materialize(
+        trips.select(F.col("VendorID").alias("vendor_id"), dropoff_month().alias("month")).distinct(),
+        "vendor-months",
     )
+    vendors = pairs.where(F.col("vendor_id").isNotNull()).select("vendor_id").distinct()
+    present = pairs.where(F.col("vendor_id").isNotNull() & F.col("month").isNotNull())
     every = vendors.select("vendor_id", F.explode(F.array(*[F.lit(m) for m in MONTHS_OF_YEAR])).alias("month"))
     missing = every.join(present, ["vendor_id", "month"], "left_anti")
     names = months.select(F.col("month").cast("int").alias("month"), "month_name")

@@ -4,8 +4,10 @@ The trip table is scanned once per job and aggregated per driver and month
 (NULL month and NULL driver kept as groups where the definition needs
 them).  The overall rate, the per-driver rates and the monthly roll-ups are
 then computed from that aggregate, whose size is drivers x months rather
-than trips.  A driver that drives in every batch is one group per month, so
-partial aggregation absorbs it before the shuffle.
+than trips; jobs that use it in several branches write it once to the
+shared work folder so the trip table is scanned once.  A driver that drives
+in every batch is one group per month, so partial aggregation absorbs it
+before the shuffle.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cabtrail.functions.columns import CARD_FEE_RATE, card_fee_total, dropoff_month, has_dropoff, ratio
 from cabtrail.operators.ranking import rank_within
+from cabtrail.sources.tablestore import materialize
 
 
 def driver_month_sums(trips: DataFrame, fee_rate: float = CARD_FEE_RATE) -> DataFrame:
@@ -46,7 +49,7 @@ def _earnings(with_fee: bool) -> str:
 
 def overall_rate(sums: DataFrame, with_fee: bool = False) -> Column:
     """Overall earnings per mile over every row of ``sums``, as a scalar
-    subquery; Spark reuses the aggregate's exchange for it."""
+    subquery (a one-row aggregate evaluated once, no join)."""
     return sums.agg(ratio(F.sum(_earnings(with_fee)), F.sum("total_distance")).alias("r")).scalar()
 
 
@@ -73,7 +76,7 @@ def driver_earnings_per_mile(trips: DataFrame) -> DataFrame:
 
 def above_average_drivers(trips: DataFrame, with_fee: bool = False) -> DataFrame:
     """Drivers whose earnings per mile over the year exceed the overall rate."""
-    sums = driver_month_sums(trips)
+    sums = materialize(driver_month_sums(trips), "driver-month-sums")
     r = overall_rate(sums, with_fee)
     drivers = driver_totals(sums).withColumn("earnings_per_mile", ratio(_earnings(with_fee), "total_distance"))
     return drivers.where(F.col("earnings_per_mile") > r).select(
@@ -84,7 +87,7 @@ def above_average_drivers(trips: DataFrame, with_fee: bool = False) -> DataFrame
 def driver_cancellation_profile(trips: DataFrame) -> DataFrame:
     """Per driver: trips, cancellations, their rate, and whether the driver
     earns above the overall rate (NULL when the driver's rate is NULL)."""
-    sums = driver_month_sums(trips)
+    sums = materialize(driver_month_sums(trips), "driver-month-sums")
     r = overall_rate(sums)
     drivers = driver_totals(sums)
     rate = ratio("total_earnings", "total_distance")
@@ -100,7 +103,7 @@ def driver_cancellation_profile(trips: DataFrame) -> DataFrame:
 
 def above_average_cancellations(trips: DataFrame, with_fee: bool = False) -> DataFrame:
     """Monthly cancellation rate pooled over drivers above the overall rate."""
-    sums = driver_month_sums(trips)
+    sums = materialize(driver_month_sums(trips), "driver-month-sums")
     r = overall_rate(sums, with_fee)
     qualifying = (
         driver_totals(sums)

@@ -50,15 +50,22 @@ def trip_quality_profile(trips: DataFrame, year: int = 2022, long_miles: float =
 
 def unknown_zone_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips per side ('pickup', 'dropoff') whose zone id is NULL or not in the
-    zone table.  Each side is counted per id first; the anti-join against the
-    zone ids then runs on one row per distinct id."""
+    zone table.  One scan emits each trip's two (side, id) pairs, which are
+    counted per side and id; the anti-join against the zone ids then runs on
+    one row per distinct id."""
     zone_ids = zones.select(F.col("LocationID").alias("zone_id"))
-    sides = []
-    for side, column in (("pickup", "PULocationID"), ("dropoff", "DOLocationID")):
-        counts = trips.groupBy(F.col(column).alias("zone_id")).agg(F.count(F.lit(1)).alias("trip_count"))
-        unknown = counts.join(zone_ids, "zone_id", "left_anti")
-        sides.append(unknown.select(F.lit(side).alias("side"), "zone_id", "trip_count"))
-    return sides[0].unionByName(sides[1])
+    sides = F.explode(
+        F.array(
+            F.struct(F.lit("pickup").alias("side"), F.col("PULocationID").alias("zone_id")),
+            F.struct(F.lit("dropoff").alias("side"), F.col("DOLocationID").alias("zone_id")),
+        )
+    ).alias("s")
+    counts = (
+        trips.select(sides)
+        .groupBy(F.col("s.side").alias("side"), F.col("s.zone_id").alias("zone_id"))
+        .agg(F.count(F.lit(1)).alias("trip_count"))
+    )
+    return counts.join(zone_ids, "zone_id", "left_anti").select("side", "zone_id", "trip_count")
 
 
 def file_month(source_file) -> F.Column:

@@ -56,6 +56,19 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_dir(spark)}/cabtrail/{purpose}-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet into a new folder under the shared work folder
+    and return it read back.
+
+    Used for small aggregates that a job needs in several branches: the trip
+    table is then scanned once, every branch reads the written result, and
+    the lineage is cut there (a lost executor recomputes nothing before it).
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def new_version_id() -> str:
     """Sortable, unique version id: UTC time to the microsecond plus a nonce."""
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
