@@ -155,12 +155,13 @@ def write_report(lines: DataFrame, target: str) -> str:
 
 
 
-def read_report(spark, target: str) -> DataFrame:
-    """The current version of a written report as ``(line_no, line)``.
+def read_report(spark, target: str, version_folder: str | None = None) -> DataFrame:
+    """A written report as ``(line_no, line)``: the current version of
+    ``target``, or the given version folder.
 
     The report is one text file, read by one task in file order; the row
     number follows that order.
     """
-    text = spark.read.text(tablestore.current_path(spark, target))
+    text = spark.read.text(version_folder or tablestore.current_path(spark, target))
     in_file_order = Window.orderBy(F.monotonically_increasing_id())
     return text.select(F.row_number().over(in_file_order).alias("line_no"), F.col("value").alias("line"))

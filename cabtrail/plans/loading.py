@@ -89,15 +89,13 @@ def load_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consolidate taxi_trips and trip_backfill into one fact table."""
     target = tablestore.fresh_dir(spark, "fact")
     sources = [table_path(tables_dir, TRIPS), table_path(tables_dir, BACKFILL)]
-    fact.load_fact_table(spark, sources, target)
-    return fact.read_fact_table(spark, target)
+    return spark.read.parquet(fact.load_fact_table(spark, sources, target))
 
 
 def deduplicated_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trip table without exact repeated rows, written as a table."""
     target = tablestore.fresh_dir(spark, "deduplicated")
-    fact.publish_frame(qa.deduplicate(read_trips(spark, tables_dir)), target)
-    return fact.read_fact_table(spark, target)
+    return spark.read.parquet(fact.publish_frame(qa.deduplicate(read_trips(spark, tables_dir)), target))
 
 
 def quarantine_split(spark: SparkSession, trips: DataFrame, zones: DataFrame, fact_target: str,
@@ -113,10 +111,10 @@ def quarantine_split(spark: SparkSession, trips: DataFrame, zones: DataFrame, fa
 def quarantine_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips that cannot be placed in time or space, with the first reason."""
     base = tablestore.fresh_dir(spark, "quarantine")
-    quarantine_split(
+    _, held = quarantine_split(
         spark, read_trips(spark, tables_dir), read_zones(spark, tables_dir), f"{base}/fact", f"{base}/quarantine"
     )
-    return fact.read_fact_table(spark, f"{base}/quarantine")
+    return spark.read.parquet(held)
 
 
 def backfill_resend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,8 +133,7 @@ def backfill_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def partitioned_fact_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trip table written partitioned by drop-off month, read back."""
     target = tablestore.fresh_dir(spark, "by-month")
-    fact.write_partitioned_by_month(read_trips(spark, tables_dir), target)
-    return fact.read_fact_table(spark, target)
+    return spark.read.parquet(fact.write_partitioned_by_month(read_trips(spark, tables_dir), target))
 
 
 def incremental_month_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,13 +77,13 @@ def destination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_trips(spark, tables_dir), read_zones(spark, tables_dir), read_months(spark, tables_dir)
     )
     target = tablestore.fresh_dir(spark, "destination-report")
-    rep.write_report(lines, target)
-    return rep.read_report(spark, target)
+    written = rep.write_report(lines, target)
+    return rep.read_report(spark, target, written)
 
 
 def earnings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render and write the earnings report with and without the card fee."""
     lines = rep.earnings_report(read_trips(spark, tables_dir), read_months(spark, tables_dir))
     target = tablestore.fresh_dir(spark, "earnings-report")
-    rep.write_report(lines, target)
-    return rep.read_report(spark, target)
+    written = rep.write_report(lines, target)
+    return rep.read_report(spark, target, written)
