@@ -129,19 +129,19 @@ def top_destination_drivers(trips: DataFrame, k: int = 5) -> DataFrame:
     """Distinct taxi drivers per month for every zone that reaches any monthly top k.
 
     One scan counts trips per month, zone and driver (a NULL driver is its
-    own group); trip counts per zone and distinct non-NULL drivers per zone
-    both follow from that aggregate, which is written once and read by every
-    branch.
+    own group); from that, trip counts and distinct non-NULL drivers per
+    month and zone are aggregated and written once, and the ranking, the
+    month set and the final lookup all read that small result.
     """
     per_driver = (
         trips.where(has_dropoff())
         .groupBy(dropoff_month().alias("month"), F.col("DOLocationID").alias("zone_id"), "driver_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    per_driver = materialize(per_driver, "zone-driver-counts")
     per_zone = per_driver.groupBy("month", "zone_id").agg(
         F.sum("n").cast("bigint").alias("trip_count"), F.count("driver_id").alias("driver_count")
     )
+    per_zone = materialize(per_zone, "zone-driver-counts")
     grid = _top_zone_grid(per_zone, k).alias("g")
     d = per_zone.alias("d")
     joined = grid.join(

@@ -82,9 +82,10 @@ def destination_report(trips: DataFrame, zones: DataFrame, months: DataFrame, k:
 def earnings_report(trips: DataFrame, months: DataFrame) -> DataFrame:
     """Lines of the earnings report: overall rate per mile, per-vendor
     earnings per trip and monthly per-vendor rates, each with and without the
-    card fee.  All figures come from one aggregate of the trips."""
+    card fee.  All figures come from one aggregate of the trips, written
+    once (a few rows per vendor) and read by each section."""
     spark = trips.sparkSession
-    levels = earnings_levels(trips)
+    levels = tablestore.materialize(earnings_levels(trips), "earnings-levels")
     month_rows = months.select(F.col("month").cast("int").alias("month"), "month_name")
     overall = levels.where(F.col("level") == "overall").select(
         *_line(
