@@ -162,6 +162,34 @@ def driver_top_destinations(trips: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def pickup_dropoff_flows(trips: DataFrame) -> DataFrame:
+    """Trips, miles and earnings per drop-off month and (pick-up zone,
+    drop-off zone) pair, each pair ranked within its month by trips (ties by
+    pick-up then drop-off id, NULL last).  Partial aggregation combines the
+    busy pairs before the shuffle; the ranking window sees one row per pair."""
+    flows = (
+        trips.where(has_dropoff())
+        .groupBy(
+            dropoff_month().alias("month"),
+            F.col("PULocationID").alias("pickup_zone_id"),
+            F.col("DOLocationID").alias("dropoff_zone_id"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("trip_count"),
+            F.sum("trip_distance").alias("total_distance"),
+            F.sum("total_amount").alias("total_earnings"),
+        )
+    )
+    order = [
+        F.col("trip_count").desc(),
+        F.col("pickup_zone_id").asc_nulls_last(),
+        F.col("dropoff_zone_id").asc_nulls_last(),
+    ]
+    return rank_within(flows, ["month"], order).select(
+        "month", "rank", "pickup_zone_id", "dropoff_zone_id", "trip_count", "total_distance", "total_earnings"
+    )
+
+
 def border_pairs(borders: DataFrame) -> DataFrame:
     """Symmetric border relation (zone_id, neighbor_id): listed either way,
     repeats and self pairs removed."""

@@ -194,3 +194,12 @@ def fee_rate_sensitivity(trips: DataFrame, rates: tuple[float, ...] = (0.0, 0.01
         ratio(F.col("r.earnings"), F.col("d")).alias("earnings_per_mile"),
         ratio(F.col("r.earnings"), F.col("n")).alias("earnings_per_trip"),
     )
+
+
+def zone_month_earnings_per_mile(trips: DataFrame) -> DataFrame:
+    """Per drop-off month and zone: trips, distance and earnings per mile
+    with and without the card fee, to show where the overall rate comes from."""
+    sums = with_rates(earnings_sums(trips.where(has_dropoff()), [month_col(), F.col("DOLocationID").alias("zone_id")]))
+    return sums.select(
+        "month", "zone_id", "trip_count", "total_distance", "earnings_per_mile", "earnings_per_mile_with_fee"
+    )

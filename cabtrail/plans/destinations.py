@@ -179,6 +179,17 @@ WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.vendor_id = v.vendor_id AND p.month =
 """
 
 
+PICKUP_DROPOFF_FLOWS_SQL = """
+SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY trip_count DESC, pickup_zone_id ASC NULLS LAST,
+                                      dropoff_zone_id ASC NULLS LAST) AS INT) AS rank,
+       pickup_zone_id, dropoff_zone_id, trip_count, total_distance, total_earnings
+FROM (SELECT CAST(month(tpep_dropoff_datetime) AS INT) AS month, PULocationID AS pickup_zone_id,
+             DOLocationID AS dropoff_zone_id, CAST(count(*) AS BIGINT) AS trip_count,
+             sum(trip_distance) AS total_distance, sum(total_amount) AS total_earnings
+      FROM taxi_trips WHERE tpep_dropoff_datetime IS NOT NULL GROUP BY 1, 2, 3) f
+"""
+
+
 def top_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five busiest drop-off zones of each month of the year, labelled."""
     return dst.top_destinations(read_trips(spark, tables_dir), read_zones(spark, tables_dir), k=5)
@@ -262,3 +273,8 @@ def vendor_month_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def absent_vendor_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months in which a known vendor has no drop-offs."""
     return dst.absent_vendor_months(read_trips(spark, tables_dir), read_months(spark, tables_dir))
+
+
+def pickup_dropoff_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, miles and earnings per month and pick-up/drop-off zone pair, ranked."""
+    return dst.pickup_dropoff_flows(read_trips(spark, tables_dir))

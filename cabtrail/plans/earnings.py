@@ -111,6 +111,15 @@ FROM r CROSS JOIN taxi_trips t GROUP BY 1
 """
 
 
+ZONE_MONTH_EARNINGS_PER_MILE_SQL = f"""
+SELECT {_MONTH} AS month, DOLocationID AS zone_id, CAST(count(*) AS BIGINT) AS trip_count,
+       sum(trip_distance) AS total_distance,
+       sum(total_amount) / nullif(sum(trip_distance), 0) AS earnings_per_mile,
+       sum({_F}) / nullif(sum(trip_distance), 0) AS earnings_per_mile_with_fee
+FROM taxi_trips WHERE tpep_dropoff_datetime IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def card_fee(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every trip with its earnings including the 2% card fee on the fare."""
     return ern.card_fee(read_trips(spark, tables_dir))
@@ -164,3 +173,8 @@ def zone_earnings_per_mile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fee_rate_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overall earnings per mile and per trip at fee rates 0, 1, 2 and 3%."""
     return ern.fee_rate_sensitivity(read_trips(spark, tables_dir))
+
+
+def zone_month_earnings_per_mile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per drop-off month and zone: earnings per mile with and without the fee."""
+    return ern.zone_month_earnings_per_mile(read_trips(spark, tables_dir))

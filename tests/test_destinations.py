@@ -25,6 +25,7 @@ CASES = [
     (plans.borough_month_trip_counts, plans.BOROUGH_MONTH_TRIP_COUNTS_SQL),
     (plans.vendor_month_share, plans.VENDOR_MONTH_SHARE_SQL),
     (plans.absent_vendor_months, plans.ABSENT_VENDOR_MONTHS_SQL),
+    (plans.pickup_dropoff_flows, plans.PICKUP_DROPOFF_FLOWS_SQL),
 ]
 
 

@@ -22,6 +22,7 @@ CASES = [
     (plans.card_fee_impact_by_vendor, plans.CARD_FEE_IMPACT_BY_VENDOR_SQL),
     (plans.zone_earnings_per_mile, plans.ZONE_EARNINGS_PER_MILE_SQL),
     (plans.fee_rate_sensitivity, plans.FEE_RATE_SENSITIVITY_SQL),
+    (plans.zone_month_earnings_per_mile, plans.ZONE_MONTH_EARNINGS_PER_MILE_SQL),
 ]
 
 
