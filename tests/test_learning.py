@@ -37,4 +37,5 @@ def test_cancellation_job_at_larger_scale(spark):
 def test_fare_estimator_beats_constant_baseline(spark):
     row = plans.fare_estimator(spark, tables_dir("sf0.01")).first()
     assert row["test_rows"] > 0
-    assert row["test_mae"] < row["baseline_rmse"]
+    assert row["test_rmse"] < row["baseline_rmse"]
+    assert row["test_mae"] < row["test_rmse"]
