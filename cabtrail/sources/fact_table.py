@@ -82,16 +82,18 @@ def publish_frame(df: DataFrame, table: str, partition_by: list[str] | None = No
     return tablestore.publish(df, table, partition_by)
 
 
-def merge_backfill_into(spark: SparkSession, table: str, backfill: DataFrame) -> str:
+def merge_backfill_into(spark: SparkSession, table: str, backfill: DataFrame) -> list[str]:
     """Publish ``table`` plus the backfill rows whose content it lacks.
 
     Only the new rows are written; the new version lists the current data
     folders plus theirs, so readers see either the old or the merged table,
     never a mix, and the existing rows are not rewritten.  Running it again
-    with the same backfill adds no rows.
+    with the same backfill adds no rows.  Returns the merged version's data
+    folders.
     """
-    current = read_fact_table(spark, table)
-    return tablestore.publish_append(new_backfill_rows(current, backfill), table)
+    folders = tablestore.current_paths(spark, table)
+    current = spark.read.parquet(*folders)
+    return tablestore.publish_append(new_backfill_rows(current, backfill), table, folders)
 
 
 def with_month(trips: DataFrame) -> DataFrame:

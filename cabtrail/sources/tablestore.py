@@ -163,18 +163,19 @@ def publish(
     return version_path(table, version)
 
 
-def publish_append(df: DataFrame, table: str, fmt: str = "parquet") -> str:
+def publish_append(df: DataFrame, table: str, previous: list[str] | None = None, fmt: str = "parquet") -> list[str]:
     """Add the rows of ``df`` to ``table`` as a new version that keeps every
-    data folder of the current one and adds one folder; returns that folder.
+    data folder of the current one (``previous``, looked up when not given)
+    and adds one folder; returns the new version's data folders.
 
     Only the new rows are written.  Until the commit entry is written,
     readers see the previous version unchanged.
     """
     spark = df.sparkSession
-    previous = [p.rsplit("/", 1)[1] for p in current_paths(spark, table)]
+    previous = previous if previous is not None else current_paths(spark, table)
     version, folder = _write_data(df, table, None, fmt)
-    _write_commit(spark, table, version, previous + [folder])
-    return version_path(table, version)
+    _write_commit(spark, table, version, [p.rsplit("/", 1)[1] for p in previous] + [folder])
+    return sorted(previous + [version_path(table, version)])
 
 
 def normalise_path(path: str) -> str:
