@@ -98,3 +98,16 @@ def test_zero_fee_rate_changes_nothing_when_fares_known(spark):
     rows = {r["fee_rate"]: r for r in ern.fee_rate_sensitivity(df).collect()}
     plain = ern.overall_earnings_per_mile(df).first()
     assert rows[0.0]["earnings_per_mile"] == pytest.approx(plain["earnings_per_mile"])
+
+
+def test_destinations_on_edge_rows(spark):
+    from cabtrail.operators.destinations import top_destinations
+
+    df = spark.createDataFrame(edge_rows(), EDGE_SCHEMA)
+    zones = spark.read.parquet(f"{tables_dir('sf0.001')}/taxi_zones.parquet")
+    rows = {(r["month"], r["rank"]): (r["zone_id"], r["trip_count"], r["zone_label"]) for r in top_destinations(df, zones).collect()}
+    assert len(rows) == 11
+    assert [rows[(1, rank)][:2] for rank in range(1, 6)] == [(236, 2), (56, 1), (57, 1), (237, 1), (264, 1)]
+    assert [rows[(m, 1)][0] for m in range(2, 8)] == [237, 1, 0, 266, None, -1]
+    assert all(rows[(m, 1)][2] is None for m in (4, 5, 6, 7))
+    assert rows[(1, 1)][2] is not None
