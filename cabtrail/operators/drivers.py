@@ -161,3 +161,16 @@ def top_drivers_earnings(trips: DataFrame, k: int = 10) -> DataFrame:
         ratio("total_earnings", "trip_count").alias("earnings_per_trip"),
         ratio("total_earnings_with_fee", "trip_count").alias("earnings_per_trip_with_fee"),
     )
+
+
+def driver_activity_days(trips: DataFrame) -> DataFrame:
+    """Per driver and drop-off month: distinct calendar days with a pick-up,
+    trips, and trips per working day.  Only rows with a driver and a
+    drop-off count; the day is the pick-up date (never NULL)."""
+    dated = trips.where(F.col("driver_id").isNotNull() & has_dropoff())
+    day = F.to_date("tpep_pickup_datetime").alias("day")
+    per_day = dated.groupBy("driver_id", dropoff_month().alias("month"), day).agg(F.count(F.lit(1)).alias("n"))
+    monthly = per_day.groupBy("driver_id", "month").agg(
+        F.count(F.lit(1)).alias("working_days"), F.sum("n").cast("bigint").alias("trip_count")
+    )
+    return monthly.withColumn("trips_per_day", ratio("trip_count", "working_days"))

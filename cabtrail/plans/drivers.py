@@ -101,6 +101,14 @@ FROM taxi_trips WHERE driver_id IS NOT NULL GROUP BY 1
 """
 
 
+DRIVER_ACTIVITY_DAYS_SQL = f"""
+SELECT driver_id, {_MONTH} AS month, CAST(count(DISTINCT CAST(tpep_pickup_datetime AS DATE)) AS BIGINT) AS working_days,
+       CAST(count(*) AS BIGINT) AS trip_count,
+       count(*) / count(DISTINCT CAST(tpep_pickup_datetime AS DATE)) AS trips_per_day
+FROM taxi_trips WHERE driver_id IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def driver_earnings_per_mile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earnings per mile of every driver over the whole input."""
     return drv.driver_earnings_per_mile(read_trips(spark, tables_dir))
@@ -146,3 +154,8 @@ def cancellation_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFram
 def driver_cancellation_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per driver: cancellations and whether the driver earns above the overall rate."""
     return drv.driver_cancellation_profile(read_trips(spark, tables_dir))
+
+
+def driver_activity_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per driver and month: working days, trips and trips per working day."""
+    return drv.driver_activity_days(read_trips(spark, tables_dir))

@@ -17,6 +17,7 @@ CASES = [
     (plans.driver_month_totals, plans.DRIVER_MONTH_TOTALS_SQL),
     (plans.cancellation_rate_by_month, plans.CANCELLATION_RATE_BY_MONTH_SQL),
     (plans.driver_cancellation_profile, plans.DRIVER_CANCELLATION_PROFILE_SQL),
+    (plans.driver_activity_days, plans.DRIVER_ACTIVITY_DAYS_SQL),
 ]
 
 
