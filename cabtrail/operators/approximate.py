@@ -46,7 +46,13 @@ def approx_rate_quartiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
     return (
         rated.groupBy("vendor_id")
         .agg(F.count(F.lit(1)).alias("rated_trips"), q.alias("q"))
-        .select("vendor_id", "rated_trips", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"))
+        .select(
+            "vendor_id",
+            "rated_trips",
+            F.col("q")[0].alias("p25"),
+            F.col("q")[1].alias("p50"),
+            F.col("q")[2].alias("p75"),
+        )
     )
 
 

@@ -164,7 +164,11 @@ def border_check(borders: DataFrame, zones: DataFrame) -> DataFrame:
     known = zones.select(F.col("LocationID").alias("k_id"), F.lit(True).alias("k_known"))
     known2 = zones.select(F.col("LocationID").alias("k2_id"), F.lit(True).alias("k2_known"))
     out = (
-        pairs.join(reverse, (pairs["zone_id"] == reverse["r_zone"]) & (pairs["neighbor_id"] == reverse["r_neighbor"]), "left")
+        pairs.join(
+            reverse,
+            (pairs["zone_id"] == reverse["r_zone"]) & (pairs["neighbor_id"] == reverse["r_neighbor"]),
+            "left",
+        )
         .join(known, F.col("zone_id") == F.col("k_id"), "left")
         .join(known2, F.col("neighbor_id") == F.col("k2_id"), "left")
         .select(
