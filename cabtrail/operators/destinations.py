@@ -32,7 +32,15 @@ def zone_dimension(zones: DataFrame) -> DataFrame:
 
 
 def in_month(trips: DataFrame, m: int) -> DataFrame:
-    """Trips whose drop-off falls in month ``m`` of any year; NULL never matches."""
+    """Trips whose drop-off falls in month ``m`` of any year; NULL never matches.
+
+    On a table partitioned by drop-off ``month`` (see
+    ``fact_table.write_partitioned_by_month``) the filter is on that column,
+    so Spark reads only the month's folder; the column is dropped again so
+    the result has the trip columns either way.
+    """
+    if "month" in trips.columns:
+        return trips.where(F.col("month") == F.lit(m)).drop("month")
     return trips.where(dropoff_month() == F.lit(m))
 
 

@@ -65,3 +65,18 @@ def test_monthly_ranking_limits_before_the_window(spark):
     df = dst.top_destinations(spark, tables_dir("sf0.01"))
     plan = formatted_plan(df)
     assert "WindowGroupLimit" in plan
+
+
+def test_month_filter_prunes_month_partitions(spark, scratch):
+    import os
+
+    from cabtrail.operators.destinations import in_month
+    from cabtrail.sources import fact_table
+    from cabtrail.sources.tables import read_trips
+
+    trips = read_trips(spark, tables_dir("sf0.001"))
+    path = fact_table.write_partitioned_by_month(trips, os.path.join(scratch, "bymonth"))
+    july = in_month(spark.read.parquet(path), 7)
+    plan = formatted_plan(july)
+    assert re.search(r"PartitionFilters: \[[^\]]*\(month#\d+ = 7\)", plan), plan
+    assert sorted(map(tuple, july.collect()), key=str) == sorted(map(tuple, in_month(trips, 7).collect()), key=str)
