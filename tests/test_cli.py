@@ -22,3 +22,17 @@ def test_run_writes_new_folder_and_refuses_existing(spark, scratch):
     assert spark.read.parquet(out).count() > 0
     with pytest.raises(Exception):
         cli.main(["vendor_totals", tables_dir("sf0.001"), "--output", out])
+
+
+def test_load_then_reports(spark, scratch):
+    folder = tables_dir("sf0.001")
+    fact = os.path.join(scratch, "fact")
+    assert cli.main(["load", fact, f"{folder}/taxi_trips.parquet", "--no-landing-check"]) == 0
+    for kind in ("destinations", "earnings"):
+        target = os.path.join(scratch, kind)
+        args = ["report", kind, fact, f"{folder}/taxi_zones.parquet", f"{folder}/month_names.parquet", target]
+        assert cli.main(args) == 0
+        from cabtrail.operators.reports import read_report
+
+        lines = [r["line"] for r in read_report(spark, target).orderBy("line_no").collect()]
+        assert len(lines) > 25
