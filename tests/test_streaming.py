@@ -100,3 +100,29 @@ def test_watermark_drops_rows_later_than_allowed(spark, scratch):
     assert got[t(2022, 3, 1, 10)] == 2
     assert got[t(2022, 3, 1, 14)] == 1
     assert got[t(2022, 3, 1, 15)] == 2
+
+
+def test_backfill_stream_restarts_without_doubling(spark, scratch):
+    from cabtrail.sources.tables import BACKFILL_SCHEMA, read_backfill
+
+    folder = tables_dir("odd")
+    fact_path = os.path.join(scratch, "fact")
+    read_trips(spark, folder).write.parquet(fact_path)
+    staged = os.path.join(scratch, "staged")
+    read_backfill(spark, folder).repartition(3).write.parquet(staged)
+    parts = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    land = os.path.join(scratch, "landing")
+    os.makedirs(land)
+    ckpt = os.path.join(scratch, "ckpt")
+    for i, name in enumerate(parts):
+        shutil.copy(os.path.join(staged, name), os.path.join(land, name))
+        stream = streams.file_stream(spark, land, BACKFILL_SCHEMA, max_files_per_trigger=1)
+        streams.merge_backfill_stream(stream, fact_path, ckpt).awaitTermination()
+        if i == 0:
+            # A second run over the same files must add nothing.
+            stream = streams.file_stream(spark, land, BACKFILL_SCHEMA, max_files_per_trigger=1)
+            streams.merge_backfill_stream(stream, fact_path, ckpt).awaitTermination()
+    expected = duck_rows(duck(folder), plans.STREAMING_BACKFILL_MERGE_SQL)
+    got = spark_rows(spark.read.parquet(fact_path))
+    # Which file name an added trip keeps is open when equal trips came in several files.
+    assert_rows_equal([r[:-1] for r in got], [r[:-1] for r in expected])
