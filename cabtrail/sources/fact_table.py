@@ -44,16 +44,14 @@ def read_delivery(spark: SparkSession, source: str, check_landing: bool = False)
     return spark.read.parquet(source)
 
 
-def consolidate(deliveries: list[DataFrame], like: DataFrame | None = None) -> DataFrame:
+def consolidate(deliveries: list[DataFrame]) -> DataFrame:
     """UNION ALL of the deliveries with one reconciled schema.
 
-    Columns keep the order and names of the first delivery (or of ``like``),
+    Columns keep the order and names of the first delivery that has them,
     each with the widest type found; a column missing from a delivery is
     NULL in its rows.
     """
-    frames = ([like.limit(0)] if like is not None else []) + deliveries
-    schema = unified_schema(frames)
-    return union_deliveries(deliveries, schema)
+    return union_deliveries(deliveries, unified_schema(deliveries))
 
 
 def load_fact_table(
