@@ -126,3 +126,26 @@ def test_backfill_stream_restarts_without_doubling(spark, scratch):
     got = spark_rows(spark.read.parquet(fact_path))
     # Which file name an added trip keeps is open when equal trips came in several files.
     assert_rows_equal([r[:-1] for r in got], [r[:-1] for r in expected])
+
+
+@pytest.mark.parametrize("kind", ["top", "earnings"])
+def test_running_answers_after_restarts_equal_batch_sql(spark, scratch, kind):
+    from cabtrail.sources.tables import read_zones
+
+    folder = tables_dir("odd")
+    staged = os.path.join(scratch, "staged")
+    read_trips(spark, folder).repartition(3).write.parquet(staged)
+    parts = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    land = os.path.join(scratch, "landing")
+    os.makedirs(land)
+    target, ckpt = os.path.join(scratch, "answer"), os.path.join(scratch, "ckpt")
+    for name in parts:
+        shutil.copy(os.path.join(staged, name), os.path.join(land, name))
+        stream = streams.file_stream(spark, land, TRIP_SCHEMA, max_files_per_trigger=1)
+        if kind == "top":
+            query = streams.maintain_top_destinations(stream, read_zones(spark, folder), target, ckpt)
+        else:
+            query = streams.maintain_vendor_month_earnings(stream, target, ckpt)
+        query.awaitTermination()
+    sql = plans.STREAMING_TOP_DESTINATIONS_SQL if kind == "top" else plans.STREAMING_VENDOR_MONTH_EARNINGS_SQL
+    assert_rows_equal(spark_rows(tablestore.read_published(spark, target)), duck_rows(duck(folder), sql))
