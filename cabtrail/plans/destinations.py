@@ -100,10 +100,9 @@ WITH counts AS ({_COUNTS_SQL}),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY trip_count DESC, zone_id ASC NULLS LAST) AS rank
            FROM counts),
 z AS (SELECT DISTINCT zone_id FROM ranked WHERE rank <= 5),
-m AS (SELECT DISTINCT month FROM counts)
-SELECT m.month, z.zone_id, CAST(coalesce(c.trip_count, 0) AS BIGINT) AS trip_count
-FROM z CROSS JOIN m
-LEFT JOIN counts c ON c.month = m.month AND c.zone_id IS NOT DISTINCT FROM z.zone_id
+g AS (SELECT zone_id, unnest((SELECT list(DISTINCT month) FROM counts)) AS month FROM z)
+SELECT g.month, g.zone_id, CAST(coalesce(c.trip_count, 0) AS BIGINT) AS trip_count
+FROM g LEFT JOIN counts c ON c.month = g.month AND c.zone_id IS NOT DISTINCT FROM g.zone_id
 """
 
 TOP_DESTINATION_DRIVERS_SQL = f"""
@@ -111,13 +110,12 @@ WITH counts AS ({_COUNTS_SQL}),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY trip_count DESC, zone_id ASC NULLS LAST) AS rank
            FROM counts),
 z AS (SELECT DISTINCT zone_id FROM ranked WHERE rank <= 5),
-m AS (SELECT DISTINCT month FROM counts),
+g AS (SELECT zone_id, unnest((SELECT list(DISTINCT month) FROM counts)) AS month FROM z),
 d AS (SELECT CAST(month(tpep_dropoff_datetime) AS INT) AS month, DOLocationID AS zone_id,
              count(DISTINCT driver_id) AS driver_count
       FROM taxi_trips WHERE tpep_dropoff_datetime IS NOT NULL GROUP BY 1, 2)
-SELECT m.month, z.zone_id, CAST(coalesce(d.driver_count, 0) AS BIGINT) AS driver_count
-FROM z CROSS JOIN m
-LEFT JOIN d ON d.month = m.month AND d.zone_id IS NOT DISTINCT FROM z.zone_id
+SELECT g.month, g.zone_id, CAST(coalesce(d.driver_count, 0) AS BIGINT) AS driver_count
+FROM g LEFT JOIN d ON d.month = g.month AND d.zone_id IS NOT DISTINCT FROM g.zone_id
 """
 
 DRIVER_TOP_DESTINATIONS_SQL = """
@@ -172,10 +170,11 @@ SELECT month, vendor_id, trip_count, trip_count / sum(trip_count) OVER (PARTITIO
 ABSENT_VENDOR_MONTHS_SQL = """
 WITH v AS (SELECT DISTINCT VendorID AS vendor_id FROM taxi_trips WHERE VendorID IS NOT NULL),
 p AS (SELECT DISTINCT VendorID AS vendor_id, month(tpep_dropoff_datetime) AS month FROM taxi_trips
-      WHERE VendorID IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL)
-SELECT v.vendor_id, CAST(m.month AS INT) AS month, m.month_name
-FROM v CROSS JOIN month_names m
-WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.vendor_id = v.vendor_id AND p.month = m.month)
+      WHERE VendorID IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL),
+g AS (SELECT vendor_id, unnest(range(1, 13)) AS month FROM v)
+SELECT g.vendor_id, CAST(g.month AS INT) AS month, m.month_name
+FROM g LEFT JOIN month_names m ON m.month = g.month
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.vendor_id = g.vendor_id AND p.month = g.month)
 """
 
 

@@ -100,15 +100,14 @@ SELECT s.zone_id, l.zone_label, trip_count, total_distance, earnings_per_mile, e
 FROM s LEFT JOIN l ON s.zone_id = l.zone_id
 """
 
-FEE_RATE_SENSITIVITY_SQL = """
-WITH r(fee_rate) AS (VALUES (0.0), (0.01), (0.02), (0.03))
-SELECT CAST(r.fee_rate AS DOUBLE) AS fee_rate,
-       sum(CASE WHEN t.payment_type = 1 THEN t.total_amount + CAST(r.fee_rate AS DOUBLE) * t.fare_amount
-                ELSE t.total_amount END) / nullif(sum(t.trip_distance), 0) AS earnings_per_mile,
-       sum(CASE WHEN t.payment_type = 1 THEN t.total_amount + CAST(r.fee_rate AS DOUBLE) * t.fare_amount
-                ELSE t.total_amount END) / count(*) AS earnings_per_trip
-FROM r CROSS JOIN taxi_trips t GROUP BY 1
-"""
+_FEE_RATE_SUM = "sum(CASE WHEN payment_type = 1 THEN total_amount + {r} * fare_amount ELSE total_amount END)"
+
+FEE_RATE_SENSITIVITY_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({r} AS DOUBLE) AS fee_rate, "
+    f"{_FEE_RATE_SUM.format(r=f'CAST({r} AS DOUBLE)')} / nullif(sum(trip_distance), 0) AS earnings_per_mile, "
+    f"{_FEE_RATE_SUM.format(r=f'CAST({r} AS DOUBLE)')} / count(*) AS earnings_per_trip FROM taxi_trips"
+    for r in ("0.0", "0.01", "0.02", "0.03")
+)
 
 
 ZONE_MONTH_EARNINGS_PER_MILE_SQL = f"""
