@@ -10,6 +10,8 @@ trips.  :func:`write_report` writes the lines, in order, as one UTF-8 file.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +20,16 @@ from cabtrail.operators.destinations import monthly_top_zones, zone_labels
 from cabtrail.operators.earnings import earnings_levels
 from cabtrail.sources import tablestore
 
-# Fixed titles of the two reports.
+# Fixed texts of the two reports, in report order; {names} are filled per line.
 DESTINATION_TITLE = "Regioes de destino por mes ranqueadas de acordo com a frequencia."
+DESTINATION_LINE = "{rank}. Regiao: {label} Frequencia: {count}"
+EARNINGS_OVERALL = "Ganho medio geral no ano por milha: {rate}$ Com taxa de CC: {rate_fee}$."
+EARNINGS_VENDOR = "Id Agencia {vendor} Total de viagens: {trips} Ganho medio: {per_trip}$ Ganho medio com taxa CC: {per_trip_fee}$"
 EARNINGS_MONTHLY_TITLE = "Ganho medio por milha de cada agencia separados por mes de ocorrencia."
+EARNINGS_MONTHLY = (
+    "Id agencia: {vendor} Ganho medio por milha: {rate}$ Ganho medio por milha com CC: {rate_fee}$ "
+    "Distancia total percorrida: {distance}"
+)
 
 NOT_AVAILABLE = "n/a"
 
@@ -29,6 +38,18 @@ def _text(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(NOT_AVAILABLE))
 
 
+def fill(template: str, **values: Column) -> Column:
+    """A string column from a template: literal text with ``{name}`` fields
+    replaced by the given columns."""
+    parts = []
+    for text, field, _, _ in string.Formatter().parse(template):
+        if text:
+            parts.append(F.lit(text))
+        if field is not None:
+            parts.append(values[field])
+    return F.concat(*parts)
+
+
 def _as_col(value) -> Column:
     return value if isinstance(value, Column) else F.lit(value)
 
@@ -66,12 +87,11 @@ def destination_report(trips: DataFrame, zones: DataFrame, months: DataFrame, k:
             F.col("month"),
             1,
             F.col("rank"),
-            F.concat(
-                F.col("rank").cast("string"),
-                F.lit(". Regiao: "),
-                F.coalesce(F.col("zone_label"), F.lit(NOT_AVAILABLE)),
-                F.lit(" Frequencia: "),
-                F.col("trip_count").cast("string"),
+            fill(
+                DESTINATION_LINE,
+                rank=F.col("rank").cast("string"),
+                label=F.coalesce(F.col("zone_label"), F.lit(NOT_AVAILABLE)),
+                count=F.col("trip_count").cast("string"),
             ),
         )
     )
@@ -93,12 +113,10 @@ def earnings_report(trips: DataFrame, months: DataFrame) -> DataFrame:
             0,
             0,
             None,
-            F.concat(
-                F.lit("Ganho medio geral no ano por milha: "),
-                money_text(F.col("earnings_per_mile")),
-                F.lit("$ Com taxa de CC: "),
-                money_text(F.col("earnings_per_mile_with_fee")),
-                F.lit("$."),
+            fill(
+                EARNINGS_OVERALL,
+                rate=money_text(F.col("earnings_per_mile")),
+                rate_fee=money_text(F.col("earnings_per_mile_with_fee")),
             ),
         )
     )
@@ -109,16 +127,12 @@ def earnings_report(trips: DataFrame, months: DataFrame) -> DataFrame:
             0,
             0,
             F.col("vendor_id"),
-            F.concat(
-                F.lit("Id Agencia "),
-                _text(F.col("vendor_id")),
-                F.lit(" Total de viagens: "),
-                F.col("trip_count").cast("string"),
-                F.lit(" Ganho medio: "),
-                money_text(F.col("earnings_per_trip")),
-                F.lit("$ Ganho medio com taxa CC: "),
-                money_text(F.col("earnings_per_trip_with_fee")),
-                F.lit("$"),
+            fill(
+                EARNINGS_VENDOR,
+                vendor=_text(F.col("vendor_id")),
+                trips=F.col("trip_count").cast("string"),
+                per_trip=money_text(F.col("earnings_per_trip")),
+                per_trip_fee=money_text(F.col("earnings_per_trip_with_fee")),
             ),
         )
     )
@@ -131,15 +145,12 @@ def earnings_report(trips: DataFrame, months: DataFrame) -> DataFrame:
             F.col("month"),
             1,
             F.col("vendor_id"),
-            F.concat(
-                F.lit("Id agencia: "),
-                _text(F.col("vendor_id")),
-                F.lit(" Ganho medio por milha: "),
-                money_text(F.col("earnings_per_mile")),
-                F.lit("$ Ganho medio por milha com CC: "),
-                money_text(F.col("earnings_per_mile_with_fee")),
-                F.lit("$ Distancia total percorrida: "),
-                plain_number_text(F.col("total_distance")),
+            fill(
+                EARNINGS_MONTHLY,
+                vendor=_text(F.col("vendor_id")),
+                rate=money_text(F.col("earnings_per_mile")),
+                rate_fee=money_text(F.col("earnings_per_mile_with_fee")),
+                distance=plain_number_text(F.col("total_distance")),
             ),
         )
     )
