@@ -26,7 +26,7 @@ import datetime as _dt
 import posixpath
 import uuid
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,8 +125,24 @@ def current_path(spark: SparkSession, table: str) -> str:
 
 
 def read_published(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read the newest committed version of a published table."""
-    return spark.read.format(fmt).load(current_paths(spark, table))
+    """Read the newest committed version of a published table.
+
+    Flat data folders are read in one scan.  Folders that hold partition
+    sub-folders (``month=...``) are each read with their own partition
+    discovery and combined with ``unionByName``, since Spark cannot infer
+    partitions across several roots at once.
+    """
+    paths = current_paths(spark, table)
+    try:
+        return spark.read.format(fmt).load(paths)
+    except SparkRuntimeException as conflict:
+        if len(paths) == 1 or conflict.getCondition() != "CONFLICTING_DIRECTORY_STRUCTURES":
+            raise
+    parts = [spark.read.format(fmt).load(p) for p in paths]
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part, allowMissingColumns=True)
+    return combined
 
 
 def _write_commit(spark: SparkSession, table: str, version: str, folders: list[str]) -> None:
@@ -163,17 +179,24 @@ def publish(
     return version_path(table, version)
 
 
-def publish_append(df: DataFrame, table: str, previous: list[str] | None = None, fmt: str = "parquet") -> list[str]:
+def publish_append(
+    df: DataFrame,
+    table: str,
+    previous: list[str] | None = None,
+    partition_by: list[str] | None = None,
+    fmt: str = "parquet",
+) -> list[str]:
     """Add the rows of ``df`` to ``table`` as a new version that keeps every
     data folder of the current one (``previous``, looked up when not given)
     and adds one folder; returns the new version's data folders.
 
-    Only the new rows are written.  Until the commit entry is written,
-    readers see the previous version unchanged.
+    Only the new rows are written, partitioned like the table when
+    ``partition_by`` is given.  Until the commit entry is written, readers
+    see the previous version unchanged.
     """
     spark = df.sparkSession
     previous = previous if previous is not None else current_paths(spark, table)
-    version, folder = _write_data(df, table, None, fmt)
+    version, folder = _write_data(df, table, partition_by, fmt)
     _write_commit(spark, table, version, [p.rsplit("/", 1)[1] for p in previous] + [folder])
     return sorted(previous + [version_path(table, version)])
 

@@ -178,3 +178,16 @@ def test_long_and_double_deliveries_become_double(spark, scratch):
     df = fact.read_fact_table(spark, target)
     assert dict(df.dtypes)["fare_amount"] == "double"
     assert sorted(r["fare_amount"] for r in df.collect()) == [5.0, 7.5]
+
+
+def test_append_keeps_month_partitions(spark, scratch):
+    from cabtrail.sources.fact_table import with_month
+
+    folder = tables_dir("sf0.001")
+    target = os.path.join(scratch, "bymonth")
+    trips = read_trips(spark, folder)
+    fact.write_partitioned_by_month(trips, target)
+    paths = tablestore.publish_append(with_month(trips.limit(10)), target, partition_by=["month"])
+    table = tablestore.read_published(spark, target)
+    assert len(paths) == 2 and table.count() == trips.count() + 10
+    assert dict(table.dtypes)["month"] == "int"
