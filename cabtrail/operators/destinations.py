@@ -198,6 +198,27 @@ def pickup_dropoff_flows(trips: DataFrame) -> DataFrame:
     )
 
 
+def hourly_demand_profile(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips per pick-up borough, weekday (1 = Sunday to 7 = Saturday) and
+    hour of day, with each cell's share of the borough's trips.  Trips are
+    counted per pick-up zone, weekday and hour first; the borough lookup and
+    the share window run on that aggregate (at most zones x 168 rows)."""
+    ts = F.col("tpep_pickup_datetime")
+    per_zone = trips.groupBy(
+        F.col("PULocationID").alias("zone_id"),
+        F.dayofweek(ts).alias("weekday"),
+        F.hour(ts).alias("hour"),
+    ).agg(F.count(F.lit(1)).alias("trip_count"))
+    boroughs = zones.select(F.col("LocationID").alias("zone_id"), F.col("Borough").alias("borough"))
+    cells = (
+        per_zone.join(boroughs, "zone_id", "left")
+        .groupBy("borough", "weekday", "hour")
+        .agg(F.sum("trip_count").cast("bigint").alias("trip_count"))
+    )
+    share = F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy("borough"))
+    return cells.select("borough", "weekday", "hour", "trip_count", share.alias("borough_share"))
+
+
 def border_pairs(borders: DataFrame) -> DataFrame:
     """Symmetric border relation (zone_id, neighbor_id): listed either way,
     repeats and self pairs removed."""

@@ -203,3 +203,22 @@ def zone_month_earnings_per_mile(trips: DataFrame) -> DataFrame:
     return sums.select(
         "month", "zone_id", "trip_count", "total_distance", "earnings_per_mile", "earnings_per_mile_with_fee"
     )
+
+
+def vendor_fee_by_month(trips: DataFrame, fee_rate: float = CARD_FEE_RATE) -> DataFrame:
+    """Per drop-off month and vendor: card trips, the card-fee total and its
+    share of earnings, to follow the fee over the year."""
+    agg = trips.where(has_dropoff()).groupBy(month_col(), vendor_col()).agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.count_if(F.col("payment_type") == CARD_PAYMENT_CODE).alias("card_trips"),
+        F.sum(card_fee_only(fee_rate)).alias("fee_total"),
+        F.sum("total_amount").alias("total_earnings"),
+    )
+    return agg.select(
+        "month",
+        "vendor_id",
+        "trip_count",
+        "card_trips",
+        "fee_total",
+        ratio("fee_total", "total_earnings").alias("fee_share"),
+    )

@@ -189,6 +189,16 @@ FROM (SELECT CAST(month(tpep_dropoff_datetime) AS INT) AS month, PULocationID AS
 """
 
 
+HOURLY_DEMAND_PROFILE_SQL = """
+WITH c AS (
+  SELECT z.Borough AS borough, CAST(dayofweek(t.tpep_pickup_datetime) + 1 AS INT) AS weekday,
+         CAST(hour(t.tpep_pickup_datetime) AS INT) AS hour, CAST(count(*) AS BIGINT) AS trip_count
+  FROM taxi_trips t LEFT JOIN taxi_zones z ON z.LocationID = t.PULocationID GROUP BY 1, 2, 3)
+SELECT borough, weekday, hour, trip_count, trip_count / sum(trip_count) OVER (PARTITION BY borough) AS borough_share
+FROM c
+"""
+
+
 def top_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five busiest drop-off zones of each month of the year, labelled."""
     return dst.top_destinations(read_trips(spark, tables_dir), read_zones(spark, tables_dir), k=5)
@@ -277,3 +287,8 @@ def absent_vendor_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pickup_dropoff_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, miles and earnings per month and pick-up/drop-off zone pair, ranked."""
     return dst.pickup_dropoff_flows(read_trips(spark, tables_dir))
+
+
+def hourly_demand_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per pick-up borough, weekday and hour, with each cell's share."""
+    return dst.hourly_demand_profile(read_trips(spark, tables_dir), read_zones(spark, tables_dir))

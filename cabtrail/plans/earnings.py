@@ -119,6 +119,15 @@ FROM taxi_trips WHERE tpep_dropoff_datetime IS NOT NULL GROUP BY 1, 2
 """
 
 
+VENDOR_FEE_BY_MONTH_SQL = f"""
+SELECT {_MONTH} AS month, VendorID AS vendor_id, CAST(count(*) AS BIGINT) AS trip_count,
+       CAST(count(*) FILTER (WHERE payment_type = 1) AS BIGINT) AS card_trips,
+       sum(CASE WHEN payment_type = 1 THEN 0.02 * fare_amount END) AS fee_total,
+       sum(CASE WHEN payment_type = 1 THEN 0.02 * fare_amount END) / nullif(sum(total_amount), 0) AS fee_share
+FROM taxi_trips WHERE tpep_dropoff_datetime IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def card_fee(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every trip with its earnings including the 2% card fee on the fare."""
     return ern.card_fee(read_trips(spark, tables_dir))
@@ -177,3 +186,8 @@ def fee_rate_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_month_earnings_per_mile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per drop-off month and zone: earnings per mile with and without the fee."""
     return ern.zone_month_earnings_per_mile(read_trips(spark, tables_dir))
+
+
+def vendor_fee_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per drop-off month and vendor: card trips and the card-fee total."""
+    return ern.vendor_fee_by_month(read_trips(spark, tables_dir))

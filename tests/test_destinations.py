@@ -26,6 +26,7 @@ CASES = [
     (plans.vendor_month_share, plans.VENDOR_MONTH_SHARE_SQL),
     (plans.absent_vendor_months, plans.ABSENT_VENDOR_MONTHS_SQL),
     (plans.pickup_dropoff_flows, plans.PICKUP_DROPOFF_FLOWS_SQL),
+    (plans.hourly_demand_profile, plans.HOURLY_DEMAND_PROFILE_SQL),
 ]
 
 

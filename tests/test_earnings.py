@@ -23,6 +23,7 @@ CASES = [
     (plans.zone_earnings_per_mile, plans.ZONE_EARNINGS_PER_MILE_SQL),
     (plans.fee_rate_sensitivity, plans.FEE_RATE_SENSITIVITY_SQL),
     (plans.zone_month_earnings_per_mile, plans.ZONE_MONTH_EARNINGS_PER_MILE_SQL),
+    (plans.vendor_fee_by_month, plans.VENDOR_FEE_BY_MONTH_SQL),
 ]
 
 
