@@ -38,18 +38,29 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     It must be set: jobs that materialise tables write them there, and a
-    machine-local temporary folder would not survive on a cluster.
+    machine-local temporary folder would not survive on a cluster.  On a
+    classic session the same folder is also made the SparkContext's
+    checkpoint folder when none is set, so ``DataFrame.checkpoint`` uses it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if not configured and context is not None:
+        configured = context.getCheckpointDir()
     if not configured:
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None under Spark Connect."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared work folder."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
