@@ -57,7 +57,7 @@ def _context(spark: SparkSession):
     """The SparkContext of a classic session; None under Spark Connect."""
     try:
         return spark.sparkContext
-    except Exception:
+    except NotImplementedError:
         return None
 
 
