@@ -53,6 +53,7 @@ def test_scan_reads_only_needed_columns(spark, job):
     for cols in scans:
         assert cols <= NEEDED[job], cols
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert len(re.findall(r"Location: InMemoryFileIndex \[[^\]]*taxi_trips", plan)) == 1
 
 
 def test_year_restriction_is_pushed_to_parquet(spark):
