@@ -15,6 +15,7 @@ force.  None of these functions collects rows to the driver.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,11 +38,34 @@ def check_no_overlap(sources: list[str], target: str) -> None:
 
 
 def read_delivery(spark: SparkSession, source: str, check_landing: bool = False) -> DataFrame:
-    """One delivery as a DataFrame.  With ``check_landing`` the folder is
-    listed first and must hold only Parquet data (markers are ignored)."""
-    if check_landing:
-        return spark.read.parquet(*landing.loadable_files(spark, source))
-    return spark.read.parquet(source)
+    """One delivery as a DataFrame.
+
+    With ``check_landing`` the folder is listed first and must hold only
+    Parquet data (markers are ignored), and files whose schemas drifted are
+    reconciled: Spark merges the file schemas in parallel (columns missing
+    from some files become NULL there); when two files give a column
+    different types, the files are grouped by schema and each group is cast
+    to the widest type (see ``schema``) before the union.
+    """
+    if not check_landing:
+        return spark.read.parquet(source)
+    files = landing.loadable_files(spark, source)
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(*files)
+    except Py4JJavaError as failure:
+        if "CANNOT_MERGE_SCHEMAS" not in str(failure.java_exception.getMessage()):
+            raise
+    return _union_by_file_schema(spark, files)
+
+
+def _union_by_file_schema(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Read files grouped by their own schema and union the groups with one
+    reconciled schema.  Each file's footer is read once for its schema."""
+    groups: dict[str, list[str]] = {}
+    for path in files:
+        groups.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    frames = [spark.read.parquet(*paths) for paths in groups.values()]
+    return union_deliveries(frames, unified_schema(frames))
 
 
 def consolidate(deliveries: list[DataFrame]) -> DataFrame:

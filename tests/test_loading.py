@@ -191,3 +191,26 @@ def test_append_keeps_month_partitions(spark, scratch):
     table = tablestore.read_published(spark, target)
     assert len(paths) == 2 and table.count() == trips.count() + 10
     assert dict(table.dtypes)["month"] == "int"
+
+
+def test_drifted_files_inside_one_landing_folder(spark, scratch):
+    import shutil
+
+    src = os.path.join(scratch, "landing")
+    os.makedirs(src)
+    parts = [
+        ([(1, 5)], "VendorID bigint, fare_amount bigint"),
+        ([(2, 7.5)], "VendorID bigint, fare_amount double"),
+        ([(3, 2.0, "Y")], "VendorID bigint, fare_amount double, store_and_fwd_flag string"),
+    ]
+    for i, (rows, schema) in enumerate(parts):
+        out = os.path.join(scratch, f"part{i}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(out)
+        name = [f for f in os.listdir(out) if f.endswith(".parquet")][0]
+        shutil.copy(os.path.join(out, name), os.path.join(src, f"trips_2022-0{i + 1}_0000{i}.parquet"))
+    target = os.path.join(scratch, "fact")
+    fact.load_fact_table(spark, [src], target, check_landing=True)
+    df = fact.read_fact_table(spark, target)
+    assert dict(df.dtypes) == {"VendorID": "bigint", "fare_amount": "double", "store_and_fwd_flag": "string"}
+    got = sorted((r["VendorID"], r["fare_amount"], r["store_and_fwd_flag"]) for r in df.collect())
+    assert got == [(1, 5.0, None), (2, 7.5, None), (3, 2.0, "Y")]
