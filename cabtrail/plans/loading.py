@@ -8,7 +8,6 @@ written table read back, so the answer is what a later reader would see.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabtrail.operators import backfill as bf
 from cabtrail.operators import quality as qa
@@ -98,21 +97,11 @@ def deduplicated_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(fact.publish_frame(qa.deduplicate(read_trips(spark, tables_dir)), target))
 
 
-def quarantine_split(spark: SparkSession, trips: DataFrame, zones: DataFrame, fact_target: str,
-                     quarantine_target: str, year: int = 2022) -> tuple[str, str]:
-    """Write clean trips to ``fact_target`` and the others, with their
-    reason, to ``quarantine_target``.  Every row lands in exactly one."""
-    tagged = qa.tag_quarantine(trips, zones, year)
-    clean = fact.publish_frame(tagged.where(F.col("reason").isNull()).drop("reason"), fact_target)
-    held = fact.publish_frame(tagged.where(F.col("reason").isNotNull()), quarantine_target)
-    return clean, held
-
-
 def quarantine_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips that cannot be placed in time or space, with the first reason."""
     base = tablestore.fresh_dir(spark, "quarantine")
-    _, held = quarantine_split(
-        spark, read_trips(spark, tables_dir), read_zones(spark, tables_dir), f"{base}/fact", f"{base}/quarantine"
+    _, held = fact.split_quarantine(
+        read_trips(spark, tables_dir), read_zones(spark, tables_dir), f"{base}/fact", f"{base}/quarantine"
     )
     return spark.read.parquet(held)
 

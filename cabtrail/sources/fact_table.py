@@ -7,6 +7,8 @@
 * :func:`write_partitioned_by_month` writes the table partitioned by
   drop-off month so month filters read one folder.
 * :func:`replace_month` swaps one month's folder for a new delivery's rows.
+* :func:`split_quarantine` writes clean trips and quarantined trips (with
+  the reason) to two tables.
 
 Whole-table replacements are published as new versions (see
 ``tablestore``), so a failed or stopped run leaves the previous table in
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cabtrail.functions.columns import dropoff_month
 from cabtrail.operators.backfill import new_backfill_rows
+from cabtrail.operators.quality import tag_quarantine
 from cabtrail.sources import landing, tablestore
 from cabtrail.sources.schema import conform, union_deliveries, unified_schema
 
@@ -145,3 +148,16 @@ def replace_month(spark: SparkSession, table: str, delivery: DataFrame, month: i
     typed = conform(typed, columns.schema)
     rows = typed.where(dropoff_month() == F.lit(month))
     rows.write.mode("overwrite").parquet(f"{path}/{MONTH_PARTITION}={month}")
+
+
+def split_quarantine(
+    trips: DataFrame, zones: DataFrame, fact_target: str, quarantine_target: str, year: int = 2022
+) -> tuple[str, str]:
+    """Publish clean trips to ``fact_target`` and the others, with the first
+    rule they break, to ``quarantine_target``; every row lands in exactly
+    one.  Returns the two version folders written.  The tagging is computed
+    once per output, so the trips are read twice."""
+    tagged = tag_quarantine(trips, zones, year)
+    clean = tablestore.publish(tagged.where(F.col("reason").isNull()).drop("reason"), fact_target)
+    held = tablestore.publish(tagged.where(F.col("reason").isNotNull()), quarantine_target)
+    return clean, held

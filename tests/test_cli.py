@@ -13,7 +13,6 @@ from conftest import tables_dir
 def test_every_job_takes_spark_and_a_tables_folder():
     jobs = cli.available_jobs()
     assert "top_destinations" in jobs and "earnings_report" in jobs and "streaming_fact_ingest" in jobs
-    assert "quarantine_split" not in jobs
 
 
 def test_run_writes_new_folder_and_refuses_existing(spark, scratch):

@@ -111,8 +111,8 @@ def test_quarantine_counts_add_up(spark, scratch):
 
     folder = tables_dir("odd")
     trips = read_trips(spark, folder)
-    clean, held = plans.quarantine_split(
-        spark, trips, read_zones(spark, folder), os.path.join(scratch, "f"), os.path.join(scratch, "q")
+    clean, held = fact.split_quarantine(
+        trips, read_zones(spark, folder), os.path.join(scratch, "f"), os.path.join(scratch, "q")
     )
     assert spark.read.parquet(clean).count() + spark.read.parquet(held).count() == trips.count()
 
