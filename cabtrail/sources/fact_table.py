@@ -128,9 +128,14 @@ def with_month(trips: DataFrame) -> DataFrame:
 
 def write_partitioned_by_month(trips: DataFrame, table: str) -> str:
     """Publish the trips partitioned by drop-off month: one folder per month
-    value and one for NULL.  Each task writes at most 13 files, so no
-    shuffle by month (which would put a whole month on one task) is needed."""
-    return tablestore.publish(with_month(trips), table, [MONTH_PARTITION])
+    value and one for NULL.
+
+    Without a shuffle every scan task would write a small file into every
+    month folder.  The ``rebalance`` hint shuffles by month and lets adaptive
+    execution size the output partitions (``advisoryPartitionSizeInBytes``),
+    splitting a large month over many tasks and merging small ones, so each
+    month folder holds files of a useful size."""
+    return tablestore.publish(with_month(trips).hint("rebalance", MONTH_PARTITION), table, [MONTH_PARTITION])
 
 
 def replace_month(spark: SparkSession, table: str, delivery: DataFrame, month: int) -> None:
