@@ -145,13 +145,14 @@ def replace_month(spark: SparkSession, table: str, delivery: DataFrame, month: i
     Only the ``month=<m>`` folder is rewritten; the other months keep their
     files.  The folder is overwritten even when the delivery has no rows for
     the month, and running it again gives the same table, so a stopped run
-    is simply restarted.
+    is simply restarted.  The month's rows are rebalanced before writing so
+    the folder gets files of a useful size, not one per scan task.
     """
     path = tablestore.current_path(spark, table)
     columns = spark.read.parquet(path).drop(MONTH_PARTITION)
     typed = conform(delivery, unified_schema([columns.limit(0), delivery.limit(0)]))
     typed = conform(typed, columns.schema)
-    rows = typed.where(dropoff_month() == F.lit(month))
+    rows = typed.where(dropoff_month() == F.lit(month)).hint("rebalance")
     rows.write.mode("overwrite").parquet(f"{path}/{MONTH_PARTITION}={month}")
 
 
@@ -161,8 +162,10 @@ def split_quarantine(
     """Publish clean trips to ``fact_target`` and the others, with the first
     rule they break, to ``quarantine_target``; every row lands in exactly
     one.  Returns the two version folders written.  The tagging is computed
-    once per output, so the trips are read twice."""
+    once per output, so the trips are read twice.  The quarantined rows are
+    a small share of every scan task, so they are rebalanced before writing
+    to avoid one small file per task."""
     tagged = tag_quarantine(trips, zones, year)
     clean = tablestore.publish(tagged.where(F.col("reason").isNull()).drop("reason"), fact_target)
-    held = tablestore.publish(tagged.where(F.col("reason").isNotNull()), quarantine_target)
+    held = tablestore.publish(tagged.where(F.col("reason").isNotNull()).hint("rebalance"), quarantine_target)
     return clean, held
