@@ -73,9 +73,10 @@ def landing_folder_check(listing: DataFrame) -> DataFrame:
 def list_landing(spark: SparkSession, root: str) -> DataFrame:
     """List every visible file under ``root`` as a landing listing.
 
-    Spark's file listing already hides names starting with ``_`` or ``.``,
-    which are markers, so those never reach the check.  Only file metadata
-    is read; the binary content column is pruned away.
+    Spark's file listing already hides names starting with ``_`` or ``.``
+    (markers) and zero-byte files (which hold no rows), so those never reach
+    the check.  Only file metadata is read; the binary content column is
+    pruned away.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     return files.select(
