@@ -5,12 +5,8 @@ Both operators are iterative joins over the symmetric border relation:
 * :func:`border_rings` expands a frontier one border step at a time and
   keeps only pairs not reached before, so each (start, zone) pair is
   produced once, at its least number of steps; paths are never enumerated.
-* :func:`border_regions` labels connected components by repeatedly taking
-  the smallest label among a zone and its neighbours, then following labels
-  one more step (pointer jumping), which roughly halves the remaining
-  distance each round.  Each round's labels are checkpointed to the
-  cluster's checkpoint folder so the lineage stays short, and the loop ends
-  when a round changes no label.
+* :func:`border_regions` labels the connected components of the relation
+  (``operators/components.py``), in few rounds on any graph.
 """
 
 from __future__ import annotations
@@ -18,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabtrail.operators.components import connected_components
 from cabtrail.operators.destinations import border_pairs
-from cabtrail.sources.tablestore import shared_work_dir
+from cabtrail.sources.workdir import shared_work_dir
 
 
 def border_rings(zones: DataFrame, borders: DataFrame, k: int = 3) -> DataFrame:
@@ -47,13 +44,10 @@ def border_rings(zones: DataFrame, borders: DataFrame, k: int = 3) -> DataFrame:
     return reached.select("zone_id", "reached_id", F.col("hops").cast("int").alias("hops"))
 
 
-def border_regions(zones: DataFrame, borders: DataFrame, max_rounds: int = 64) -> DataFrame:
+def border_regions(zones: DataFrame, borders: DataFrame) -> DataFrame:
     """(zone_id, region_id, region_size): connected regions of the border
     graph, each named by its smallest zone id.  Nodes are the zone table's
     ids plus any id the border list names."""
-    spark = zones.sparkSession
-    shared_work_dir(spark)
-    edges = border_pairs(borders).select(F.col("zone_id").alias("e_from"), F.col("neighbor_id").alias("e_to"))
     nodes = (
         zones.select(F.col("LocationID").alias("id"))
         .unionByName(borders.select(F.col("LocationID").alias("id")))
@@ -61,25 +55,9 @@ def border_regions(zones: DataFrame, borders: DataFrame, max_rounds: int = 64) -
         .where(F.col("id").isNotNull())
         .distinct()
     )
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        from_neighbours = edges.join(labels, edges["e_to"] == labels["id"]).select(
-            F.col("e_from").alias("id"), "label"
-        )
-        smallest = labels.unionByName(from_neighbours).groupBy("id").agg(F.min("label").alias("label"))
-        target = smallest.select(F.col("id").alias("t_id"), F.col("label").alias("t_label"))
-        jumped = smallest.join(target, smallest["label"] == target["t_id"]).select(
-            "id", F.least(F.col("label"), F.col("t_label")).alias("label")
-        )
-        jumped = jumped.checkpoint()
-        old = labels.select("id", F.col("label").alias("old_label"))
-        changed = jumped.join(old, "id").where(F.col("label") != F.col("old_label")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"border regions did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("region_size"))
-    return labels.join(sizes, "label").select(
-        F.col("id").alias("zone_id"), F.col("label").alias("region_id"), "region_size"
+    joined = connected_components(borders.select("LocationID", "neighbor_id"))
+    regions = nodes.join(joined, "id", "left").select(
+        F.col("id").alias("zone_id"), F.coalesce("component", "id").alias("region_id")
     )
+    sizes = regions.groupBy("region_id").agg(F.count(F.lit(1)).alias("region_size"))
+    return regions.join(sizes, "region_id").select("zone_id", "region_id", "region_size")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cabtrail.functions.columns import dropoff_month, has_dropoff, zone_label_expr
 from cabtrail.operators.ranking import by_count_then_id, rank_within, top_k
-from cabtrail.sources.tablestore import materialize
+from cabtrail.sources.workdir import materialize
 
 MONTHS_OF_YEAR = list(range(1, 13))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cabtrail.functions.columns import CARD_FEE_RATE, card_fee_total, dropoff_month, has_dropoff, ratio
 from cabtrail.operators.ranking import rank_within
-from cabtrail.sources.tablestore import materialize
+from cabtrail.sources.workdir import materialize
 
 
 def driver_month_sums(trips: DataFrame, fee_rate: float = CARD_FEE_RATE) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cabtrail.functions.columns import money_text, plain_number_text
 from cabtrail.operators.destinations import monthly_top_zones, zone_labels
 from cabtrail.operators.earnings import earnings_levels
-from cabtrail.sources import tablestore
+from cabtrail.sources import tablestore, workdir
 
 # Fixed texts of the two reports, in report order; {names} are filled per line.
 DESTINATION_TITLE = "Regioes de destino por mes ranqueadas de acordo com a frequencia."
@@ -105,7 +105,7 @@ def earnings_report(trips: DataFrame, months: DataFrame) -> DataFrame:
     card fee.  All figures come from one aggregate of the trips, written
     once (a few rows per vendor) and read by each section."""
     spark = trips.sparkSession
-    levels = tablestore.materialize(earnings_levels(trips), "earnings-levels")
+    levels = workdir.materialize(earnings_levels(trips), "earnings-levels")
     month_rows = months.select(F.col("month").cast("int").alias("month"), "month_name")
     overall = levels.where(F.col("level") == "overall").select(
         *_line(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabtrail.operators import backfill as bf
 from cabtrail.operators import quality as qa
 from cabtrail.sources import fact_table as fact
-from cabtrail.sources import tablestore
+from cabtrail.sources import workdir
 from cabtrail.sources.tables import (
     BACKFILL,
     TRIP_COLUMNS,
@@ -86,20 +86,20 @@ WHERE month(tpep_dropoff_datetime) = {INCREMENTAL_MONTH}
 
 def load_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consolidate taxi_trips and trip_backfill into one fact table."""
-    target = tablestore.fresh_dir(spark, "fact")
+    target = workdir.fresh_dir(spark, "fact")
     sources = [table_path(tables_dir, TRIPS), table_path(tables_dir, BACKFILL)]
     return spark.read.parquet(fact.load_fact_table(spark, sources, target))
 
 
 def deduplicated_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trip table without exact repeated rows, written as a table."""
-    target = tablestore.fresh_dir(spark, "deduplicated")
+    target = workdir.fresh_dir(spark, "deduplicated")
     return spark.read.parquet(fact.publish_frame(qa.deduplicate(read_trips(spark, tables_dir)), target))
 
 
 def quarantine_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips that cannot be placed in time or space, with the first reason."""
-    base = tablestore.fresh_dir(spark, "quarantine")
+    base = workdir.fresh_dir(spark, "quarantine")
     _, held = fact.split_quarantine(
         read_trips(spark, tables_dir), read_zones(spark, tables_dir), f"{base}/fact", f"{base}/quarantine"
     )
@@ -113,21 +113,21 @@ def backfill_resend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table after merging the backfill delivery into it."""
-    target = tablestore.fresh_dir(spark, "merged")
+    target = workdir.fresh_dir(spark, "merged")
     fact.publish_frame(read_trips(spark, tables_dir), target)
     return spark.read.parquet(*fact.merge_backfill_into(spark, target, read_backfill(spark, tables_dir)))
 
 
 def partitioned_fact_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trip table written partitioned by drop-off month, read back."""
-    target = tablestore.fresh_dir(spark, "by-month")
+    target = workdir.fresh_dir(spark, "by-month")
     return spark.read.parquet(fact.write_partitioned_by_month(read_trips(spark, tables_dir), target))
 
 
 def incremental_month_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The month-partitioned fact table after replacing December with the
     backfill delivery's December rows."""
-    target = tablestore.fresh_dir(spark, "by-month")
+    target = workdir.fresh_dir(spark, "by-month")
     fact.write_partitioned_by_month(read_trips(spark, tables_dir), target)
     fact.replace_month(spark, target, read_backfill(spark, tables_dir), INCREMENTAL_MONTH)
     return fact.read_fact_table(spark, target)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabtrail.operators import reports as rep
-from cabtrail.sources import tablestore
+from cabtrail.sources import workdir
 from cabtrail.sources.tables import read_months, read_trips, read_zones
 
 _F = "CASE WHEN payment_type = 1 THEN total_amount + 0.02 * fare_amount ELSE total_amount END"
@@ -76,7 +76,7 @@ def destination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = rep.destination_report(
         read_trips(spark, tables_dir), read_zones(spark, tables_dir), read_months(spark, tables_dir)
     )
-    target = tablestore.fresh_dir(spark, "destination-report")
+    target = workdir.fresh_dir(spark, "destination-report")
     written = rep.write_report(lines, target)
     return rep.read_report(spark, target, written)
 
@@ -84,6 +84,6 @@ def destination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def earnings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render and write the earnings report with and without the card fee."""
     lines = rep.earnings_report(read_trips(spark, tables_dir), read_months(spark, tables_dir))
-    target = tablestore.fresh_dir(spark, "earnings-report")
+    target = workdir.fresh_dir(spark, "earnings-report")
     written = rep.write_report(lines, target)
     return rep.read_report(spark, target, written)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabtrail.plans.destinations import TOP_DESTINATIONS_SQL
 from cabtrail.plans.earnings import VENDOR_MONTH_EARNINGS_PER_MILE_SQL
-from cabtrail.sources import tablestore
+from cabtrail.sources import tablestore, workdir
 from cabtrail.sources.tables import (
     BACKFILL,
     BACKFILL_SCHEMA,
@@ -58,7 +58,7 @@ def _trip_files(spark: SparkSession, tables_dir: str, name: str = TRIPS, schema=
 
 def streaming_fact_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append landing trip files to the fact table, exactly once."""
-    work = tablestore.fresh_dir(spark, "stream-ingest")
+    work = workdir.fresh_dir(spark, "stream-ingest")
     query = streams.ingest_trips(_trip_files(spark, tables_dir), f"{work}/fact", f"{work}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{work}/fact")
@@ -66,7 +66,7 @@ def streaming_fact_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_top_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each month's five busiest zones, maintained as trips stream in."""
-    work = tablestore.fresh_dir(spark, "stream-top")
+    work = workdir.fresh_dir(spark, "stream-top")
     query = streams.maintain_top_destinations(
         _trip_files(spark, tables_dir), read_zones(spark, tables_dir), f"{work}/answer", f"{work}/checkpoint"
     )
@@ -76,7 +76,7 @@ def streaming_top_destinations(spark: SparkSession, tables_dir: str) -> DataFram
 
 def streaming_vendor_month_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly earnings per mile per vendor, maintained as trips stream in."""
-    work = tablestore.fresh_dir(spark, "stream-earnings")
+    work = workdir.fresh_dir(spark, "stream-earnings")
     query = streams.maintain_vendor_month_earnings(
         _trip_files(spark, tables_dir), f"{work}/answer", f"{work}/checkpoint"
     )
@@ -86,7 +86,7 @@ def streaming_vendor_month_earnings(spark: SparkSession, tables_dir: str) -> Dat
 
 def streaming_daily_zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop-offs per day and zone from the stream, late rows of any age counted."""
-    work = tablestore.fresh_dir(spark, "stream-daily")
+    work = workdir.fresh_dir(spark, "stream-daily")
     query = streams.maintain_daily_zone_counts(_trip_files(spark, tables_dir), f"{work}/answer", f"{work}/checkpoint")
     query.awaitTermination()
     return tablestore.read_published(spark, f"{work}/answer")
@@ -94,7 +94,7 @@ def streaming_daily_zone_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 def streaming_watermarked_zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly drop-offs per zone, each hour closed after two hours of lateness."""
-    work = tablestore.fresh_dir(spark, "stream-hourly")
+    work = workdir.fresh_dir(spark, "stream-hourly")
     query = streams.watermarked_zone_counts(_trip_files(spark, tables_dir), f"{work}/answer", f"{work}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{work}/answer")
@@ -102,7 +102,7 @@ def streaming_watermarked_zone_counts(spark: SparkSession, tables_dir: str) -> D
 
 def streaming_backfill_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table after streaming the backfill delivery into it."""
-    work = tablestore.fresh_dir(spark, "stream-merge")
+    work = workdir.fresh_dir(spark, "stream-merge")
     fact_path = f"{work}/fact"
     read_trips(spark, tables_dir).write.mode("errorifexists").parquet(fact_path)
     backfill = _trip_files(spark, tables_dir, BACKFILL, BACKFILL_SCHEMA)

@@ -15,9 +15,6 @@ stopped half-way leaves the earlier table in force, and nothing is deleted.
 Both steps are ordinary Spark writes, so the layout works on any
 Hadoop-compatible store (HDFS, object stores) without renames.  Older
 versions stay until an operator prunes them; nothing here removes files.
-
-Intermediate tables that jobs need go under the cluster's shared folder named
-by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -34,52 +31,6 @@ COMMITS = "_commits"
 VERSION_KEY = "version"
 
 
-def shared_work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    It must be set: jobs that materialise tables write them there, and a
-    machine-local temporary folder would not survive on a cluster.  On a
-    classic session the same folder is also made the SparkContext's
-    checkpoint folder when none is set, so ``DataFrame.checkpoint`` uses it.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    context = _context(spark)
-    if not configured and context is not None:
-        configured = context.getCheckpointDir()
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    if context is not None and context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured)
-    return configured.rstrip("/")
-
-
-def _context(spark: SparkSession):
-    """The SparkContext of a classic session; None under Spark Connect."""
-    try:
-        return spark.sparkContext
-    except NotImplementedError:
-        return None
-
-
-def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the shared work folder."""
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{shared_work_dir(spark)}/cabtrail/{purpose}-{stamp}-{uuid.uuid4().hex[:12]}"
-
-
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet into a new folder under the shared work folder
-    and return it read back.
-
-    Used for small aggregates that a job needs in several branches: the trip
-    table is then scanned once, every branch reads the written result, and
-    the lineage is cut there (a lost executor recomputes nothing before it).
-    """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def new_version_id() -> str:
     """Sortable, unique version id: UTC time to the microsecond plus a nonce."""
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")

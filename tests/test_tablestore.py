@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from cabtrail.sources import tablestore
+from cabtrail.sources import tablestore, workdir
 
 
 def test_uncommitted_folder_is_invisible(spark, scratch):
@@ -39,5 +39,5 @@ def test_paths_overlap():
 
 def test_materialize_reads_back_the_same_rows(spark):
     df = spark.createDataFrame([(1, None), (2, "x")], "k int, v string")
-    out = tablestore.materialize(df, "unit")
+    out = workdir.materialize(df, "unit")
     assert sorted(map(tuple, out.collect()), key=str) == [(1, None), (2, "x")]
