@@ -8,10 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtrail.llm import exact_dedup, packing, sharding
+from cabtrail.llm import embedding_dedup, exact_dedup, minhash_dedup, packing, sharding
 from cabtrail.sources.tables import read_table
 
 
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their four-word shingles."""
+    return minhash_dedup.near_copies(read_table(spark, tables_dir, "documents"), words=4)
+
+
 EXACT_COPIES_SQL = """
 WITH texts AS (
     SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\\x20\\x09-\\x0D]+', ' ', 'g')) AS text_sha256
@@ -49,3 +54,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token-budget batches of the documents with the least padding."""
     return packing.pack(read_table(spark, tables_dir, "documents"))
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings at a cosine of 0.9 or more."""
+    return embedding_dedup.near_vectors(read_table(spark, tables_dir, "embeddings"), cosine=0.9)
