@@ -5,10 +5,10 @@ Each reads its whole table and returns the operator's full result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtrail.llm import embedding_dedup, exact_dedup, minhash_dedup, packing, sharding
+from cabtrail.llm import embedding_dedup, exact_dedup, minhash_dedup, packing, quality_classifier, sharding
 from cabtrail.sources.tables import read_table
 
 
@@ -59,3 +59,24 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings at a cosine of 0.9 or more."""
     return embedding_dedup.near_vectors(read_table(spark, tables_dir, "embeddings"), cosine=0.9)
+
+
+def held_out() -> Column:
+    """True for the fifth of the documents whose labels are kept for testing."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def quality_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality labels to learn from."""
+    return read_table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document."""
+    documents = read_table(spark, tables_dir, "documents")
+    return quality_classifier.quality_scores(documents, quality_labels(spark, tables_dir)).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= quality_classifier.GOOD).cast("int").alias("predicted"),
+    )
