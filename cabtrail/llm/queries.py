@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtrail.llm import embedding_dedup, exact_dedup, minhash_dedup, packing, quality_classifier, sharding
+from cabtrail.llm import embedding_dedup, exact_dedup, minhash_dedup, packing, personal_data, quality_classifier, sharding
 from cabtrail.sources.tables import read_table
 
 
@@ -80,3 +80,17 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= quality_classifier.GOOD).cast("int").alias("predicted"),
     )
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts, positions and their digest."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(documents, personal_data.learn(documents))
+    kinds = F.transform("exact_spans", lambda s: s["kind"])
+    counts = ((F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS)
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(personal_data.spans_text(F.col("exact_spans")), 256).alias("base_sha256"),
+        personal_data.spans_text(F.col("all_spans")).alias("spans"),
+    )
