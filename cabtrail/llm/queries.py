@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtrail.llm import embedding_dedup, exact_dedup, minhash_dedup, packing, personal_data, quality_classifier, sharding
+from cabtrail.llm import embedding_dedup, exact_dedup, main_text, minhash_dedup, packing, personal_data, quality_classifier, sharding
 from cabtrail.sources.tables import read_table
 
 
@@ -94,3 +94,8 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(personal_data.spans_text(F.col("exact_spans")), 256).alias("base_sha256"),
         personal_data.spans_text(F.col("all_spans")).alias("spans"),
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.main_text(read_table(spark, tables_dir, "pages"))
