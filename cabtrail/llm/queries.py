@@ -5,10 +5,12 @@ Each reads its whole table and returns the operator's full result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtrail.llm import embedding_dedup, exact_dedup, main_text, minhash_dedup, packing, personal_data, quality_classifier, sharding
+from cabtrail.llm import embedding_dedup, exact_dedup, main_text, minhash_dedup, packing, personal_data, quality_classifier, sharding, token_counts, transducer
 from cabtrail.sources.tables import read_table
 
 
@@ -99,3 +101,18 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.main_text(read_table(spark, tables_dir, "pages"))
+
+
+def piece_model_file() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document."""
+    return transducer.encode_texts(read_table(spark, tables_dir, "documents"), piece_model_file())
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of SentencePiece tokens of every document."""
+    return token_counts.token_counts(read_table(spark, tables_dir, "documents"), piece_model_file())
