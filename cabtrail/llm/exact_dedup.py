@@ -64,16 +64,18 @@ def exact_copies(documents: DataFrame, also: Mapping[str, Column] | None = None)
     carried = {name: column for name, column in (also or {}).items()}
     rows = documents.select("doc_id", "text", *sizes, *(c.alias(f"also {n}") for n, c in carried.items()))
     rows = rows.withColumn("cell", _cell()).join(suspects, "cell", "left")
+    # texts without a suspected copy get a key of their own, so that they spread over all tasks
+    digest = F.when(F.col("suspect"), text_digest(F.col("text"))).otherwise(F.concat(F.lit("alone "), _own_number()))
     rows = materialize(
         rows.select(
             "doc_id",
-            F.when(F.col("suspect"), text_digest(F.col("text"))).alias("digest"),
+            digest.alias("digest"),
             *(F.col(f"also {n}") for n in carried),
         ),
         "text-digests",
     )
     groups = (
-        rows.where("digest IS NOT NULL")
+        rows.where("digest NOT LIKE 'alone %'")
         .groupBy("digest")
         .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
         .where("copies > 1")
@@ -88,6 +90,10 @@ def exact_copies(documents: DataFrame, also: Mapping[str, Column] | None = None)
     )
 
 
+def _own_number() -> Column:
+    return F.coalesce(F.col("doc_id").cast("string"), F.xxhash64("length", "prefix").cast("string"))
+
+
 def _cell() -> Column:
     return F.pmod(F.xxhash64("length", "prefix"), F.lit(SUSPECT_CELLS))
 
