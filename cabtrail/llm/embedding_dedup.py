@@ -140,7 +140,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     distinct = materialize(distinct, "distinct-vectors")
     total, dimension = distinct.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
     if total == 0:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+        return _unlinked(rows)
 
     tables, bits = table_shape(total, dimension, cosine)
     sample = distinct.orderBy(F.xxhash64("id")).limit(max(1, SAMPLE_VALUES // dimension)).select("vector").toArrow()
@@ -180,15 +180,15 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
             F.coalesce("component", "id").alias("component_id"),
         )
     )
-    return (
-        rows.join(classes, "vector", "left")
-        .withColumn("component_id", F.coalesce("component_id", "vec_id"))
-        .select(
-            "vec_id",
-            F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-            "component_id",
-            F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"),
-        )
+    linked = rows.join(classes, "vector").select(
+        "vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept")
+    )
+    return linked.unionByName(_unlinked(rows.where("vector IS NULL")))
+
+
+def _unlinked(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
     )
 
 

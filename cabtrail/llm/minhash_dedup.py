@@ -163,7 +163,10 @@ def near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, similarity: in
     component_of = classes.select("digest", "id").join(components, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component_id")
     )
-    found = signed.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("digest")).alias("digest"))
+    # rows that belong to no class get a key of their own, so that they spread over all tasks
+    has_class = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    own_key = F.concat(F.lit("alone "), F.coalesce("doc_id", F.xxhash64("digest")).cast("string")).cast("binary")
+    found = signed.select("doc_id", "n_shingles", F.when(has_class, F.col("digest")).otherwise(own_key).alias("digest"))
     return (
         found.join(component_of, "digest", "left")
         .withColumn("component_id", F.coalesce("component_id", "doc_id"))
