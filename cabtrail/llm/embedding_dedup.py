@@ -28,11 +28,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabtrail.llm.blocks import BLOCK_ROWS, in_blocks
 from cabtrail.operators.components import connected_components
 from cabtrail.sources.workdir import materialize
 
 BUCKET_ROWS = 256
-BLOCK_ROWS = 1024
 MISSED = 0.02
 #: The rotations are learned on this many numbers: 62,500 vectors of 64 dimensions.
 SAMPLE_VALUES = 4_000_000
@@ -151,18 +151,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     )
 
     buckets = coded.select("*", F.posexplode("codes").alias("table", "bucket"))
-    crowded = (
-        buckets.groupBy("table", "bucket").count().where(F.col("count") > BLOCK_ROWS)
-        .select("table", "bucket", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("parts"))
-    )
-    parts = F.coalesce("parts", F.lit(1))
-    blocks = (
-        buckets.join(crowded, ["table", "bucket"], "left")
-        .withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .withColumns({"first": F.least("part", "other"), "second": F.greatest("part", "other")})
-        .drop("parts", "other")
-    )
+    blocks = in_blocks(buckets, ["table", "bucket"], BLOCK_ROWS)
     found = materialize(
         blocks.groupBy("table", "bucket", "first", "second").applyInArrow(
             _block_links(dimension, cosine), "id long, links long, root long"

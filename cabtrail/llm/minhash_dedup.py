@@ -12,17 +12,21 @@ Steps, each over the whole table:
 1. Texts with equal sets form a class, and one text stands for the class.
 2. In every band bucket each text is compared with the bucket's smallest id.
    Comparisons use the full sets and links at the threshold join components.
-3. Texts that are still apart from the component of their bucket's smallest id
-   are compared with every member of the bucket in another component.  After
-   that no pair that shares a bucket can have been missed, and a bucket of many
-   mutually similar texts has cost one comparison per text and not all pairs.
-
-Buckets are joined and aggregated, never gathered into one task.
+3. Texts that are still apart from that component are compared with another
+   member of each of their buckets, picked at random.
+4. Texts still apart then meet every member of their buckets in another
+   component, block against block inside tasks.  There the signatures, cut to a
+   byte per value, dismiss pairs five standard deviations below the threshold;
+   the full sets decide on the others, and only links leave the task.
+
+A bucket of many similar texts thus costs a few comparisons per text and not all
+pairs, and no bucket is gathered into one task.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabtrail.llm.blocks import BLOCK_ROWS, in_blocks
 from cabtrail.llm.shingles import mixed, shingle_sets
 from cabtrail.operators.components import connected_components
 from cabtrail.sources.workdir import materialize
@@ -48,10 +53,8 @@ _OFFSETS = _random.integers(0, 2**32, BANDS * BAND_ROWS // 2, dtype=np.uint32)[:
 _WEIGHTS = _random.integers(1, 2**63, (BANDS, BAND_ROWS), dtype=np.uint64) | np.uint64(1)
 
 
-def band_hashes(shingles: np.ndarray, block: int = 2048) -> np.ndarray:
-    """The ``BANDS`` bucket numbers of a set of shingle hashes."""
-    if len(shingles) == 0:
-        return np.zeros(0, dtype=np.int64)
+def signature_of(shingles: np.ndarray, block: int = 2048) -> np.ndarray:
+    """The lowest and highest value of a set under every permutation."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
     low, high = None, None
     for first in range(0, len(values), block):
@@ -59,21 +62,28 @@ def band_hashes(shingles: np.ndarray, block: int = 2048) -> np.ndarray:
         lowest, highest = permuted.min(axis=1), permuted.max(axis=1)
         low = lowest if low is None else np.minimum(low, lowest)
         high = highest if high is None else np.maximum(high, highest)
-    signature = np.concatenate([low, high]).astype(np.uint64).reshape(BAND_ROWS, BANDS).T
+    return np.concatenate([low, high])
+
+
+def band_hashes(signature: np.ndarray) -> np.ndarray:
+    """The ``BANDS`` bucket numbers of a signature."""
+    signature = signature.astype(np.uint64).reshape(BAND_ROWS, BANDS).T
     return mixed((signature * _WEIGHTS).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
 def _signatures(words: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, digests, bands = [], [], []
+            counts, digests, bands, sketches = [], [], [], []
             for shingles in shingle_sets(batch.column("text"), words):
                 counts.append(len(shingles))
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                bands.append(band_hashes(shingles))
+                signature = signature_of(shingles) if len(shingles) else None
+                bands.append(np.zeros(0, np.int64) if signature is None else band_hashes(signature))
+                sketches.append(None if signature is None else (signature >> np.uint32(8)).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), _lists(bands)],
-                ["doc_id", "n_shingles", "digest", "bands"],
+                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), _lists(bands), pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "digest", "bands", "sketch"],
             )
 
     return rows
@@ -89,7 +99,7 @@ def _sets(words: int):
         for batch in batches:
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
-                sets = [shingles.view(np.int64) for shingles in shingle_sets(part.column("text"), words)]
+                sets = [np.sort(shingles.view(np.int64)) for shingles in shingle_sets(part.column("text"), words)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), _lists(sets)], ["id", "shingles"])
 
     return rows
@@ -124,16 +134,16 @@ def near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, similarity: in
     """
     texts = documents.select("doc_id", "text")
     signed = materialize(
-        texts.mapInArrow(_signatures(words), "doc_id long, n_shingles long, digest binary, bands array<long>"),
+        texts.mapInArrow(_signatures(words), "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary"),
         "signatures",
     )
     classes = (
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
+        .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     )
     classes = materialize(classes, "shingle-classes")
-    members = classes.select(F.explode("bands").alias("bucket"), "id", "size")
+    members = classes.select(F.explode("bands").alias("bucket"), "id")
     hubs = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("id").alias("n")).where("n > 1")
     members = materialize(members.join(hubs.drop("n"), "bucket"), "bucket-members")
 
@@ -141,22 +151,29 @@ def near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, similarity: in
     links = _confirmed(stars, texts, words, similarity)
     components = connected_components(links)
 
-    placed = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    hub_components = components.select(F.col("id").alias("hub"), F.col("component").alias("hub_component"))
-    placed = placed.join(hub_components, "hub", "left").withColumn("hub_component", F.coalesce("hub_component", "hub"))
-    placed = materialize(placed.drop("hub"), "placed-members")
-    strays = placed.where("component <> hub_component").select(
-        "bucket", F.col("id").alias("stray"), F.col("size").alias("stray_size"), F.col("component").alias("apart")
+    placed = _placed(members.drop("hub"), components)
+    hubs = placed.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id", "bucket").alias("order"), "id", "component")).alias("hub"))
+    again = placed.join(hubs, "bucket").where("component <> hub.component")
+    again = again.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
+    links = links.unionByName(_confirmed(again, texts, words, similarity))
+    components = connected_components(links)
+
+    placed = _placed(members.drop("hub"), components)
+    hubs = placed.groupBy("bucket").agg(F.min_by("component", F.xxhash64("id", "bucket")).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
+    apart = materialize(
+        placed.join(hubs.where("low <> high"), "bucket")
+        .select("bucket", "id", "component", (F.col("component") != F.col("main")).alias("stray")),
+        "members-apart",
     )
-    alike_in_size = F.least("size", "stray_size") * 100 >= F.greatest("size", "stray_size") * similarity
-    rest = (
-        strays.join(placed, "bucket")
-        .where((F.col("apart") != F.col("component")) & alike_in_size)
-        .select(F.least("id", "stray").alias("a"), F.greatest("id", "stray").alias("b"))
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti")
+    sets = _shingle_sets(apart.select("id").distinct(), texts, words)
+    known = sets.join(classes.select("id", "sketch", "bands"), "id")
+    more = materialize(
+        in_blocks(apart, ["bucket"], BLOCK_ROWS)
+        .join(known, "id")
+        .groupBy("bucket", "first", "second")
+        .applyInArrow(_links_apart(similarity), "a long, b long"),
+        "late-links",
     )
-    more = _confirmed(rest, texts, words, similarity)
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
 
@@ -174,13 +191,53 @@ def near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, similarity: in
     )
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    pairs = materialize(pairs, "candidate-pairs")
-    wanted = materialize(
-        pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct(),
-        "candidate-texts",
-    )
+def _placed(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Bucket members with the component they are in so far."""
+    return members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
+def _links_apart(similarity: int):
+    """Links between the strays of a bucket and its members in other
+    components, each found in the first of the buckets that the two share."""
+    values, share = BANDS * BAND_ROWS, similarity / 100
+    least = values * share - 5 * math.sqrt(values * share * (1 - share))
+
+    def links(key, table):
+        bucket, first, second = (k.as_py() for k in key)
+        batch = table.combine_chunks().to_batches()[0]
+        part, ids, component = (batch.column(c).to_numpy() for c in ("part", "id", "component"))
+        stray = batch.column("stray").to_numpy(zero_copy_only=False)
+        sketches = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
+        bands = batch.column("bands").flatten().to_numpy().reshape(len(ids), -1)
+        ends, shingles = batch.column("shingles").offsets.to_numpy(), batch.column("shingles").values.to_numpy()
+        found = []
+        for i in np.flatnonzero(stray):
+            if part[i] not in (first, second):
+                continue
+            others = (part == (second if part[i] == first else first)) & (component != component[i])
+            others = np.flatnonzero(others & ~(stray & (ids <= ids[i])))
+            others = others[(sketches[others] == sketches[i]).sum(axis=1) >= least]
+            shared = bands[others] == bands[i]
+            others = others[~(shared & (bands[i] < bucket)).any(axis=1)]
+            if len(others) == 0:
+                continue
+            own = shingles[ends[i] : ends[i + 1]]
+            sizes = ends[others + 1] - ends[others]
+            starts = np.cumsum(sizes) - sizes
+            theirs = shingles[np.repeat(ends[others] - starts, sizes) + np.arange(sizes.sum())]
+            place = np.minimum(np.searchsorted(own, theirs), len(own) - 1)
+            common = np.add.reduceat((own[place] == theirs).astype(np.int64), starts)
+            for j in others[100 * common >= similarity * (len(own) + sizes - common)]:
+                found.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+        a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return links
+
+
+def _shingle_sets(wanted: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """``(id, shingles)``, sorted, of the ``wanted`` ids; reads the texts again."""
+    wanted = materialize(wanted.select(F.col("id").alias("doc_id")), "wanted-texts")
     cell = F.pmod(F.xxhash64("doc_id"), F.lit(WANTED_CELLS)).alias("cell")
     read_again = (
         texts.withColumn("cell", cell)
@@ -190,7 +247,14 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: int)
         .mapInArrow(_sets(words), "id long, shingles array<long>")
         .dropDuplicates(["id"])
     )
-    sets = materialize(read_again, "shingle-sets")
+    return materialize(read_again, "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
+    pairs = materialize(pairs, "candidate-pairs")
+    wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
+    sets = _shingle_sets(wanted, texts, words)
     return materialize(
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("a_shingles")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("b_shingles")), "b")
