@@ -6,6 +6,8 @@ code generation and never leave the JVM.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def has_dropoff(ts: str = DROPOFF) -> Column:
     return F.col(ts).isNotNull()
 
 
-def card_fee_total(rate: float = CARD_FEE_RATE, card_code: int = CARD_PAYMENT_CODE) -> Column:
+def card_fee_total(rate: float | Decimal = CARD_FEE_RATE, card_code: int = CARD_PAYMENT_CODE) -> Column:
     """Earnings including the card fee.
 
     ``total_amount + rate * fare_amount`` when the trip is paid by card,
@@ -37,7 +39,7 @@ def card_fee_total(rate: float = CARD_FEE_RATE, card_code: int = CARD_PAYMENT_CO
     and it is charged on the fare, not on the total.
     """
     total = F.col("total_amount")
-    return F.when(F.col("payment_type") == card_code, total + F.lit(float(rate)) * F.col("fare_amount")).otherwise(
+    return F.when(F.col("payment_type") == card_code, total + F.lit(rate) * F.col("fare_amount")).otherwise(
         total
     )
 

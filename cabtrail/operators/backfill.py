@@ -3,13 +3,12 @@
 A backfill row is a *resend* when some fact row is equal to it in every
 content column (all shared columns except the file it came in), NULL equal
 to NULL.  Both sides are keyed by one struct of the content columns: struct
-equality treats NULL fields as equal, and because the key is a single
-column, the fact table's distinct contents come out of their aggregation
-already partitioned by that key, so the join does not shuffle the fact side
-again.  Partial aggregation collapses copies before the shuffle, so a
-content repeated very many times is one key, not many rows on one task.
-The backfill side is reduced to (content, file, copies) and copies are
-restored with ``explode`` after the join.
+equality treats NULL fields as equal.  Doubles stand in the key as text,
+because Spark rewrites double keys differently for grouping and joining and
+would shuffle the fact table once for each; so its distinct contents come out of
+their aggregation already partitioned for the join.  New rows are what an anti
+join leaves of the backfill, so a row repeated very many times stays spread
+over the tasks that adaptive execution splits its key into.
 """
 
 from __future__ import annotations
@@ -23,14 +22,16 @@ from cabtrail.sources.tables import TRIP_CONTENT_COLUMNS
 CONTENT_KEY = "_content"
 
 
-def content_key(columns: list[str]) -> Column:
+def content_key(rows: DataFrame, columns: list[str]) -> Column:
     """The content columns as one struct; equal structs mean equal trips."""
-    return F.struct(*[F.col(c) for c in columns])
+    kinds = dict(rows.dtypes)
+    text = lambda c: (F.col(c) + F.lit(0.0)).cast("string").alias(c)  # adding zero turns -0.0 into 0.0
+    return F.struct(*[text(c) if kinds[c] in ("double", "float") else F.col(c) for c in columns])
 
 
 def known_contents(fact: DataFrame, content: list[str]) -> DataFrame:
     """Distinct contents of the fact table, one row per key."""
-    return fact.groupBy(content_key(content).alias(CONTENT_KEY)).agg(F.lit(True).alias("_known"))
+    return fact.groupBy(content_key(fact, content).alias(CONTENT_KEY)).agg(F.lit(True).alias("_known"))
 
 
 def _flag_resent(grouped: DataFrame, fact: DataFrame, content: list[str]) -> DataFrame:
@@ -43,7 +44,7 @@ def resend_report(fact: DataFrame, backfill: DataFrame, content: list[str] | Non
     """Per backfill file: rows, rows resending a fact trip, and new rows."""
     content = content or TRIP_CONTENT_COLUMNS
     typed = conform(backfill, fact.schema)
-    grouped = typed.groupBy(content_key(content).alias(CONTENT_KEY), "source_file").agg(
+    grouped = typed.groupBy(content_key(typed, content).alias(CONTENT_KEY), "source_file").agg(
         F.count(F.lit(1)).alias("_copies")
     )
     flagged = _flag_resent(grouped, fact, content)
@@ -58,15 +59,8 @@ def new_backfill_rows(fact: DataFrame, backfill: DataFrame, content: list[str] |
     lacks.  Each row is tested alone: equal new rows are all kept."""
     content = content or TRIP_CONTENT_COLUMNS
     typed = conform(backfill, fact.schema)
-    others = [c for c in typed.columns if c not in content]
-    grouped = typed.groupBy(content_key(content).alias(CONTENT_KEY), *others).agg(F.count(F.lit(1)).alias("_copies"))
-    fresh = grouped.join(known_contents(fact, content), CONTENT_KEY, "left_anti")
-    restored = fresh.select(
-        *[F.col(f"{CONTENT_KEY}.{c}").alias(c) for c in content],
-        *others,
-        F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"),
-    )
-    return restored.select(*typed.columns)
+    keyed = typed.withColumn(CONTENT_KEY, content_key(typed, content))
+    return keyed.join(known_contents(fact, content), CONTENT_KEY, "left_anti").select(*typed.columns)
 
 
 def merge_backfill(fact: DataFrame, backfill: DataFrame, content: list[str] | None = None) -> DataFrame:
@@ -78,7 +72,5 @@ def distinct_new_contents(fact: DataFrame, backfill: DataFrame, content: list[st
     """One row per backfill content absent from ``fact`` (smallest file name kept)."""
     content = content or TRIP_CONTENT_COLUMNS
     typed = conform(backfill, fact.schema)
-    per_content = typed.groupBy(content_key(content).alias(CONTENT_KEY)).agg(F.min("source_file").alias("source_file"))
-    fresh = per_content.join(known_contents(fact, content), CONTENT_KEY, "left_anti")
-    restored = fresh.select(*[F.col(f"{CONTENT_KEY}.{c}").alias(c) for c in content], "source_file")
-    return conform(restored, fact.schema)
+    fresh = new_backfill_rows(fact, typed, content)
+    return conform(fresh.groupBy(*content).agg(F.min("source_file").alias("source_file")), fact.schema)

@@ -10,6 +10,8 @@ holds a large share of the trips is combined map-side.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,7 +110,7 @@ def vendor_month_earnings_per_mile(trips: DataFrame) -> DataFrame:
     )
 
 
-def earnings_levels(trips: DataFrame) -> DataFrame:
+def earnings_levels(trips: DataFrame, fee_rate: float | Decimal = CARD_FEE_RATE) -> DataFrame:
     """Overall, per-vendor and per-vendor-and-month earnings in one table.
 
     The trips are aggregated once by vendor and month (NULL month kept); the
@@ -116,7 +118,7 @@ def earnings_levels(trips: DataFrame) -> DataFrame:
     ``grouping_id`` tells a subtotal from a real NULL key.  Rows of a NULL
     drop-off month count in the overall and vendor levels only.
     """
-    fine = earnings_sums(trips, [vendor_col(), month_col()])
+    fine = earnings_sums(trips, [vendor_col(), month_col()], fee_rate)
     rolled = fine.rollup("vendor_id", "month").agg(
         F.sum("trip_count").cast("bigint").alias("trip_count"),
         F.sum("total_distance").alias("total_distance"),

@@ -11,6 +11,7 @@ trips.  :func:`write_report` writes the lines, in order, as one UTF-8 file.
 from __future__ import annotations
 
 import string
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,10 @@ EARNINGS_MONTHLY = (
 NOT_AVAILABLE = "n/a"
 
 
+#: Type in which reports add miles and dollars.
+EXACT = "decimal(28,10)"
+
+
 def _text(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(NOT_AVAILABLE))
 
@@ -102,10 +107,13 @@ def destination_report(trips: DataFrame, zones: DataFrame, months: DataFrame, k:
 def earnings_report(trips: DataFrame, months: DataFrame) -> DataFrame:
     """Lines of the earnings report: overall rate per mile, per-vendor
     earnings per trip and monthly per-vendor rates, each with and without the
-    card fee.  All figures come from one aggregate of the trips, written
+    card fee.  Sums are decimal, so the order in which Spark adds rows never
+    shows in the printed figures.  All figures come from one aggregate of the trips, written
     once (a few rows per vendor) and read by each section."""
     spark = trips.sparkSession
-    levels = workdir.materialize(earnings_levels(trips), "earnings-levels")
+    amounts = ("trip_distance", "total_amount", "fare_amount")
+    exact = trips.withColumns({name: F.col(name).cast(EXACT) for name in amounts})
+    levels = workdir.materialize(earnings_levels(exact, Decimal("0.02")), "earnings-levels")
     month_rows = months.select(F.col("month").cast("int").alias("month"), "month_name")
     overall = levels.where(F.col("level") == "overall").select(
         *_line(
@@ -159,21 +167,19 @@ def earnings_report(trips: DataFrame, months: DataFrame) -> DataFrame:
 
 
 def write_report(lines: DataFrame, target: str) -> str:
-    """Write the report lines in order as one UTF-8 text file, published as
-    the new current version of ``target``.  The single partition holds only
+    """Write the report lines in order as one UTF-8 text file, in place of
+    any earlier report at ``target``.  The single partition holds only
     report lines."""
     ordered = lines.repartition(1).sortWithinPartitions("line_no").select("line")
-    return tablestore.publish(ordered, target, fmt="text")
-
+    return tablestore.replace_table(ordered, target, fmt="text")
 
 
-def read_report(spark, target: str, version_folder: str | None = None) -> DataFrame:
-    """A written report as ``(line_no, line)``: the current version of
-    ``target``, or the given version folder.
+def read_report(spark, target: str) -> DataFrame:
+    """A written report as ``(line_no, line)``.
 
     The report is one text file, read by one task in file order; the row
     number follows that order.
     """
-    text = spark.read.text(version_folder or tablestore.current_path(spark, target))
+    text = spark.read.text(target)
     in_file_order = Window.orderBy(F.monotonically_increasing_id())
     return text.select(F.row_number().over(in_file_order).alias("line_no"), F.col("value").alias("line"))

@@ -115,7 +115,7 @@ def backfill_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table after merging the backfill delivery into it."""
     target = workdir.fresh_dir(spark, "merged")
     fact.publish_frame(read_trips(spark, tables_dir), target)
-    return spark.read.parquet(*fact.merge_backfill_into(spark, target, read_backfill(spark, tables_dir)))
+    return spark.read.parquet(fact.merge_backfill_into(spark, target, read_backfill(spark, tables_dir)))
 
 
 def partitioned_fact_write(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,14 +41,18 @@ SELECT CAST(row_number() OVER (ORDER BY s, m, sub, r) AS INT) AS line_no, line F
 """
 
 EARNINGS_REPORT_SQL = f"""
-WITH o AS (SELECT sum(total_amount) / nullif(sum(trip_distance), 0) AS e, sum({_F}) / nullif(sum(trip_distance), 0) AS f
-           FROM taxi_trips),
+WITH trips AS (
+  SELECT VendorID, tpep_dropoff_datetime, payment_type, CAST(trip_distance AS DECIMAL(28, 10)) AS trip_distance,
+         CAST(total_amount AS DECIMAL(28, 10)) AS total_amount, CAST(fare_amount AS DECIMAL(28, 10)) AS fare_amount
+  FROM taxi_trips),
+o AS (SELECT sum(total_amount) / nullif(sum(trip_distance), 0) AS e, sum({_F}) / nullif(sum(trip_distance), 0) AS f
+           FROM trips),
 v AS (SELECT VendorID AS vendor_id, count(*) AS n, sum(total_amount) / count(*) AS e, sum({_F}) / count(*) AS f
-      FROM taxi_trips GROUP BY 1),
+      FROM trips GROUP BY 1),
 vm AS (SELECT VendorID AS vendor_id, CAST(month(tpep_dropoff_datetime) AS INT) AS month,
               sum(total_amount) / nullif(sum(trip_distance), 0) AS e, sum({_F}) / nullif(sum(trip_distance), 0) AS f,
               sum(trip_distance) AS d
-       FROM taxi_trips WHERE tpep_dropoff_datetime IS NOT NULL GROUP BY 1, 2),
+       FROM trips WHERE tpep_dropoff_datetime IS NOT NULL GROUP BY 1, 2),
 lines AS (
   SELECT 0 AS s, 0 AS m, 0 AS sub, 0 AS vnull, 0 AS v,
          'Ganho medio geral no ano por milha: ' || {_money('e')} || '$ Com taxa de CC: ' || {_money('f')} || '$.' AS line
@@ -64,7 +68,7 @@ lines AS (
   UNION ALL SELECT 2, month, 1, vendor_id IS NULL, coalesce(vendor_id, 0),
          'Id agencia: ' || coalesce(CAST(vendor_id AS VARCHAR), 'n/a') || ' Ganho medio por milha: ' || {_money('e')}
          || '$ Ganho medio por milha com CC: ' || {_money('f')} || '$ Distancia total percorrida: '
-         || coalesce(regexp_replace(CAST(d AS VARCHAR), '\\.0$', ''), 'n/a')
+         || coalesce(regexp_replace(CAST(d AS VARCHAR), '\\.?0+$', ''), 'n/a')
   FROM vm
   UNION ALL SELECT 2, month, 2, 0, 0, '' FROM month_names)
 SELECT CAST(row_number() OVER (ORDER BY s, m, sub, vnull, v) AS INT) AS line_no, line FROM lines
@@ -77,13 +81,11 @@ def destination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_trips(spark, tables_dir), read_zones(spark, tables_dir), read_months(spark, tables_dir)
     )
     target = workdir.fresh_dir(spark, "destination-report")
-    written = rep.write_report(lines, target)
-    return rep.read_report(spark, target, written)
+    return rep.read_report(spark, rep.write_report(lines, target))
 
 
 def earnings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render and write the earnings report with and without the card fee."""
     lines = rep.earnings_report(read_trips(spark, tables_dir), read_months(spark, tables_dir))
     target = workdir.fresh_dir(spark, "earnings-report")
-    written = rep.write_report(lines, target)
-    return rep.read_report(spark, target, written)
+    return rep.read_report(spark, rep.write_report(lines, target))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabtrail.plans.destinations import TOP_DESTINATIONS_SQL
 from cabtrail.plans.earnings import VENDOR_MONTH_EARNINGS_PER_MILE_SQL
-from cabtrail.sources import tablestore, workdir
+from cabtrail.sources import workdir
 from cabtrail.sources.tables import (
     BACKFILL,
     BACKFILL_SCHEMA,
@@ -53,7 +53,8 @@ WHERE NOT EXISTS (SELECT 1 FROM taxi_trips t WHERE {" AND ".join(f"t.{c} IS NOT
 
 
 def _trip_files(spark: SparkSession, tables_dir: str, name: str = TRIPS, schema=TRIP_SCHEMA) -> DataFrame:
-    return streams.file_stream(spark, tables_dir, schema, file_pattern=f"{name}.parquet")
+    # a file stream takes no single file as its root, but a pattern that matches one file or a folder of part files
+    return streams.file_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parque[t]", schema)
 
 
 def streaming_fact_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def streaming_top_destinations(spark: SparkSession, tables_dir: str) -> DataFram
         _trip_files(spark, tables_dir), read_zones(spark, tables_dir), f"{work}/answer", f"{work}/checkpoint"
     )
     query.awaitTermination()
-    return tablestore.read_published(spark, f"{work}/answer")
+    return spark.read.parquet(f"{work}/answer")
 
 
 def streaming_vendor_month_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def streaming_vendor_month_earnings(spark: SparkSession, tables_dir: str) -> Dat
         _trip_files(spark, tables_dir), f"{work}/answer", f"{work}/checkpoint"
     )
     query.awaitTermination()
-    return tablestore.read_published(spark, f"{work}/answer")
+    return spark.read.parquet(f"{work}/answer")
 
 
 def streaming_daily_zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def streaming_daily_zone_counts(spark: SparkSession, tables_dir: str) -> DataFra
     work = workdir.fresh_dir(spark, "stream-daily")
     query = streams.maintain_daily_zone_counts(_trip_files(spark, tables_dir), f"{work}/answer", f"{work}/checkpoint")
     query.awaitTermination()
-    return tablestore.read_published(spark, f"{work}/answer")
+    return spark.read.parquet(f"{work}/answer")
 
 
 def streaming_watermarked_zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,13 +10,15 @@
 * :func:`split_quarantine` writes clean trips and quarantined trips (with
   the reason) to two tables.
 
-Whole-table replacements are published as new versions (see
-``tablestore``), so a failed or stopped run leaves the previous table in
-force.  None of these functions collects rows to the driver.
+The table is an ordinary Parquet table at its path.  Replacements are swapped in
+whole (see ``tablestore``), so a failed or stopped run leaves the old or the new
+table.  None of these functions collects rows to the driver.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from cabtrail.operators.backfill import new_backfill_rows
 from cabtrail.operators.quality import tag_quarantine
 from cabtrail.sources import landing, tablestore
 from cabtrail.sources.schema import conform, union_deliveries, unified_schema
+from cabtrail.sources.workdir import materialize
 
 MONTH_PARTITION = "month"
 
@@ -34,39 +37,39 @@ class OverlappingPaths(ValueError):
     """The target table lies inside a source, or a source inside the target."""
 
 
-def check_no_overlap(sources: list[str], target: str) -> None:
+def check_no_overlap(spark: SparkSession, sources: list[str], target: str) -> None:
     for source in sources:
-        if tablestore.paths_overlap(source, target):
+        if tablestore.paths_overlap(spark, source, target):
             raise OverlappingPaths(f"source {source} and target {target} overlap; refusing to write")
 
 
 def read_delivery(spark: SparkSession, source: str, check_landing: bool = False) -> DataFrame:
     """One delivery as a DataFrame.
 
+    Files whose schemas drifted are reconciled: Spark merges the file schemas
+    in parallel (columns missing from some files become NULL there); when two
+    files give a column different types, the files are grouped by schema and
+    each group is cast to the widest type (see ``schema``) before the union.
     With ``check_landing`` the folder is listed first and must hold only
-    Parquet data (markers are ignored), and files whose schemas drifted are
-    reconciled: Spark merges the file schemas in parallel (columns missing
-    from some files become NULL there); when two files give a column
-    different types, the files are grouped by schema and each group is cast
-    to the widest type (see ``schema``) before the union.
+    Parquet data (markers are ignored).
     """
-    if not check_landing:
-        return spark.read.parquet(source)
-    files = landing.loadable_files(spark, source)
+    paths = landing.loadable_files(spark, source) if check_landing else [source]
     try:
-        return spark.read.option("mergeSchema", "true").parquet(*files)
+        return spark.read.option("mergeSchema", "true").parquet(*paths)
     except Py4JJavaError as failure:
         if "CANNOT_MERGE_SCHEMAS" not in str(failure.java_exception.getMessage()):
             raise
-    return _union_by_file_schema(spark, files)
+    return _union_by_file_schema(spark, spark.read.parquet(*paths).inputFiles())
 
 
 def _union_by_file_schema(spark: SparkSession, files: list[str]) -> DataFrame:
     """Read files grouped by their own schema and union the groups with one
-    reconciled schema.  Each file's footer is read once for its schema."""
+    reconciled schema.  Each file's footer is read once for its schema, many
+    at a time."""
     groups: dict[str, list[str]] = {}
-    for path in files:
-        groups.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    with ThreadPoolExecutor(32) as readers:
+        for path, schema in zip(files, readers.map(lambda path: spark.read.parquet(path).schema.json(), files)):
+            groups.setdefault(schema, []).append(path)
     frames = [spark.read.parquet(*paths) for paths in groups.values()]
     return union_deliveries(frames, unified_schema(frames))
 
@@ -92,33 +95,38 @@ def load_fact_table(
     Refuses before writing when a source and the target overlap, and fails
     naming the column when two types cannot be reconciled.  The new table
     replaces any earlier one only once it is completely written.  Returns
-    the folder of the version written.
+    ``target``.
     """
-    check_no_overlap(sources, target)
+    check_no_overlap(spark, sources, target)
     deliveries = [read_delivery(spark, s, check_landing) for s in sources]
-    return tablestore.publish(consolidate(deliveries), target)
+    return tablestore.replace_table(consolidate(deliveries), target)
 
 
 def read_fact_table(spark: SparkSession, table: str) -> DataFrame:
-    return tablestore.read_published(spark, table)
+    tablestore.finish_swap(spark, table)
+    return spark.read.parquet(table)
 
 
 def publish_frame(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
-    return tablestore.publish(df, table, partition_by)
+    return tablestore.replace_table(df, table, partition_by)
 
 
-def merge_backfill_into(spark: SparkSession, table: str, backfill: DataFrame) -> list[str]:
-    """Publish ``table`` plus the backfill rows whose content it lacks.
+def merge_backfill_into(spark: SparkSession, table: str, backfill: DataFrame) -> str:
+    """Append to ``table`` the backfill rows whose content it lacks.
 
-    Only the new rows are written; the new version lists the current data
-    folders plus theirs, so readers see either the old or the merged table,
-    never a mix, and the existing rows are not rewritten.  Running it again
-    with the same backfill adds no rows.  Returns the merged version's data
-    folders.
+    Existing rows are not rewritten, and in a month-partitioned table the new
+    rows go into the folder of their own month.  Running it again with the same
+    backfill adds no rows, so a stopped run is simply restarted.  Returns
+    ``table``.
     """
-    folders = tablestore.current_paths(spark, table)
-    current = spark.read.parquet(*folders)
-    return tablestore.publish_append(new_backfill_rows(current, backfill), table, folders)
+    current = read_fact_table(spark, table)
+    by_month = MONTH_PARTITION in current.columns
+    added = materialize(new_backfill_rows(current.drop(MONTH_PARTITION), backfill), "new-backfill-rows")
+    if by_month:
+        with_month(added).hint("rebalance", MONTH_PARTITION).write.mode("append").partitionBy(MONTH_PARTITION).parquet(table)
+    else:
+        added.write.mode("append").parquet(table)
+    return table
 
 
 def with_month(trips: DataFrame) -> DataFrame:
@@ -127,7 +135,7 @@ def with_month(trips: DataFrame) -> DataFrame:
 
 
 def write_partitioned_by_month(trips: DataFrame, table: str) -> str:
-    """Publish the trips partitioned by drop-off month: one folder per month
+    """Write the trips partitioned by drop-off month: one folder per month
     value and one for NULL.
 
     Without a shuffle every scan task would write a small file into every
@@ -135,37 +143,36 @@ def write_partitioned_by_month(trips: DataFrame, table: str) -> str:
     execution size the output partitions (``advisoryPartitionSizeInBytes``),
     splitting a large month over many tasks and merging small ones, so each
     month folder holds files of a useful size."""
-    return tablestore.publish(with_month(trips).hint("rebalance", MONTH_PARTITION), table, [MONTH_PARTITION])
+    return tablestore.replace_table(with_month(trips).hint("rebalance", MONTH_PARTITION), table, [MONTH_PARTITION])
 
 
 def replace_month(spark: SparkSession, table: str, delivery: DataFrame, month: int) -> None:
-    """Replace the folder of ``month`` in the current version of a
-    month-partitioned table with the delivery's rows of that month.
+    """Replace the folder of ``month`` in a month-partitioned table with the
+    delivery's rows of that month.
 
-    Only the ``month=<m>`` folder is rewritten; the other months keep their
-    files.  The folder is overwritten even when the delivery has no rows for
+    Only the ``month=<m>`` folder is replaced, by renaming; the other months
+    keep their files.  It is replaced even when the delivery has no rows for
     the month, and running it again gives the same table, so a stopped run
     is simply restarted.  The month's rows are rebalanced before writing so
     the folder gets files of a useful size, not one per scan task.
     """
-    path = tablestore.current_path(spark, table)
-    columns = spark.read.parquet(path).drop(MONTH_PARTITION)
+    columns = read_fact_table(spark, table).drop(MONTH_PARTITION)
     typed = conform(delivery, unified_schema([columns.limit(0), delivery.limit(0)]))
     typed = conform(typed, columns.schema)
     rows = typed.where(dropoff_month() == F.lit(month)).hint("rebalance")
-    rows.write.mode("overwrite").parquet(f"{path}/{MONTH_PARTITION}={month}")
+    tablestore.replace_table(rows, f"{table.rstrip('/')}/{MONTH_PARTITION}={month}")
 
 
 def split_quarantine(
     trips: DataFrame, zones: DataFrame, fact_target: str, quarantine_target: str, year: int = 2022
 ) -> tuple[str, str]:
-    """Publish clean trips to ``fact_target`` and the others, with the first
+    """Write clean trips to ``fact_target`` and the others, with the first
     rule they break, to ``quarantine_target``; every row lands in exactly
-    one.  Returns the two version folders written.  The tagging is computed
-    once per output, so the trips are read twice.  The quarantined rows are
-    a small share of every scan task, so they are rebalanced before writing
-    to avoid one small file per task."""
-    tagged = tag_quarantine(trips, zones, year)
-    clean = tablestore.publish(tagged.where(F.col("reason").isNull()).drop("reason"), fact_target)
-    held = tablestore.publish(tagged.where(F.col("reason").isNotNull()).hint("rebalance"), quarantine_target)
+    one.  Returns the two targets.  The trips are read and tagged once, and
+    both tables are made from the tagged rows.  The quarantined rows are a small
+    share of every task, so they are rebalanced before writing to avoid one
+    small file per task."""
+    tagged = materialize(tag_quarantine(trips, zones, year), "tagged-trips")
+    clean = tablestore.replace_table(tagged.where(F.col("reason").isNull()).drop("reason"), fact_target)
+    held = tablestore.replace_table(tagged.where(F.col("reason").isNotNull()).hint("rebalance"), quarantine_target)
     return clean, held

@@ -1,180 +1,95 @@
-"""Publishing tables so that a replacement is all-or-nothing.
-
-A published table is a folder holding immutable data folders and a commit
-log::
-
-    <table>/version=<id>/part-*.parquet      data written by one commit
-    <table>/_commits/<id>/part-*.json        the data folders of version <id>
-
-A writer first writes its data folder and only then adds its commit entry,
-which lists every data folder that makes up the new version.  A replacement
-lists only its own folder; an append lists the previous version's folders
-plus its own, so adding rows never rewrites the rows already there.
-Readers take the newest committed version, so a run that fails or is
-stopped half-way leaves the earlier table in force, and nothing is deleted.
-Both steps are ordinary Spark writes, so the layout works on any
-Hadoop-compatible store (HDFS, object stores) without renames.  Older
-versions stay until an operator prunes them; nothing here removes files.
+"""Replacing a table so that its path always holds one whole table.
+
+A replacement is written to a staging folder beside the target and swapped in
+by renaming, so any Spark reader can open the target as an ordinary table.  The
+earlier table is renamed to ``.<name>.replaced-<id>``, which Spark's readers
+skip, and stays there for its owner to remove; only tables that this process
+wrote itself are deleted when it replaces them, as a stream does after every
+micro-batch.
+
+A run that stops while it writes leaves the old table in place.  One that stops
+between the two renames leaves the finished new table in its staging folder;
+:func:`finish_swap`, which every replacement and the library's reader call
+first, then puts it in place.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import posixpath
 import uuid
 
-from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-COMMITS = "_commits"
-VERSION_KEY = "version"
+#: Folders at which this process created the table.
+_own_tables: set[str] = set()
 
 
-def new_version_id() -> str:
-    """Sortable, unique version id: UTC time to the microsecond plus a nonce."""
-    now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return f"{now}-{uuid.uuid4().hex[:8]}"
+def _path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
 
-def version_path(table: str, version: str) -> str:
-    return f"{table.rstrip('/')}/{VERSION_KEY}={version}"
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path`` and the path with scheme and host."""
+    folder = _path(spark, path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files, files.makeQualified(folder)
 
 
-COMMIT_SCHEMA = "version string, folder string"
+def _beside(spark: SparkSession, target: str, purpose: str) -> str:
+    _, folder = _file_system(spark, target)
+    return folder.getParent().toString().rstrip("/") + f"/.{folder.getName()}.{purpose}"
 
 
-def _commit_log(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        log = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(
-            f"{table.rstrip('/')}/{COMMITS}"
-        )
-    except AnalysisException:
-        return None
-    return log
+def _rename(files, source, target) -> None:
+    if not files.rename(source, target):
+        raise OSError(f"cannot rename {source} to {target}")
 
 
-def committed_version(spark: SparkSession, table: str) -> str | None:
-    """Id of the newest committed version of ``table``; None when there is none."""
-    log = _commit_log(spark, table)
-    if log is None:
-        return None
-    row = log.agg(F.max("version").alias("v")).first()
-    return None if row is None else row["v"]
+def finish_swap(spark: SparkSession, target: str) -> None:
+    """Put a finished replacement in place if an earlier run stopped between
+    setting the old table aside and renaming the new one."""
+    files, folder = _file_system(spark, target)
+    if files.exists(folder):
+        return
+    pattern = _path(spark, _beside(spark, target, "staged-*/_SUCCESS"))
+    done = sorted(files.globStatus(pattern) or (), key=lambda status: status.getModificationTime())
+    if done:
+        _rename(files, done[-1].getPath().getParent(), folder)
 
 
-def current_paths(spark: SparkSession, table: str) -> list[str]:
-    """Data folders of the newest committed version; raises when there is none.
+def swap_in(spark: SparkSession, staged: str, target: str) -> None:
+    """Rename the finished folder ``staged`` to ``target``, setting aside what
+    is there."""
+    files, folder = _file_system(spark, target)
+    name = folder.toString()
+    aside = _path(spark, _beside(spark, target, f"replaced-{uuid.uuid4().hex[:12]}"))
+    replaced = files.exists(folder)
+    if replaced:
+        _rename(files, folder, aside)
+    _rename(files, _path(spark, staged), folder)
+    if replaced and name in _own_tables:
+        files.delete(aside, True)
+    _own_tables.add(name)
 
-    The commit log holds one short line per data folder, so collecting the
-    newest version's lines moves folder names, not table rows.
-    """
-    log = _commit_log(spark, table)
-    newest = None if log is None else log.agg(F.max("version").alias("v")).first()["v"]
-    if newest is None:
-        raise FileNotFoundError(f"no committed version of table {table}")
-    folders = log.where(F.col("version") == newest).select("folder").distinct().collect()
-    return sorted(f"{table.rstrip('/')}/{r['folder']}" for r in folders)
 
-
-def current_path(spark: SparkSession, table: str) -> str:
-    """The single data folder of the newest version (for tables written in
-    one piece, such as reports and month-partitioned tables)."""
-    paths = current_paths(spark, table)
-    if len(paths) != 1:
-        raise ValueError(f"table {table} spans {len(paths)} data folders; read it with read_published")
-    return paths[0]
-
-
-def read_published(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read the newest committed version of a published table.
-
-    Flat data folders are read in one scan.  Folders that hold partition
-    sub-folders (``month=...``) are each read with their own partition
-    discovery and combined with ``unionByName``, since Spark cannot infer
-    partitions across several roots at once.
-    """
-    paths = current_paths(spark, table)
-    try:
-        return spark.read.format(fmt).load(paths)
-    except SparkRuntimeException as conflict:
-        if len(paths) == 1 or conflict.getCondition() != "CONFLICTING_DIRECTORY_STRUCTURES":
-            raise
-    parts = [spark.read.format(fmt).load(p) for p in paths]
-    combined = parts[0]
-    for part in parts[1:]:
-        combined = combined.unionByName(part, allowMissingColumns=True)
-    return combined
+def replace_table(df: DataFrame, target: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
+    """Write ``df`` as the table at ``target`` in place of any earlier one;
+    returns ``target``."""
+    spark = df.sparkSession
+    finish_swap(spark, target)
+    staged = _beside(spark, target, f"staged-{uuid.uuid4().hex[:12]}")
+    writer = df.write.mode("errorifexists").format(fmt)
+    (writer.partitionBy(*partition_by) if partition_by else writer).save(staged)
+    swap_in(spark, staged, target)
+    return target
 
 
-def _write_commit(spark: SparkSession, table: str, version: str, folders: list[str]) -> None:
-    (
-        spark.createDataFrame([(version, f) for f in folders], COMMIT_SCHEMA)
-        .coalesce(1)
-        .write.mode("errorifexists")
-        .json(f"{table.rstrip('/')}/{COMMITS}/{version}")
-    )
+def paths_overlap(spark: SparkSession, a: str, b: str) -> bool:
+    """True when one path equals or lies inside the other, with paths that
+    name no file system on the cluster's default one."""
 
+    def parts(path: str) -> list[str]:
+        uri = _file_system(spark, path)[1].toUri()
+        return [f"{uri.getScheme()}://{uri.getAuthority()}", *filter(None, posixpath.normpath(uri.getPath()).split("/"))]
 
-def _write_data(df: DataFrame, table: str, partition_by: list[str] | None, fmt: str) -> tuple[str, str]:
-    version = new_version_id()
-    writer = df.write.mode("errorifexists").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(version_path(table, version))
-    return version, f"{VERSION_KEY}={version}"
-
-
-def publish(
-    df: DataFrame,
-    table: str,
-    partition_by: list[str] | None = None,
-    fmt: str = "parquet",
-) -> str:
-    """Write ``df`` as the new current version of ``table``; returns its folder.
-
-    The data is written in full before the commit entry, so readers never see
-    a partial version and the previous version stays readable until then.
-    """
-    version, folder = _write_data(df, table, partition_by, fmt)
-    _write_commit(df.sparkSession, table, version, [folder])
-    return version_path(table, version)
-
-
-def publish_append(
-    df: DataFrame,
-    table: str,
-    previous: list[str] | None = None,
-    partition_by: list[str] | None = None,
-    fmt: str = "parquet",
-) -> list[str]:
-    """Add the rows of ``df`` to ``table`` as a new version that keeps every
-    data folder of the current one (``previous``, looked up when not given)
-    and adds one folder; returns the new version's data folders.
-
-    Only the new rows are written, partitioned like the table when
-    ``partition_by`` is given.  Until the commit entry is written, readers
-    see the previous version unchanged.
-    """
-    spark = df.sparkSession
-    previous = previous if previous is not None else current_paths(spark, table)
-    version, folder = _write_data(df, table, partition_by, fmt)
-    _write_commit(spark, table, version, [p.rsplit("/", 1)[1] for p in previous] + [folder])
-    return sorted(previous + [version_path(table, version)])
-
-
-def normalise_path(path: str) -> str:
-    """Path with scheme ``file:`` made explicit for local paths and without
-    ``.``/``..`` segments or a trailing slash, for overlap checks."""
-    if "://" in path:
-        scheme, rest = path.split("://", 1)
-        return f"{scheme}://{posixpath.normpath('/' + rest.lstrip('/'))}"
-    if path.startswith("file:"):
-        path = path[len("file:") :]
-    return "file://" + posixpath.normpath(posixpath.abspath(path))
-
-
-def paths_overlap(a: str, b: str) -> bool:
-    """True when one path equals or lies inside the other."""
-    na, nb = normalise_path(a).rstrip("/") + "/", normalise_path(b).rstrip("/") + "/"
-    return na.startswith(nb) or nb.startswith(na)
+    return all(one == other for one, other in zip(parts(a), parts(b)))

@@ -82,7 +82,7 @@ def maintain_top_destinations(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         top = rank_within(batch, ["month"], by_count_then_id(), k).join(labels, "zone_id", "left")
-        tablestore.publish(top.select("month", "rank", "zone_id", "zone_label", "trip_count"), target)
+        tablestore.replace_table(top.select("month", "rank", "zone_id", "zone_label", "trip_count"), target)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(writer, checkpoint, available_now)
@@ -108,7 +108,7 @@ def maintain_vendor_month_earnings(
         rates = with_rates(batch).select(
             "month", "vendor_id", "earnings_per_mile", "earnings_per_mile_with_fee", "total_distance"
         )
-        tablestore.publish(rates, target)
+        tablestore.replace_table(rates, target)
 
     writer = sums.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(writer, checkpoint, available_now)
@@ -126,7 +126,7 @@ def maintain_daily_zone_counts(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        tablestore.publish(batch, target)
+        tablestore.replace_table(batch, target)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(writer, checkpoint, available_now)
@@ -137,15 +137,18 @@ def watermarked_zone_counts(
 ) -> StreamingQuery:
     """Hourly drop-offs per zone.  An hour is written once the watermark
     (latest drop-off seen minus ``lateness``) passes its end; rows for an
-    hour already closed are dropped.  Hours follow the session time zone."""
-    events = trips.where(has_dropoff()).withColumn("event_time", F.col(DROPOFF).cast("timestamp"))
+    hour already closed are dropped.  Hours are those of the trips' own clock,
+    whatever the session's time zone."""
+    since = f"CAST(CAST({DROPOFF} - TIMESTAMP_NTZ'1970-01-01 00:00:00' AS INTERVAL SECOND) AS DECIMAL(18, 6))"
+    events = trips.where(has_dropoff()).withColumn("event_time", F.expr(f"timestamp_micros(CAST({since} * 1000000 AS BIGINT))"))
+    own_clock = lambda time: F.expr(f"TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds({time}))")
     counts = (
         events.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour").alias("hour"), F.col("DOLocationID").alias("zone_id"))
         .agg(F.count(F.lit(1)).alias("trip_count"))
         .select(
-            F.col("hour.start").cast("timestamp_ntz").alias("hour_start"),
-            F.col("hour.end").cast("timestamp_ntz").alias("hour_end"),
+            own_clock("hour.start").alias("hour_start"),
+            own_clock("hour.end").alias("hour_end"),
             "zone_id",
             "trip_count",
         )

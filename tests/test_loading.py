@@ -8,7 +8,6 @@ import pytest
 
 from cabtrail.plans import loading as plans
 from cabtrail.sources import fact_table as fact
-from cabtrail.sources import tablestore
 from cabtrail.sources.schema import SchemaConflict
 from cabtrail.sources.tables import read_backfill, read_trips
 from conftest import assert_rows_equal, duck, duck_rows, spark_rows, tables_dir
@@ -93,7 +92,7 @@ def test_landing_check_ignores_markers_and_rejects_strays(spark, scratch):
         fh.write("made-up stray file for the test\n")
     with pytest.raises(LandingRejected, match="notes.txt"):
         fact.load_fact_table(spark, [src], os.path.join(scratch, "fact2"), check_landing=True)
-    assert tablestore.committed_version(spark, os.path.join(scratch, "fact2")) is None
+    assert not os.path.exists(os.path.join(scratch, "fact2"))
 
 
 def test_backfill_merge_rerun_adds_nothing(spark, scratch):
@@ -121,7 +120,7 @@ def test_incremental_month_load_keeps_other_folders(spark, scratch):
     folder = tables_dir("sf0.001")
     target = os.path.join(scratch, "bymonth")
     fact.write_partitioned_by_month(read_trips(spark, folder), target)
-    path = tablestore.current_path(spark, target).replace("file:", "")
+    path = target
     before = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("month=")}
     fact.replace_month(spark, target, read_backfill(spark, folder), 12)
     first = spark_rows(fact.read_fact_table(spark, target))
@@ -138,13 +137,12 @@ def test_incremental_month_load_keeps_other_folders(spark, scratch):
 def test_backfill_merge_writes_only_new_rows(spark, scratch):
     folder = tables_dir("sf0.001")
     target = os.path.join(scratch, "fact")
-    first = fact.publish_frame(read_trips(spark, folder), target)
-    before = sorted(os.listdir(first.replace("file:", "")))
+    fact.publish_frame(read_trips(spark, folder), target)
+    before = {f for f in os.listdir(target) if f.endswith(".parquet")}
     fact.merge_backfill_into(spark, target, read_backfill(spark, folder))
-    paths = tablestore.current_paths(spark, target)
-    assert len(paths) == 2 and first in paths
-    assert sorted(os.listdir(first.replace("file:", ""))) == before
-    added = [p for p in paths if p != first][0]
+    after = {f for f in os.listdir(target) if f.endswith(".parquet")}
+    assert before < after
+    added = [os.path.join(target, f) for f in after - before]
     expected_new = duck(folder).execute(
         "SELECT count(*) FROM trip_backfill b WHERE NOT EXISTS (SELECT 1 FROM taxi_trips t WHERE "
         + " AND ".join(
@@ -153,7 +151,7 @@ def test_backfill_merge_writes_only_new_rows(spark, scratch):
         )
         + ")"
     ).fetchall()[0][0]
-    assert spark.read.parquet(added).count() == expected_new
+    assert spark.read.parquet(*added).count() == expected_new
 
 
 def test_missing_and_empty_sources_fail(spark, scratch):
@@ -165,7 +163,7 @@ def test_missing_and_empty_sources_fail(spark, scratch):
     os.makedirs(empty)
     with pytest.raises(FileNotFoundError):
         fact.load_fact_table(spark, [empty], os.path.join(scratch, "fact"), check_landing=True)
-    assert tablestore.committed_version(spark, os.path.join(scratch, "fact")) is None
+    assert not os.path.exists(os.path.join(scratch, "fact"))
 
 
 def test_long_and_double_deliveries_become_double(spark, scratch):
@@ -180,17 +178,31 @@ def test_long_and_double_deliveries_become_double(spark, scratch):
     assert sorted(r["fare_amount"] for r in df.collect()) == [5.0, 7.5]
 
 
-def test_append_keeps_month_partitions(spark, scratch):
-    from cabtrail.sources.fact_table import with_month
-
-    folder = tables_dir("sf0.001")
-    target = os.path.join(scratch, "bymonth")
-    trips = read_trips(spark, folder)
+def test_month_partitioned_table_takes_merges_and_a_new_month(spark, scratch):
+    folder, target = tables_dir("sf0.001"), os.path.join(scratch, "bymonth")
+    trips, backfill = read_trips(spark, folder), read_backfill(spark, folder)
     fact.write_partitioned_by_month(trips, target)
-    paths = tablestore.publish_append(with_month(trips.limit(10)), target, partition_by=["month"])
-    table = tablestore.read_published(spark, target)
-    assert len(paths) == 2 and table.count() == trips.count() + 10
-    assert dict(table.dtypes)["month"] == "int"
+    fact.merge_backfill_into(spark, target, backfill)
+    once = spark.read.parquet(target)
+    assert once.count() > trips.count()
+    assert once.where("month IS DISTINCT FROM month(tpep_dropoff_datetime)").count() == 0
+    rows, others = once.count(), "month IS DISTINCT FROM 12"
+    kept = once.where(others).count()
+    fact.merge_backfill_into(spark, target, backfill)
+    assert spark.read.parquet(target).count() == rows
+    fact.replace_month(spark, target, backfill, 12)
+    table = spark.read.parquet(target)
+    assert table.where("month = 12").count() == backfill.where("month(tpep_dropoff_datetime) = 12").count()
+    assert table.where(others).count() == kept
+
+
+def test_load_keeps_columns_that_only_some_files_have(spark, scratch):
+    source, target = os.path.join(scratch, "landing"), os.path.join(scratch, "fact")
+    spark.createDataFrame([(1,)], "VendorID bigint").write.parquet(source)
+    spark.createDataFrame([(2, 3.5)], "VendorID bigint, fare_amount double").write.mode("append").parquet(source)
+    for _ in range(2):
+        fact.load_fact_table(spark, [source], target)
+    assert sorted(map(tuple, spark.read.parquet(target).collect())) == [(1, None), (2, 3.5)]
 
 
 def test_drifted_files_inside_one_landing_folder(spark, scratch):

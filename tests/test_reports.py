@@ -10,7 +10,6 @@ import pytest
 from cabtrail.functions.columns import money_text, plain_number_text
 from cabtrail.operators import reports as rep
 from cabtrail.plans import reports as plans
-from cabtrail.sources import tablestore
 from conftest import assert_rows_equal, duck, duck_rows, spark_rows, tables_dir
 
 
@@ -56,7 +55,7 @@ def test_report_written_as_one_ordered_file(spark, scratch):
     target = os.path.join(scratch, "report")
     rep.write_report(lines, target)
     rep.write_report(lines, target)
-    folder = tablestore.current_path(spark, target).replace("file:", "")
+    folder = target
     parts = [f for f in os.listdir(folder) if f.startswith("part-")]
     assert len(parts) == 1
     with open(os.path.join(folder, parts[0]), encoding="utf-8") as fh:

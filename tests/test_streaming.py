@@ -8,7 +8,6 @@ import shutil
 import pytest
 
 from cabtrail.plans import streaming as plans
-from cabtrail.sources import tablestore
 from cabtrail.sources.tables import TRIP_SCHEMA, read_trips
 from cabtrail.streaming import trips as streams
 from conftest import assert_rows_equal, duck, duck_rows, spark_rows, tables_dir
@@ -63,7 +62,7 @@ def test_running_counts_resume_without_double_counting(spark, scratch):
         shutil.copy(f, land)
     stream = streams.file_stream(spark, land, TRIP_SCHEMA, max_files_per_trigger=1)
     streams.maintain_daily_zone_counts(stream, target, ckpt).awaitTermination()
-    total = sum(r["trip_count"] for r in tablestore.read_published(spark, target).collect())
+    total = sum(r["trip_count"] for r in spark.read.parquet(target).collect())
     assert total == trips.where("tpep_dropoff_datetime IS NOT NULL").count()
 
 
@@ -148,4 +147,4 @@ def test_running_answers_after_restarts_equal_batch_sql(spark, scratch, kind):
             query = streams.maintain_vendor_month_earnings(stream, target, ckpt)
         query.awaitTermination()
     sql = plans.STREAMING_TOP_DESTINATIONS_SQL if kind == "top" else plans.STREAMING_VENDOR_MONTH_EARNINGS_SQL
-    assert_rows_equal(spark_rows(tablestore.read_published(spark, target)), duck_rows(duck(folder), sql))
+    assert_rows_equal(spark_rows(spark.read.parquet(target)), duck_rows(duck(folder), sql))

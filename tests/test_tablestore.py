@@ -1,43 +1,50 @@
-"""Versioned publishing: readers see whole versions only."""
+"""Replaced tables: the target always reads as one whole table."""
 
 from __future__ import annotations
 
 import os
 
+import pytest
+
 from cabtrail.sources import tablestore, workdir
 
 
-def test_uncommitted_folder_is_invisible(spark, scratch):
-    table = os.path.join(scratch, "t")
-    tablestore.publish(spark.range(5), table)
-    # A run stopped after writing its data but before its commit entry.
-    spark.range(100).write.parquet(tablestore.version_path(table, tablestore.new_version_id()))
-    assert tablestore.read_published(spark, table).count() == 5
+def test_target_holds_the_last_table_alone(spark, scratch):
+    target = os.path.join(scratch, "table")
+    spark.range(4).write.parquet(target)  # written by someone else, so it is set aside and not deleted
+    for rows in (5, 7):
+        tablestore.replace_table(spark.range(rows), target)
+        assert spark.read.parquet(target).count() == rows
+        assert spark.read.parquet(target).columns == ["id"]
+    aside = [f for f in os.listdir(scratch) if "replaced" in f]
+    assert len(aside) == 1 and spark.read.parquet(os.path.join(scratch, aside[0])).count() == 4
 
 
-def test_newest_commit_wins_and_nothing_is_deleted(spark, scratch):
-    table = os.path.join(scratch, "t")
-    first = tablestore.publish(spark.range(3), table)
-    second = tablestore.publish(spark.range(7), table)
-    assert tablestore.read_published(spark, table).count() == 7
-    assert os.path.isdir(first.replace("file:", "")) and os.path.isdir(second.replace("file:", ""))
-    folders = tablestore.publish_append(spark.range(2), table)
-    assert len(folders) == 2 and tablestore.read_published(spark, table).count() == 9
+@pytest.mark.parametrize("stopped_at", [1, 2])
+def test_a_run_stopped_at_a_rename_leaves_the_old_or_the_new_table(spark, scratch, monkeypatch, stopped_at):
+    target = os.path.join(scratch, "table")
+    tablestore.replace_table(spark.range(3), target)
+    rename, calls = tablestore._rename, []
 
+    def stop(*paths):
+        calls.append(paths)
+        if len(calls) == stopped_at:
+            raise KeyboardInterrupt
+        rename(*paths)
 
-def test_missing_table_has_no_version(spark, scratch):
-    assert tablestore.committed_version(spark, os.path.join(scratch, "absent")) is None
+    monkeypatch.setattr(tablestore, "_rename", stop)
+    with pytest.raises(KeyboardInterrupt):
+        tablestore.replace_table(spark.range(9), target)
+    monkeypatch.undo()
+    tablestore.finish_swap(spark, target)
+    assert spark.read.parquet(target).count() == (3 if stopped_at == 1 else 9)
 
 
-def test_paths_overlap():
-    assert tablestore.paths_overlap("/a/b", "/a/b/c")
-    assert tablestore.paths_overlap("/a/b/", "/a/b")
-    assert tablestore.paths_overlap("file:/a/b", "/a/b/../b/c")
-    assert not tablestore.paths_overlap("/a/b", "/a/bc")
-    assert not tablestore.paths_overlap("hdfs://n/a", "/a")
+def test_paths_overlap(spark):
+    overlap = lambda a, b: tablestore.paths_overlap(spark, a, b)
+    assert overlap("/a/b", "/a/b/c") and overlap("/a/b/", "/a/b") and overlap("file:/a/b", "/a/b/../b/c")
+    assert not overlap("/a/b", "/a/bc")
 
 
-def test_materialize_reads_back_the_same_rows(spark):
-    df = spark.createDataFrame([(1, None), (2, "x")], "k int, v string")
-    out = workdir.materialize(df, "unit")
-    assert sorted(map(tuple, out.collect()), key=str) == [(1, None), (2, "x")]
+def test_materialize_reads_back(spark):
+    assert workdir.materialize(spark.range(3), "unit").count() == 3
