@@ -111,15 +111,26 @@ def approx_top_destinations(trips: DataFrame, k: int = 5, capacity: int = 200) -
     return rank_within(estimates, ["month"], by_count_then_id(), k).select("month", "rank", "zone_id", "trip_count")
 
 
+#: Trips longer than this are never left to chance in a sample.
+LONG_TRIP_MILES = 100.0
+
+
 def sampled_overall_earnings_per_mile(trips: DataFrame, fraction: float = 0.01, seed: int = 20220101) -> DataFrame:
     """Overall earnings per mile, with and without the card fee, estimated
-    from a Bernoulli sample of ``fraction`` of the trips."""
-    sample = trips.sample(withReplacement=False, fraction=fraction, seed=seed)
+    from a sample.
+
+    A few absurd distances make up much of the total, so trips beyond
+    ``LONG_TRIP_MILES`` all count; of the others ``fraction`` are drawn and
+    stand for the rest.  ``sampled_trips`` counts both.
+    """
+    long = F.coalesce(F.abs("trip_distance") > LONG_TRIP_MILES, F.lit(False))
+    sample = trips.where(long | (F.rand(seed) < fraction))
+    weight = F.when(long, 1.0).otherwise(1.0 / fraction)
     sums = sample.agg(
         F.count(F.lit(1)).alias("sampled_trips"),
-        F.sum("trip_distance").alias("d"),
-        F.sum("total_amount").alias("e"),
-        F.sum(card_fee_total()).alias("f"),
+        F.sum(weight * F.col("trip_distance")).alias("d"),
+        F.sum(weight * F.col("total_amount")).alias("e"),
+        F.sum(weight * card_fee_total()).alias("f"),
     )
     return sums.select(
         "sampled_trips",

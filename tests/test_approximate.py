@@ -90,3 +90,14 @@ def test_sample_with_full_fraction_is_exact(spark):
     assert full["earnings_per_mile"] == pytest.approx(exact_rate["earnings_per_mile"])
     part = plans.sampled_overall_earnings_per_mile(spark, tables_dir("sf0.1")).first()
     assert 0 < part["sampled_trips"] < trips.count()
+
+
+def test_sampled_rate_is_near_the_exact_one(spark):
+    from cabtrail.operators.approximate import sampled_overall_earnings_per_mile
+    from cabtrail.operators.earnings import overall_earnings_per_mile
+
+    trips = spark.read.parquet(f"{tables_dir('sf0.1')}/taxi_trips.parquet")
+    exact = overall_earnings_per_mile(trips).first()["earnings_per_mile"]
+    for seed in (1, 2, 3):
+        estimate = sampled_overall_earnings_per_mile(trips, seed=seed).first()["earnings_per_mile"]
+        assert abs(estimate / exact - 1) < 0.05
