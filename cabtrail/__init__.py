@@ -15,7 +15,7 @@ Layout:
 * ``operators``  DataFrame transformations (ranking, earnings, destinations,
   drivers, quality, borders, backfill, approximate answers, reports).
 * ``sources``    reading the tables, listing landing folders, reconciling
-  drifted schemas and publishing tables atomically.
+  drifted schemas and replacing tables whole.
 * ``plans``      runnable jobs: each takes ``(spark, tables_dir)``, reads
   the tables it needs and returns the answer as a DataFrame.
 * ``streaming``  Structured Streaming versions of the load and the analyses.

@@ -54,7 +54,7 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def load(argv: list[str]) -> int:
     parser = argparse.ArgumentParser(prog="cabtrail load", description="Consolidate landing folders into a fact table.")
-    parser.add_argument("target", help="fact table folder (a new version is published there)")
+    parser.add_argument("target", help="fact table folder (an earlier table there is set aside)")
     parser.add_argument("sources", nargs="+", help="landing folders or Parquet datasets, one per delivery")
     parser.add_argument("--no-landing-check", action="store_true", help="read the sources without listing them first")
     args = parser.parse_args(argv)
@@ -70,7 +70,7 @@ def report(argv: list[str]) -> int:
     parser.add_argument("fact", help="fact table folder written by 'load'")
     parser.add_argument("zones", help="zone table (Parquet)")
     parser.add_argument("months", help="month-name table (Parquet)")
-    parser.add_argument("target", help="report folder (a new version is published there)")
+    parser.add_argument("target", help="report folder (an earlier report there is set aside)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"cabtrail-{args.kind}-report").getOrCreate()
     trips = fact_table.read_fact_table(spark, args.fact)
