@@ -4,27 +4,23 @@
   (``approx_count_distinct``) with a 1% relative standard deviation.
 * Quartiles of per-trip earnings per mile use Spark's quantile sketch
   (``percentile_approx``); accuracy ``a`` bounds the rank error by n / a.
-* The monthly top zones use a Misra-Gries summary: each input partition
-  keeps at most ``capacity`` counters per month, summaries are merged by a
-  shuffle on (month, zone) and reduced again, so memory per month never
-  depends on the number of zones or trips.  An estimate is at most the
-  true count and falls short of it by no more than n_month / (capacity + 1)
-  (Agarwal et al., "Mergeable Summaries", PODS 2012).
+* The monthly top zones use Spark's frequent-items sketch (``approx_top_k``):
+  memory per month never depends on the number of zones or trips, sketches are
+  merged across partitions, and with ``m`` tracked items a count is off by at
+  most 3.5 * n_month / m.
 * The sampled overall rate uses a Bernoulli sample of the trips.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions.columns import card_fee_total, dropoff_month, has_dropoff, ratio
 from cabtrail.operators.ranking import by_count_then_id, rank_within
 
-SUMMARY_SCHEMA = "month int, zone_id bigint, weight bigint, is_null_zone boolean"
+#: Stands for a NULL zone in the sketch, which would skip it; no zone has this id.
+NO_ZONE = -(2**63)
 
 
 def approx_distinct_drivers(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -56,57 +52,18 @@ def approx_rate_quartiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def _reduce_summary(counts: pd.DataFrame, capacity: int) -> pd.DataFrame:
-    """Misra-Gries reduction of one month's (zone -> weight) counters to at
-    most ``capacity`` counters: subtract the (capacity + 1)-th largest weight
-    and keep the positive remainders."""
-    if len(counts) <= capacity:
-        return counts
-    weights = counts["weight"].to_numpy()
-    cut = pd.Series(weights).nlargest(capacity + 1).iloc[-1]
-    reduced = counts.assign(weight=weights - cut)
-    return reduced[reduced["weight"] > 0]
-
-
-def _partition_summaries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = None
-        for batch in batches:
-            batch = batch.assign(is_null_zone=batch["zone_id"].isna(), zone_id=batch["zone_id"].fillna(0))
-            counts = batch.groupby(["month", "zone_id", "is_null_zone"], as_index=False).size()
-            counts = counts.rename(columns={"size": "weight"})
-            summary = counts if summary is None else pd.concat([summary, counts])
-            summary = summary.groupby(["month", "zone_id", "is_null_zone"], as_index=False)["weight"].sum()
-            per_month = [_reduce_summary(group, capacity) for _, group in summary.groupby("month", sort=False)]
-            summary = pd.concat(per_month, ignore_index=True)
-        if summary is not None and len(summary):
-            yield summary.astype({"month": "int32", "zone_id": "int64", "weight": "int64", "is_null_zone": "bool"})[
-                ["month", "zone_id", "weight", "is_null_zone"]
-            ]
-
-    return summarise
-
-
-def approx_top_destinations(trips: DataFrame, k: int = 5, capacity: int = 200) -> DataFrame:
-    """Each month's k busiest drop-off zones from merged Misra-Gries summaries.
-
-    Each estimate undercounts by at most n_month / (capacity + 1); with the
-    default capacity that is under 0.5% of the month's trips.
+def approx_top_destinations(trips: DataFrame, k: int = 5, tracked: int = 1024) -> DataFrame:
+    """Each month's k busiest drop-off zones from merged frequent-items sketches.
+
+    With the default number of ``tracked`` items an estimate is off by less
+    than 0.5% of the month's trips.  Trips without a zone count as one zone.
     """
-    events = trips.where(has_dropoff()).select(
-        dropoff_month().alias("month"), F.col("DOLocationID").alias("zone_id")
-    )
-    partial = events.mapInPandas(_partition_summaries(capacity), SUMMARY_SCHEMA)
-    merged = partial.groupBy("month", "zone_id", "is_null_zone").agg(F.sum("weight").alias("weight"))
-    cut = F.coalesce(
-        F.max(F.when(F.col("pos") == capacity + 1, F.col("weight"))).over(Window.partitionBy("month")), F.lit(0)
-    )
-    ranked = merged.withColumn(
-        "pos", F.row_number().over(Window.partitionBy("month").orderBy(F.col("weight").desc()))
+    zones = trips.where(has_dropoff()).select(
+        dropoff_month().alias("month"), F.coalesce(F.col("DOLocationID").cast("bigint"), F.lit(NO_ZONE)).alias("zone")
     )
-    reduced = ranked.withColumn("trip_count", (F.col("weight") - cut).cast("bigint")).where(F.col("trip_count") > 0)
-    estimates = reduced.select(
-        "month", F.when(~F.col("is_null_zone"), F.col("zone_id")).alias("zone_id"), "trip_count"
+    busiest = zones.groupBy("month").agg(F.expr(f"approx_top_k(zone, {k}, {tracked})").alias("top"))
+    estimates = busiest.select("month", F.inline("top").alias("zone", "trip_count")).select(
+        "month", F.when(F.col("zone") != NO_ZONE, F.col("zone")).alias("zone_id"), "trip_count"
     )
     return rank_within(estimates, ["month"], by_count_then_id(), k).select("month", "rank", "zone_id", "trip_count")
 

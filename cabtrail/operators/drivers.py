@@ -1,13 +1,11 @@
 """Taxi-driver views: earnings per mile, monthly totals, cancellations.
 
-The trip table is scanned once per job and aggregated per driver and month
-(NULL month and NULL driver kept as groups where the definition needs
-them).  The overall rate, the per-driver rates and the monthly roll-ups are
-then computed from that aggregate, whose size is drivers x months rather
-than trips; jobs that use it in several branches write it once to the
-shared work folder so the trip table is scanned once.  A driver that drives
-in every batch is one group per month, so partial aggregation absorbs it
-before the shuffle.
+The trip table is scanned once per job and aggregated per driver, or per driver
+and month where the answer is monthly (NULL keys kept as groups where the
+definition needs them).  The overall rate and the per-driver rates are then
+computed from that aggregate; jobs that use it in several branches write it once
+to the shared work folder.  A driver that drives in every batch is one group, so
+partial aggregation absorbs it before the shuffle.
 """
 
 from __future__ import annotations
@@ -20,27 +18,25 @@ from cabtrail.operators.ranking import rank_within
 from cabtrail.sources.workdir import materialize
 
 
-def driver_month_sums(trips: DataFrame, fee_rate: float = CARD_FEE_RATE) -> DataFrame:
-    """Per (driver_id, month) including NULL keys: counts, sums and cancellations."""
-    return trips.groupBy("driver_id", dropoff_month().alias("month")).agg(
+def _sums(fee_rate: float = CARD_FEE_RATE) -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("trip_count"),
         F.sum("trip_distance").alias("total_distance"),
         F.sum("total_amount").alias("total_earnings"),
         F.sum(card_fee_total(fee_rate)).alias("total_earnings_with_fee"),
         F.count_if(F.col("is_cancelled")).alias("cancelled_count"),
         F.count("is_cancelled").alias("labelled_count"),
-    )
+    ]
 
 
-def _resum(df: DataFrame, by: list[str]) -> DataFrame:
-    return df.groupBy(*by).agg(
-        F.sum("trip_count").cast("bigint").alias("trip_count"),
-        F.sum("total_distance").alias("total_distance"),
-        F.sum("total_earnings").alias("total_earnings"),
-        F.sum("total_earnings_with_fee").alias("total_earnings_with_fee"),
-        F.sum("cancelled_count").cast("bigint").alias("cancelled_count"),
-        F.sum("labelled_count").cast("bigint").alias("labelled_count"),
-    )
+def driver_sums(trips: DataFrame, fee_rate: float = CARD_FEE_RATE) -> DataFrame:
+    """Per driver_id, NULL included: counts, sums and cancellations."""
+    return trips.groupBy("driver_id").agg(*_sums(fee_rate))
+
+
+def driver_month_sums(trips: DataFrame, fee_rate: float = CARD_FEE_RATE) -> DataFrame:
+    """Per (driver_id, month) including NULL keys: counts, sums and cancellations."""
+    return trips.groupBy("driver_id", dropoff_month().alias("month")).agg(*_sums(fee_rate))
 
 
 def _earnings(with_fee: bool) -> str:
@@ -53,11 +49,6 @@ def overall_rate(sums: DataFrame, with_fee: bool = False) -> Column:
     return sums.agg(ratio(F.sum(_earnings(with_fee)), F.sum("total_distance")).alias("r")).scalar()
 
 
-def driver_totals(sums: DataFrame) -> DataFrame:
-    """Per non-NULL driver over all rows (NULL drop-offs included)."""
-    return _resum(sums.where(F.col("driver_id").isNotNull()), ["driver_id"])
-
-
 def driver_earnings_per_mile(trips: DataFrame) -> DataFrame:
     drivers = trips.where(F.col("driver_id").isNotNull()).groupBy("driver_id").agg(
         F.count(F.lit(1)).alias("trip_count"),
@@ -76,9 +67,9 @@ def driver_earnings_per_mile(trips: DataFrame) -> DataFrame:
 
 def above_average_drivers(trips: DataFrame, with_fee: bool = False) -> DataFrame:
     """Drivers whose earnings per mile over the year exceed the overall rate."""
-    sums = materialize(driver_month_sums(trips), "driver-month-sums")
+    sums = materialize(driver_sums(trips), "driver-sums")
     r = overall_rate(sums, with_fee)
-    drivers = driver_totals(sums).withColumn("earnings_per_mile", ratio(_earnings(with_fee), "total_distance"))
+    drivers = sums.where(F.col("driver_id").isNotNull()).withColumn("earnings_per_mile", ratio(_earnings(with_fee), "total_distance"))
     return drivers.where(F.col("earnings_per_mile") > r).select(
         "driver_id", "trip_count", "earnings_per_mile", r.alias("overall_rate")
     )
@@ -87,9 +78,9 @@ def above_average_drivers(trips: DataFrame, with_fee: bool = False) -> DataFrame
 def driver_cancellation_profile(trips: DataFrame) -> DataFrame:
     """Per driver: trips, cancellations, their rate, and whether the driver
     earns above the overall rate (NULL when the driver's rate is NULL)."""
-    sums = materialize(driver_month_sums(trips), "driver-month-sums")
+    sums = materialize(driver_sums(trips), "driver-sums")
     r = overall_rate(sums)
-    drivers = driver_totals(sums)
+    drivers = sums.where(F.col("driver_id").isNotNull())
     rate = ratio("total_earnings", "total_distance")
     return drivers.select(
         "driver_id",
@@ -106,9 +97,10 @@ def above_average_cancellations(trips: DataFrame, with_fee: bool = False) -> Dat
     sums = materialize(driver_month_sums(trips), "driver-month-sums")
     r = overall_rate(sums, with_fee)
     qualifying = (
-        driver_totals(sums)
-        .where(ratio(_earnings(with_fee), "total_distance") > r)
-        .select("driver_id")
+        sums.where(F.col("driver_id").isNotNull())
+        .groupBy("driver_id")
+        .agg(ratio(F.sum(_earnings(with_fee)), F.sum("total_distance")).alias("rate"))
+        .where(F.col("rate") > r)
     )
     monthly = sums.where(F.col("month").isNotNull() & F.col("driver_id").isNotNull()).join(
         qualifying, "driver_id", "left_semi"

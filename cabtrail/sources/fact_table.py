@@ -114,6 +114,8 @@ def publish_frame(df: DataFrame, table: str, partition_by: list[str] | None = No
 def merge_backfill_into(spark: SparkSession, table: str, backfill: DataFrame) -> str:
     """Append to ``table`` the backfill rows whose content it lacks.
 
+    Only the fact rows of the backfill's months are compared, which in a
+    month-partitioned table are the only ones read.
     Existing rows are not rewritten, and in a month-partitioned table the new
     rows go into the folder of their own month.  Running it again with the same
     backfill adds no rows, so a stopped run is simply restarted.  Returns
@@ -121,7 +123,12 @@ def merge_backfill_into(spark: SparkSession, table: str, backfill: DataFrame) ->
     """
     current = read_fact_table(spark, table)
     by_month = MONTH_PARTITION in current.columns
-    added = materialize(new_backfill_rows(current.drop(MONTH_PARTITION), backfill), "new-backfill-rows")
+    trips = current.drop(MONTH_PARTITION)
+    # equal trips have equal months; there are at most twelve and NULL
+    months = [r["m"] for r in conform(backfill, trips.schema).select(dropoff_month().alias("m")).distinct().collect()]
+    month = F.col(MONTH_PARTITION) if by_month else dropoff_month()
+    concerned = F.coalesce(month, F.lit(0)).isin([m or 0 for m in months])
+    added = materialize(new_backfill_rows(current.where(concerned).drop(MONTH_PARTITION), backfill), "new-backfill-rows")
     if by_month:
         with_month(added).hint("rebalance", MONTH_PARTITION).write.mode("append").partitionBy(MONTH_PARTITION).parquet(table)
     else:

@@ -162,18 +162,18 @@ def merge_backfill_stream(
 ) -> StreamingQuery:
     """Append each micro-batch's trips whose content the fact table lacks.
 
-    The fact side is read at the batch's pick-up time range, so the Parquet
-    scan skips row groups outside it; one row is added per new content.
+    The fact side is read at the batch's pick-up time range and where that time
+    is NULL, so the Parquet scan skips the other row groups; one row is added per new content.
     """
     spark = backfill.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fact = spark.read.parquet(fact_path)
-        bounds = batch.agg(F.min("tpep_pickup_datetime").alias("lo"), F.max("tpep_pickup_datetime").alias("hi")).first()
-        if bounds["lo"] is None:
+        if batch.isEmpty():
             return
+        bounds = batch.agg(F.min("tpep_pickup_datetime").alias("lo"), F.max("tpep_pickup_datetime").alias("hi")).first()
         pickup = F.col("tpep_pickup_datetime")
-        nearby = fact.where((pickup >= F.lit(bounds["lo"])) & (pickup <= F.lit(bounds["hi"])))
+        nearby = fact.where(pickup.isNull() | pickup.between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
         fresh = distinct_new_contents(nearby, conform(batch, fact.schema), TRIP_CONTENT_COLUMNS)
         fresh.select(*fact.columns).write.mode("append").parquet(fact_path)
 

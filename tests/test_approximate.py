@@ -71,16 +71,18 @@ def test_top_destinations_within_bound(spark, scale):
             assert (m, z) in returned
 
 
-def test_misra_gries_handles_one_hot_zone_and_many_partitions(spark):
+def test_top_zones_with_one_hot_zone_and_many_partitions(spark):
     # Made-up trips: one zone holds a third of the rows, many zones hold one each.
     rows = [(1, 236)] * 3000 + [(1, z) for z in range(1, 6001)] + [(1, None)] * 50
     df = spark.createDataFrame(rows, "m int, zone bigint").repartition(7)
     trips = df.selectExpr(
         "make_timestamp_ntz(2022, m, 1, 0, 0, 0) AS tpep_dropoff_datetime", "zone AS DOLocationID"
     )
-    top = approx.approx_top_destinations(trips, k=5, capacity=50).collect()
+    top = approx.approx_top_destinations(trips, k=5, tracked=1024).collect()
     assert top[0]["zone_id"] == 236
-    assert abs(top[0]["trip_count"] - 3001) <= 9050 / 51
+    assert abs(top[0]["trip_count"] - 3001) <= 3.5 * 9050 / 1024
+    assert top[1]["zone_id"] is None
+    assert abs(top[1]["trip_count"] - 50) <= 3.5 * 9050 / 1024
 
 
 def test_sample_with_full_fraction_is_exact(spark):

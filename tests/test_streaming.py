@@ -6,6 +6,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabtrail.plans import streaming as plans
 from cabtrail.sources.tables import TRIP_SCHEMA, read_trips
@@ -127,6 +128,21 @@ def test_backfill_stream_restarts_without_doubling(spark, scratch):
     assert_rows_equal([r[:-1] for r in got], [r[:-1] for r in expected])
 
 
+def test_backfill_stream_adds_trips_without_a_pickup_time_once(spark, scratch):
+    from cabtrail.sources.tables import BACKFILL_SCHEMA, read_backfill
+
+    folder, fact_path, land = tables_dir("sf0.001"), os.path.join(scratch, "fact"), os.path.join(scratch, "landing")
+    trips = read_trips(spark, folder)
+    trips.write.parquet(fact_path)
+    undated = read_backfill(spark, folder).limit(5).withColumn("tpep_pickup_datetime", F.lit(None).cast("timestamp_ntz"))
+    undated.write.parquet(land)
+    added = undated.drop("source_file").distinct().count()
+    for run in ("first", "second"):
+        stream = streams.file_stream(spark, land, BACKFILL_SCHEMA)
+        streams.merge_backfill_stream(stream, fact_path, os.path.join(scratch, run)).awaitTermination()
+        assert spark.read.parquet(fact_path).count() == trips.count() + added
+
+
 @pytest.mark.parametrize("kind", ["top", "earnings"])
 def test_running_answers_after_restarts_equal_batch_sql(spark, scratch, kind):
     from cabtrail.sources.tables import read_zones
