@@ -9,7 +9,9 @@ vectors decide with their cosine in double precision.
 The substrings are as long as keeps a bucket near ``BUCKET_ROWS`` vectors at
 any table size, and there are as many as it takes to miss at most
 ``MISSED`` of the pairs that lie exactly at the threshold; closer pairs are
-missed far more rarely.
+missed far more rarely.  Codes are taken after subtracting the mean, which
+widens the angle of a pair when the vectors share a direction, so the number of
+tables follows from the distances of a sample to its mean.
 
 Equal vectors are compared once and counted with their number.  A bucket
 beyond ``BLOCK_ROWS`` vectors is cut into parts that are compared part against
@@ -21,6 +23,7 @@ forest.
 
 from __future__ import annotations
 
+import bisect
 import math
 
 import numpy as np
@@ -59,11 +62,23 @@ def learn_codes(sample: np.ndarray, tables: int, bits: int, seed: int = 1) -> tu
     return mean, np.stack(directions[:tables])
 
 
-def table_shape(vectors: int, dimension: int, cosine: float) -> tuple[int, int]:
-    """Number of tables and bits per substring for so many vectors."""
+def table_shape(vectors: int, dimension: int, cosine: float, spread: np.ndarray | float = 1.0) -> tuple[int, int]:
+    """Number of tables and bits per substring for so many vectors.
+
+    ``spread`` has squared distances of unit vectors to their mean.  Two vectors
+    at ``cosine`` and the same distance have the angle used here as seen from
+    the mean.  Where that many tables would cost more than comparing all pairs,
+    the substrings get shorter.
+    """
     bits = min(dimension, max(0, math.ceil(math.log2(max(1, vectors) / BUCKET_ROWS))))
-    agree = (1 - math.acos(cosine) / math.pi) ** bits
-    return (1 if agree == 1 else math.ceil(math.log(MISSED) / math.log(1 - agree))), bits
+    seen = np.clip(1 - (1 - cosine) / np.maximum(spread, 1e-12), -1, 1)
+    same_side = 1 - np.arccos(seen) / math.pi
+    while True:
+        apart = 1 - same_side**bits
+        enough = lambda tables: np.mean(apart**tables) <= MISSED
+        if enough(2**bits):
+            return 1 + bisect.bisect_left(range(1, 2**bits), True, key=enough), bits
+        bits -= 1
 
 
 def _matrix(column: pa.Array, dimension: int) -> np.ndarray:
@@ -142,9 +157,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     if total == 0:
         return _unlinked(rows)
 
-    tables, bits = table_shape(total, dimension, cosine)
     sample = distinct.orderBy(F.xxhash64("id")).limit(max(1, SAMPLE_VALUES // dimension)).select("vector").toArrow()
-    mean, directions = learn_codes(_matrix(sample.column("vector").combine_chunks(), dimension), tables, bits)
+    sample = _matrix(sample.column("vector").combine_chunks(), dimension)
+    spread = ((sample - sample.mean(axis=0)) ** 2).sum(axis=1)
+    tables, bits = table_shape(total, dimension, cosine, spread)
+    mean, directions = learn_codes(sample, tables, bits)
     coded = distinct.select("id", "copies", "vector")
     coded = materialize(
         coded.mapInArrow(_encoder(mean, directions), f"{_ddl(coded)}, codes array<long>"), "vector-codes"

@@ -57,6 +57,22 @@ def test_tables_find_pairs_at_the_threshold():
     assert (codes[0] == codes[1]).all(axis=2).any(axis=1).mean() >= 0.9
 
 
+def test_links_among_vectors_with_a_common_direction(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BUCKET_ROWS", 16)
+    rng = np.random.default_rng(4)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    own = unit(rng.normal(size=(2000, 31)))
+    aside = rng.normal(size=own.shape)
+    aside = unit(aside - (aside * own).sum(axis=1, keepdims=True) * own)
+    beside = 0.68 * own + np.sqrt(1 - 0.68**2) * aside
+    # all vectors have a cosine near 0.7 to each other, and each has a partner just above 0.9
+    rows = np.concatenate([np.full((4000, 1), np.sqrt(0.7)), np.sqrt(0.3) * np.concatenate([own, beside])], axis=1)
+    vectors = {i: v.tolist() for i, v in enumerate(rows.astype(np.float32))}
+    result = near_vectors(spark.createDataFrame([(i, v, 1, "x") for i, v in vectors.items()], VECTOR)).collect()
+    want = (unit(rows) @ unit(rows).T >= 0.9).sum() - len(rows)
+    assert 0.96 * want <= sum(r["n_links"] for r in result) <= want
+
+
 def test_no_usable_vectors(spark):
     assert near_vectors(spark.createDataFrame([], VECTOR)).count() == 0
     assert near_vectors(spark.createDataFrame([(1, None, 0, "")], VECTOR)).collect()[0][1:] == (0, 1, True)
