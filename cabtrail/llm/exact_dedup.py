@@ -24,10 +24,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabtrail.llm.rows import ROW, one_per_group, with_row_keys
 from cabtrail.sources.workdir import materialize
 
 PREFIX_CHARS = 256
 SUSPECT_CELLS = 1 << 20
+SUSPECTED = "digest NOT LIKE 'alone %'"
 
 
 def normalised(text: Column) -> Column:
@@ -51,6 +53,27 @@ def exact_copies(documents: DataFrame, also: Mapping[str, Column] | None = None)
     each such row says the same; rows without a ``doc_id`` are kept only when
     their whole group has none.  An empty table gives no rows.
     """
+    carried = dict(also or {})
+    rows = _digests(documents, carried)
+    groups = (
+        rows.where(SUSPECTED)
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+        .where("copies > 1")
+    )
+    keep_id = F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("first_id"))
+    return rows.join(groups, "digest", "left").select(
+        "doc_id",
+        keep_id.alias("keep_id"),
+        F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
+        *(F.col(f"also {n}").alias(n) for n in carried),
+    )
+
+
+def _digests(documents: DataFrame, carried: Mapping[str, Column]) -> DataFrame:
+    """``doc_id``, ``digest`` and the ``carried`` columns of every row, written;
+    only rows that are ``SUSPECTED`` have the digest of their text."""
     text = normalised(F.col("text"))
     sizes = (F.length(text).alias("length"), F.xxhash64(F.substring(text, 1, PREFIX_CHARS)).alias("prefix"))
 
@@ -61,12 +84,11 @@ def exact_copies(documents: DataFrame, also: Mapping[str, Column] | None = None)
     )
     suspects = F.broadcast(prefixes.select(_cell().alias("cell"), F.lit(True).alias("suspect")).distinct())
 
-    carried = {name: column for name, column in (also or {}).items()}
     rows = documents.select("doc_id", "text", *sizes, *(c.alias(f"also {n}") for n, c in carried.items()))
     rows = rows.withColumn("cell", _cell()).join(suspects, "cell", "left")
     # texts without a suspected copy get a key of their own, so that they spread over all tasks
     digest = F.when(F.col("suspect"), text_digest(F.col("text"))).otherwise(F.concat(F.lit("alone "), _own_number()))
-    rows = materialize(
+    return materialize(
         rows.select(
             "doc_id",
             digest.alias("digest"),
@@ -74,20 +96,6 @@ def exact_copies(documents: DataFrame, also: Mapping[str, Column] | None = None)
         ),
         "text-digests",
     )
-    groups = (
-        rows.where("digest NOT LIKE 'alone %'")
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
-        .where("copies > 1")
-    )
-    keep_id = F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("first_id"))
-    return rows.join(groups, "digest", "left").select(
-        "doc_id",
-        keep_id.alias("keep_id"),
-        F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
-        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
-        *(F.col(f"also {n}").alias(n) for n in carried),
-    )
 
 
 def _own_number() -> Column:
@@ -99,7 +107,8 @@ def _cell() -> Column:
 
 
 def without_copies(documents: DataFrame) -> DataFrame:
-    """``documents`` without the rows whose text another, smaller ``doc_id``
-    also has; columns and all other rows stay as they are."""
-    dropped = exact_copies(documents).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` with one row of every group of equal texts: the one with
+    the smallest ``doc_id``.  Columns and all other rows stay as they are."""
+    numbered = with_row_keys(documents)
+    rows = _digests(numbered, {ROW: F.col(ROW)}).where(SUSPECTED)
+    return one_per_group(numbered, rows.select("doc_id", F.col(f"also {ROW}").alias(ROW), "digest"), "digest")

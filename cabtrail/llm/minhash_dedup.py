@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.llm.blocks import BLOCK_ROWS, in_blocks
+from cabtrail.llm.rows import ROW, one_per_group, with_row_keys
 from cabtrail.llm.shingles import mixed, shingle_sets
 from cabtrail.operators.components import connected_components
 from cabtrail.sources.workdir import materialize
@@ -264,7 +265,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: int)
 
 
 def without_near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
-    """``documents`` with one document of every group of near copies: the one
-    with the smallest ``doc_id``.  Columns and all other rows stay."""
-    dropped = near_copies(documents, words, similarity).where("NOT kept").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` with one row of every group of near copies: the one with
+    the smallest ``doc_id``.  Columns and all other rows stay."""
+    numbered = with_row_keys(documents)
+    found = near_copies(numbered.select(F.col(ROW).alias("doc_id"), "text"), words, similarity)
+    found = materialize(found.select(F.col("doc_id").alias(ROW), "component_id"), "row-components")
+    return one_per_group(numbered, found.join(numbered.select(ROW, "doc_id"), ROW), "component_id")

@@ -158,20 +158,29 @@ def fit_classes(labelled: DataFrame) -> dict[int, ClassDensity]:
     return densities
 
 
+def _scores(densities: dict[int, ClassDensity], values: np.ndarray) -> np.ndarray:
+    if len(densities) == 2:
+        gap = densities[0].log_density(values) - densities[1].log_density(values)
+        return 1 / (1 + np.exp(np.clip(gap, -700, 700)))
+    return np.full(len(values), {(): 0.5, (0,): 0.0, (1,): 1.0}[tuple(densities)])
+
+
 def _scorer(densities: dict[int, ClassDensity]):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column("statistics").flatten().to_numpy().reshape(-1, len(STATISTICS))
-            if len(densities) == 2:
-                gap = densities[0].log_density(values) - densities[1].log_density(values)
-                score = 1 / (1 + np.exp(np.clip(gap, -700, 700)))
-            else:
-                score = np.full(len(values), {(): 0.5, (0,): 0.0, (1,): 1.0}[tuple(densities)])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_scores(densities, values))], ["doc_id", "score"])
 
     return rows
 
 
+def _text_score(densities: dict[int, ClassDensity]):
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(_scores(densities, text_statistics(texts.to_pylist())))
+
+    return F.arrow_udf(score, "double")
+
+
 def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, score)``, one row per row of ``documents``: the probability
     from 0 to 1 that the text is good.
@@ -182,16 +191,22 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     empty ones.  Where all labels are alike every text gets that label's
     score, and without labels 0.5.  An empty table gives no rows.
     """
+    measured, densities = _learned(documents, labels)
+    return measured.mapInArrow(_scorer(densities), "doc_id long, score double")
+
+
+def _learned(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict[int, ClassDensity]]:
+    """The written statistics of all texts and the densities of the labels."""
     measured = materialize(
         documents.select("doc_id", "text").mapInArrow(_statistics, "doc_id long, statistics array<double>"),
         "text-statistics",
     )
     labels = labels.groupBy("doc_id").agg(F.min("label").alias("label"))
-    return measured.mapInArrow(_scorer(fit_classes(measured.join(labels, "doc_id"))), "doc_id long, score double")
+    return measured, fit_classes(measured.join(labels, "doc_id"))
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` without those that score below ``GOOD``.  Columns stay as
-    they are, and so do rows without a ``doc_id``."""
-    rejected = quality_scores(documents, labels).where(F.col("score") < GOOD).select("doc_id").distinct()
-    return documents.join(rejected, "doc_id", "left_anti").select(*documents.columns)
+    they are.  Every row is judged by its own text, whatever its ``doc_id``."""
+    _, densities = _learned(documents, labels)
+    return documents.where(_text_score(densities)("text") >= GOOD)

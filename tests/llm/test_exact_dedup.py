@@ -34,7 +34,13 @@ def test_odd_rows(spark):
     }
     left = without_copies(documents.withColumn("length", documents["text"]))
     assert left.columns == [*documents.columns, "length"]
-    assert sorted(r["doc_id"] or 0 for r in left.collect()) == [0, 0, 1, 3, 4, 6, 8, 9, 9]
+    assert sorted(r["doc_id"] or 0 for r in left.collect()) == [0, 1, 3, 4, 6, 8, 9]
+
+
+def test_rows_that_share_an_id_are_judged_by_their_text(spark):
+    rows = [(3, "A"), (5, "A"), (5, "B"), (5, "B"), (None, "B"), (None, "C"), (None, "C")]
+    documents = spark.createDataFrame([(i, t, "", "", 0) for i, t in rows], DOCUMENT)
+    assert sorted((r["text"], r["doc_id"]) for r in without_copies(documents).collect()) == [("A", 3), ("B", 5), ("C", None)]
 
 
 def test_empty_table(spark):

@@ -71,7 +71,15 @@ def test_one_document_of_a_group_stays(spark):
     documents = spark.createDataFrame(rows, DOCUMENT)
     left = without_near_copies(documents)
     assert left.schema == documents.schema
-    assert sorted(r["doc_id"] for r in left.collect()) == [1, 3, 3]
+    assert sorted(r["doc_id"] for r in left.collect()) == [1, 3]
+
+
+def test_rows_that_share_an_id_are_judged_by_their_text(spark):
+    text = " ".join(map(str, range(100)))
+    rows = [(3, text), (5, text + " end"), (5, "other"), (None, text), (None, "no id"), (None, "no id"), (6, None), (6, None)]
+    documents = spark.createDataFrame([(i, t, 0, "") for i, t in rows], DOCUMENT)
+    left = [(r["doc_id"], r["text"]) for r in without_near_copies(documents).collect()]
+    assert sorted(left, key=repr) == sorted([(3, text), (5, "other"), (None, "no id"), (6, None), (6, None)], key=repr)
 
 
 def test_empty_table(spark):

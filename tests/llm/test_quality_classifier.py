@@ -32,7 +32,7 @@ def test_odd_rows_and_a_corpus_learned_from_labels(spark):
     rng = random.Random(1)
     texts = {i: prose(rng) if i % 3 else prose(rng).upper().replace(" ", "!! ") for i in range(150)}
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(90)] + [(90, None), (91, 7), (1, 1), (9999, 0)], "doc_id long, label int")
-    odd = [(200, None, "", 1), (201, "", "", 1), (202, "a river runs " * 40_000, "", 1), (1, texts[1], "", 1), (None, texts[0], "", 1)]
+    odd = [(200, None, "", 1), (201, "", "", 1), (202, "a river runs " * 40_000, "", 1), (1, texts[1], "", 1), (1, texts[0], "", 1), (None, texts[0], "", 1), (None, texts[1], "", 1)]
     documents = spark.createDataFrame([(i, t, "x", 0) for i, t in texts.items()] + odd, DOCUMENT)
     rows = quality_scores(documents, labels).collect()
     assert len(rows) == documents.count() and all(0 <= r["score"] <= 1 for r in rows)
