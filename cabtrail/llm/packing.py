@@ -59,6 +59,7 @@ def pack(
     context: int = CONTEXT_TOKENS,
     buckets: int = BUCKETS,
     batch_tokens: int = BATCH_TOKENS,
+    with_content: bool = False,
 ) -> DataFrame:
     """``(doc_id, part, first_token, n_tokens, padded_tokens, batch, slot)``:
     where every sequence of every document goes.
@@ -69,15 +70,29 @@ def pack(
     last batch of a bucket may be short.  NULL and empty texts have the end
     mark alone.  Rows with a NULL or repeated ``doc_id`` are packed like any
     others.  An empty table gives no rows.
+
+    ``with_content`` adds ``content``, the UTF-8 bytes of every sequence without
+    the end mark.  A sequence may start or end inside a character.
     """
     if not LENGTH_STEP <= context <= batch_tokens or context % LENGTH_STEP:
         raise ValueError(f"context must be a multiple of {LENGTH_STEP} and fit into a batch")
     tokens = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    parts = documents.select("doc_id", tokens.alias("tokens")).select(
-        "doc_id", "tokens", F.explode(F.sequence(F.lit(0), ((F.col("tokens") - 1) / context).cast("int"))).alias("part")
-    )
+    numbers = F.sequence(F.lit(0), ((F.col("tokens") - 1) / context).cast("int"))
+    content = ["content"] if with_content else []
+    if with_content:
+        piece = lambda data, n: F.struct(n.alias("part"), F.substring(data, n * context + 1, F.lit(context)).alias("content"))
+        # the array around the text has its bytes read once and not once per sequence
+        whole = F.array(F.coalesce("text", F.lit("")).cast("binary"))
+        pieces = F.flatten(F.transform(whole, lambda data: F.transform(numbers, lambda n: piece(data, n))))
+        parts = documents.select("doc_id", "text", tokens.alias("tokens")).select("doc_id", "tokens", F.inline(pieces))
+    else:
+        parts = documents.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens", F.explode(numbers).alias("part"))
     parts = parts.withColumn("first_token", F.col("part").cast("long") * context).select(
-        "doc_id", "part", "first_token", F.least(F.lit(context), F.col("tokens") - F.col("first_token")).cast("int").alias("n_tokens")
+        "doc_id",
+        "part",
+        "first_token",
+        F.least(F.lit(context), F.col("tokens") - F.col("first_token")).cast("int").alias("n_tokens"),
+        *content,
     )
     parts = materialize(parts.withColumn("step", F.ceil(F.col("n_tokens") / LENGTH_STEP) * LENGTH_STEP), "sequences")
     histogram = {r["step"]: r["count"] for r in parts.groupBy("step").count().collect()}
@@ -96,4 +111,5 @@ def pack(
         "padded_tokens",
         F.floor(F.col("_row") / per_batch).alias("batch"),
         (F.col("_row") % per_batch).cast("int").alias("slot"),
+        *content,
     )

@@ -35,8 +35,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the texts in batches of nearly equal length."""
-    return packing.pack(docs)
+    """Place the texts in batches of nearly equal length, with their content."""
+    return packing.pack(docs, with_content=True)
 
 
 STAGES = [

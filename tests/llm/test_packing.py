@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import corpus_pipeline
 import pytest
 
 from cabtrail.llm.packing import length_buckets, pack
@@ -55,6 +56,27 @@ def test_every_token_has_one_place_and_batches_keep_the_budget(spark):
     assert len(newest) <= 4
 
 
+def test_content_is_whole_and_beside_its_place(spark):
+    texts = {1: "é" * 700, 2: None, 3: "", 4: "x" * 511, 5: "y" * 512, 6: "short"}
+    documents = spark.createDataFrame([(i, t, "", "") for i, t in texts.items()], DOCUMENT)
+    rows = pack(documents, context=512, batch_tokens=2048, with_content=True).collect()
+    places = {tuple(r)[:-1] for r in rows}
+    assert places == set(map(tuple, pack(documents, context=512, batch_tokens=2048).collect()))
+    for i, text in texts.items():
+        parts = sorted((r["part"], bytes(r["content"]), r["n_tokens"]) for r in rows if r["doc_id"] == i)
+        assert b"".join(content for _, content, _ in parts) == (text or "").encode()
+        assert [len(content) for _, content, _ in parts] == [n for *_, n in parts[:-1]] + [parts[-1][2] - 1]
+
+
+def test_batches_hold_the_masked_text(spark):
+    # the address is made up for the test
+    documents = spark.createDataFrame([(1, "write to a@b.co today", "", "")], DOCUMENT)
+    rows = documents
+    for name, stage in corpus_pipeline.STAGES[-2:]:
+        rows = stage(spark, rows, "")
+    assert [bytes(r["content"]) for r in rows.collect()] == [b"write to <email> today"]
+
+
 def test_empty_table_and_bad_context(spark):
     documents = spark.createDataFrame([], DOCUMENT)
     assert pack(documents).count() == 0
