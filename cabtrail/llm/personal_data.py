@@ -36,8 +36,13 @@ PATTERNS = {
     "card": r"(?<![0-9])[0-9]++(?:[\x20-][0-9]++)*+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: In a list, a number ends where the next one starts: after a telephone number that another follows, and at
+#: the end of a line or cell whose neighbour has a whole number too.
+_LOCAL = r"(?:\+?(?:[0-9]{1,3}[\s.-]{1,3})?(?:\([0-9]{3}\)|[0-9]{3})[\s.-]{0,3}[0-9]{3}[\s.-]{0,3}[0-9]{4}|[0-9]{3}-[0-9]{4})(?![0-9A-Za-z@-])"
+_IN_LINE = r"[+(]{0,2}[0-9](?:[\x20().-]{0,3}[0-9]){6,18}+(?![0-9A-Za-z@-])"
+_LISTED = rf"{_LOCAL}(?=\s{{1,9}}{_LOCAL})|{_IN_LINE}(?=\x20{{0,9}}[\t\r\n]\s{{0,9}}{_IN_LINE})"
 #: A number of 7 to 19 digits that may be broken over lines.
-LOOSE_NUMBER = r"(?<![0-9A-Za-z.@+(-])[+(]{0,2}[0-9][\s().0-9-]{5,40}[0-9](?![0-9A-Za-z@-])"
+LOOSE_NUMBER = rf"(?<![0-9A-Za-z.@+(-])(?:{_LISTED}|[+(]{{0,2}}[0-9][\s().0-9-]{{5,40}}[0-9])(?![0-9A-Za-z@-])"
 
 TELEPHONE = r"^\+?[0-9]{0,3}[\s.-]*\(?[0-9]{3}\)?[\s.-]*[0-9]{3}[\s.-]*[0-9]{4}$|^[0-9]{3}-[0-9]{4}$"
 CALLING_CODE = r"^\+(1|7|20|27|3[0-4]|36|39|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-5]|98)[^0-9]"

@@ -10,7 +10,7 @@ import re
 from pyspark.sql import functions as F
 
 from cabtrail.llm.personal_data import (
-    KINDS, estimate_labels, find_personal_data, learn, mask_personal_data, masked, spans_text,
+    KINDS, LOOSE_NUMBER, estimate_labels, find_personal_data, learn, mask_personal_data, masked, spans_of, spans_text,
 )
 
 DOCUMENT = "doc_id long, text string, n_chars long, numbers string"
@@ -73,6 +73,28 @@ def test_classifier_adds_numbers_that_labelers_support(spark):
     assert not any(r["exact_spans"] for r in found)
 
 
+def test_lists_of_local_numbers_are_masked(spark):
+    rng = random.Random(5)
+    number = lambda: f"{rng.randint(200, 999)}-{rng.randint(200, 999)}-{rng.randint(1000, 9999)}"
+    texts = [f"please call {number()} today" for _ in range(60)] + [f"order {rng.randint(10**7, 10**8 - 1)} was sent" for _ in range(100)]
+    lists = {
+        "415-555-0132\n415-555-0199": "<phone>\n<phone>",
+        "(415) 555-0132 (415) 555-0199": "<phone> <phone>",
+        "\n".join(["(415) 555-0132"] * 9): "\n".join(["<phone>"] * 9),
+        "555-0132\n555-0199\n": "<phone>\n<phone>\n",
+        "415-555\n0132": "<phone>",
+    }
+    documents = spark.createDataFrame([(i, t, len(t), "") for i, t in enumerate([*lists, *texts])], DOCUMENT)
+    result = {r["doc_id"]: r["text"] for r in mask_personal_data(documents).collect()}
+    assert [result[i] for i in range(len(lists))] == list(lists.values())
+
+
+def test_numbers_in_a_column_stay_apart(spark):
+    text = "020 7946 0958\n020 7946 0999\n020 7946 0123"
+    found = spark.range(1).select(spans_of(F.lit(text), LOOSE_NUMBER)["value"].alias("v")).first()
+    assert found["v"] == text.split("\n")
+
+
 def test_masking_keeps_rows_and_columns(spark):
     rows = [(1, "to a@b.co, é +44 20 7946 0958!", 99, "x"), (2, None, None, None), (3, "", 0, ""), (4, "clean 12", 8, ""), (4, "clean 12", 8, "")]
     documents = spark.createDataFrame(rows, DOCUMENT)
