@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtrail.llm import embedding_dedup, exact_dedup, main_text, minhash_dedup, packing, personal_data, quality_classifier, sharding, token_counts, transducer
+from cabtrail.llm import embedding_dedup, exact_dedup, main_text, minhash_dedup, packing, personal_data, quality_classifier, sharding, token_alignment, token_counts, transducer
 from cabtrail.sources.tables import read_table
 
 
@@ -116,3 +116,16 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of SentencePiece tokens of every document."""
     return token_counts.token_counts(read_table(spark, tables_dir, "documents"), piece_model_file())
+
+
+def byte_level_file() -> str:
+    """The byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    documents = read_table(spark, tables_dir, "documents")
+    aligned = token_alignment.align_tokens(documents, byte_level_file(), piece_model_file())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("*", digest.alias("groups_sha256")).drop("groups")
