@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,14 +49,37 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_dir(spark)}/cabtrail/{purpose}-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+#: Folders written inside each ``temporary_tables`` block that is open, innermost last.
+_written: list[list[str]] = []
+
+
+def materialize(df: DataFrame, purpose: str, result: bool = False) -> DataFrame:
     """Write ``df`` as Parquet into a new folder under the shared work folder
     and return it read back.
 
     Used for small aggregates that a job needs in several branches: the trip
     table is then scanned once, every branch reads the written result, and
     the lineage is cut there (a lost executor recomputes nothing before it).
+    A ``result`` outlives the ``temporary_tables`` block it is written in.
     """
     path = fresh_dir(df.sparkSession, purpose)
+    open_blocks = _written[:-1] if result else _written
+    if open_blocks:
+        open_blocks[-1].append(path)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``materialize`` writes inside the block when it ends.
+
+    Whatever is needed afterwards must be written as a ``result``.
+    """
+    _written.append([])
+    try:
+        yield
+    finally:
+        for path in _written.pop():
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
