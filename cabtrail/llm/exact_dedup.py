@@ -24,8 +24,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabtrail.llm.rows import ROW, one_per_group, with_row_keys
-from cabtrail.sources.workdir import materialize
+from cabtrail.llm.rows import first_of_each, held, released, split_by_keys
+from cabtrail.sources.workdir import materialize, temporary_tables
 
 PREFIX_CHARS = 256
 SUSPECT_CELLS = 1 << 20
@@ -71,20 +71,23 @@ def exact_copies(documents: DataFrame, also: Mapping[str, Column] | None = None)
     )
 
 
-def _digests(documents: DataFrame, carried: Mapping[str, Column]) -> DataFrame:
-    """``doc_id``, ``digest`` and the ``carried`` columns of every row, written;
-    only rows that are ``SUSPECTED`` have the digest of their text."""
+def _sizes() -> tuple[Column, Column]:
     text = normalised(F.col("text"))
-    sizes = (F.length(text).alias("length"), F.xxhash64(F.substring(text, 1, PREFIX_CHARS)).alias("prefix"))
+    return F.length(text).alias("length"), F.xxhash64(F.substring(text, 1, PREFIX_CHARS)).alias("prefix")
 
-    narrow = materialize(documents.select(*sizes), "text-sizes")
+
+def _shared_beginnings(documents: DataFrame) -> DataFrame:
+    """The lengths and prefixes that several texts have in common."""
+    narrow = materialize(documents.select(*_sizes()), "text-sizes")
     lengths = narrow.groupBy("length").count().where("count > 1").select("length")
-    prefixes = (
-        narrow.join(lengths, "length", "left_semi").groupBy("length", "prefix").count().where("count > 1")
-    )
-    suspects = F.broadcast(prefixes.select(_cell().alias("cell"), F.lit(True).alias("suspect")).distinct())
+    return narrow.join(lengths, "length", "left_semi").groupBy("length", "prefix").count().where("count > 1")
+
 
-    rows = documents.select("doc_id", "text", *sizes, *(c.alias(f"also {n}") for n, c in carried.items()))
+def _digests(documents: DataFrame, carried: Mapping[str, Column]) -> DataFrame:
+    """``doc_id``, ``digest`` and the ``carried`` columns of every row, written;
+    only rows that are ``SUSPECTED`` have the digest of their text."""
+    suspects = F.broadcast(_shared_beginnings(documents).select(_cell().alias("cell"), F.lit(True).alias("suspect")).distinct())
+    rows = documents.select("doc_id", "text", *_sizes(), *(c.alias(f"also {n}") for n, c in carried.items()))
     rows = rows.withColumn("cell", _cell()).join(suspects, "cell", "left")
     # texts without a suspected copy get a key of their own, so that they spread over all tasks
     digest = F.when(F.col("suspect"), text_digest(F.col("text"))).otherwise(F.concat(F.lit("alone "), _own_number()))
@@ -108,7 +111,14 @@ def _cell() -> Column:
 
 def without_copies(documents: DataFrame) -> DataFrame:
     """``documents`` with one row of every group of equal texts: the one with
-    the smallest ``doc_id``.  Columns and all other rows stay as they are."""
-    numbered = with_row_keys(documents)
-    rows = _digests(numbered, {ROW: F.col(ROW)}).where(SUSPECTED)
-    return one_per_group(numbered, rows.select("doc_id", F.col(f"also {ROW}").alias(ROW), "digest"), "digest")
+    the smallest ``doc_id``.  Columns and all other rows stay as they are.
+
+    Texts that share their length and prefix with no other are not moved.  Of the
+    others each task sends one row per digest at most.
+    """
+    with temporary_tables(documents.sparkSession):
+        shared = _shared_beginnings(documents).select(F.xxhash64("length", "prefix").alias("start"))
+        shared = materialize(shared, "shared-beginnings", result=True)
+    suspected, alone = split_by_keys(held(documents, start=F.xxhash64(*_sizes())), shared, "start")
+    first = first_of_each(suspected.withColumn("digest", text_digest(F.col("row.text"))), "digest")
+    return released(first).unionByName(released(alone))

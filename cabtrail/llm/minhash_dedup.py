@@ -15,7 +15,7 @@ Steps, each over the whole table:
 3. Texts that are still apart from that component are compared with another
    member of each of their buckets, picked at random.
 4. Texts still apart then meet every member of their buckets in another
-   component, block against block inside tasks.  There the signatures, cut to a
+   component inside tasks; only these few texts are sent to several tasks.  There the signatures, cut to a
    byte per value, dismiss pairs five standard deviations below the threshold;
    the full sets decide on the others, and only links leave the task.
 
@@ -34,19 +34,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtrail.llm.blocks import BLOCK_ROWS, in_blocks
-from cabtrail.llm.rows import ROW, one_per_group, with_row_keys
+from cabtrail.llm.blocks import BLOCK_ROWS, strays_among
+from cabtrail.llm.rows import first_of_each, held, released, split_by_keys
 from cabtrail.llm.shingles import mixed, shingle_sets
 from cabtrail.operators.components import connected_components
-from cabtrail.sources.workdir import materialize
+from cabtrail.sources.workdir import materialize, temporary_tables
 
 BANDS = 40
 BAND_ROWS = 6
 SHINGLE_WORDS = 5
 #: Least similarity as a percentage.
 SIMILARITY = 80
-#: Size of the broadcast set that picks the texts to read again.
-WANTED_CELLS = 1 << 20
 
 _random = np.random.default_rng(6)
 _FACTORS = (_random.integers(1, 2**32, BANDS * BAND_ROWS // 2, dtype=np.uint32) | np.uint32(1))[:, None]
@@ -133,7 +131,11 @@ def near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, similarity: in
     one document.  A row without a ``doc_id`` stands alone and has no
     component.  An empty table gives no rows.
     """
-    texts = documents.select("doc_id", "text")
+    with temporary_tables(documents.sparkSession):
+        return materialize(_near_copies(documents.select("doc_id", "text"), words, similarity), "near-copies", result=True)
+
+
+def _near_copies(texts: DataFrame, words: int, similarity: int) -> DataFrame:
     signed = materialize(
         texts.mapInArrow(_signatures(words), "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary"),
         "signatures",
@@ -169,9 +171,9 @@ def near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, similarity: in
     sets = _shingle_sets(apart.select("id").distinct(), texts, words)
     known = sets.join(classes.select("id", "sketch", "bands"), "id")
     more = materialize(
-        in_blocks(apart, ["bucket"], BLOCK_ROWS)
+        strays_among(apart, "bucket", BLOCK_ROWS)
         .join(known, "id")
-        .groupBy("bucket", "first", "second")
+        .groupBy("bucket", "part", "turn")
         .applyInArrow(_links_apart(similarity), "a long, b long"),
         "late-links",
     )
@@ -204,19 +206,17 @@ def _links_apart(similarity: int):
     least = values * share - 5 * math.sqrt(values * share * (1 - share))
 
     def links(key, table):
-        bucket, first, second = (k.as_py() for k in key)
+        bucket = key[0].as_py()
         batch = table.combine_chunks().to_batches()[0]
-        part, ids, component = (batch.column(c).to_numpy() for c in ("part", "id", "component"))
-        stray = batch.column("stray").to_numpy(zero_copy_only=False)
+        ids, component = (batch.column(c).to_numpy() for c in ("id", "component"))
+        stray, asks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("stray", "asks"))
         sketches = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
         bands = batch.column("bands").flatten().to_numpy().reshape(len(ids), -1)
         ends, shingles = batch.column("shingles").offsets.to_numpy(), batch.column("shingles").values.to_numpy()
         found = []
-        for i in np.flatnonzero(stray):
-            if part[i] not in (first, second):
-                continue
-            others = (part == (second if part[i] == first else first)) & (component != component[i])
-            others = np.flatnonzero(others & ~(stray & (ids <= ids[i])))
+        for i in np.flatnonzero(asks):
+            # two strays ask each other; the one with the smaller id decides
+            others = np.flatnonzero(~asks & (component != component[i]) & ~(stray & (ids <= ids[i])))
             others = others[(sketches[others] == sketches[i]).sum(axis=1) >= least]
             shared = bands[others] == bands[i]
             others = others[~(shared & (bands[i] < bucket)).any(axis=1)]
@@ -239,12 +239,9 @@ def _links_apart(similarity: int):
 def _shingle_sets(wanted: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """``(id, shingles)``, sorted, of the ``wanted`` ids; reads the texts again."""
     wanted = materialize(wanted.select(F.col("id").alias("doc_id")), "wanted-texts")
-    cell = F.pmod(F.xxhash64("doc_id"), F.lit(WANTED_CELLS)).alias("cell")
+    likely, _ = split_by_keys(texts, wanted, "doc_id")
     read_again = (
-        texts.withColumn("cell", cell)
-        .join(F.broadcast(wanted.select(cell).distinct()), "cell", "left_semi")
-        .select("doc_id", "text")
-        .join(wanted, "doc_id", "left_semi")
+        likely.join(wanted, "doc_id", "left_semi")
         .mapInArrow(_sets(words), "id long, shingles array<long>")
         .dropDuplicates(["id"])
     )
@@ -266,8 +263,20 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: int)
 
 def without_near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """``documents`` with one row of every group of near copies: the one with
-    the smallest ``doc_id``.  Columns and all other rows stay."""
-    numbered = with_row_keys(documents)
-    found = near_copies(numbered.select(F.col(ROW).alias("doc_id"), "text"), words, similarity)
-    found = materialize(found.select(F.col("doc_id").alias(ROW), "component_id"), "row-components")
-    return one_per_group(numbered, found.join(numbered.select(ROW, "doc_id"), ROW), "component_id")
+    the smallest ``doc_id``.  Columns and all other rows stay.
+
+    Ids may repeat or be missing, so rows go by a 64-bit hash of id and text.  Rows
+    without a near copy are not moved.
+    """
+    key = F.xxhash64("doc_id", "text")
+    with temporary_tables(documents.sparkSession):
+        found = near_copies(documents.select(key.alias("doc_id"), "text"), words, similarity).where("n_shingles > 0")
+        groups = found.groupBy("component_id").count().where("count > 1").select("component_id")
+        members = found.join(groups, "component_id").select(F.col("doc_id").alias("key"), "component_id").distinct()
+        members = materialize(members, "near-copy-groups", result=True)
+    copies, alone = split_by_keys(held(documents, key=key), members, "key")
+    # what only looked like a member is a group of its own
+    apart = F.when(F.col("component_id").isNull(), F.monotonically_increasing_id())
+    copies = copies.join(members, "key", "left").withColumn("group", F.struct("component_id", apart.alias("apart")))
+    first = first_of_each(copies, "group")
+    return released(first).unionByName(released(alone))

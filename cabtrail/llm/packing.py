@@ -19,10 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.llm.positions import numbered
-from cabtrail.sources.workdir import materialize
 
 CONTEXT_TOKENS = 8192
-LENGTH_STEP = 16
 BUCKETS = 12
 BATCH_TOKENS = 131_072
 
@@ -31,7 +29,7 @@ def length_buckets(histogram: dict[int, int], buckets: int = BUCKETS) -> list[in
     """The at most ``buckets`` padded lengths with the least total padding.
 
     ``histogram`` counts sequences by length.  The time grows with the square
-    of the number of different lengths, so round lengths up to a step first.
+    of the number of different lengths, of which the context length is the bound.
     """
     lengths = np.array(sorted(histogram), dtype=np.int64)
     if len(lengths) == 0:
@@ -41,10 +39,13 @@ def length_buckets(histogram: dict[int, int], buckets: int = BUCKETS) -> list[in
     best = np.concatenate([[0.0], np.full(len(lengths), np.inf)])
     cuts = []
     for _ in range(min(buckets, len(lengths))):
-        cost = best[None, :-1] + lengths[:, None] * (counts[1:, None] - counts[None, :-1]).astype(float)
-        cost[np.triu_indices(len(lengths), 1)] = np.inf
-        cuts.append(cost.argmin(axis=1))
-        best = np.concatenate([[0.0], cost.min(axis=1)])
+        least, cut = np.full(len(lengths) + 1, 0.0), np.zeros(len(lengths), dtype=np.int64)
+        for j, length in enumerate(lengths.tolist()):
+            cost = best[: j + 1] + length * (counts[j + 1] - counts[: j + 1]).astype(float)
+            cut[j] = cost.argmin()
+            least[j + 1] = cost[cut[j]]
+        cuts.append(cut)
+        best = least
     chosen, end = [], len(lengths)
     for cut in reversed(cuts):
         if end == 0:
@@ -71,11 +72,13 @@ def pack(
     mark alone.  Rows with a NULL or repeated ``doc_id`` are packed like any
     others.  An empty table gives no rows.
 
+    ``documents`` is read three times and must give the same rows every time.
+
     ``with_content`` adds ``content``, the UTF-8 bytes of every sequence without
     the end mark.  A sequence may start or end inside a character.
     """
-    if not LENGTH_STEP <= context <= batch_tokens or context % LENGTH_STEP:
-        raise ValueError(f"context must be a multiple of {LENGTH_STEP} and fit into a batch")
+    if not 1 <= context <= batch_tokens:
+        raise ValueError("a sequence of context length must fit into a batch")
     tokens = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     numbers = F.sequence(F.lit(0), ((F.col("tokens") - 1) / context).cast("int"))
     content = ["content"] if with_content else []
@@ -94,16 +97,15 @@ def pack(
         F.least(F.lit(context), F.col("tokens") - F.col("first_token")).cast("int").alias("n_tokens"),
         *content,
     )
-    parts = materialize(parts.withColumn("step", F.ceil(F.col("n_tokens") / LENGTH_STEP) * LENGTH_STEP), "sequences")
-    histogram = {r["step"]: r["count"] for r in parts.groupBy("step").count().collect()}
+    histogram = {r["n_tokens"]: r["count"] for r in parts.groupBy("n_tokens").count().collect()}
     lengths = length_buckets(histogram, buckets)
     padded = reduce(
-        lambda rest, length: F.when(F.col("step") <= length, F.lit(length)).otherwise(rest),
+        lambda rest, length: F.when(F.col("n_tokens") <= length, F.lit(length)).otherwise(rest),
         reversed(lengths),
         F.lit(context),
     )
     per_batch = F.floor(F.lit(batch_tokens) / F.col("padded_tokens"))
-    return numbered(parts.withColumn("padded_tokens", padded.cast("int")), "padded_tokens", "doc_id", "_row").select(
+    return numbered(parts.withColumn("padded_tokens", padded.cast("int")), "padded_tokens", ["doc_id", "part", "n_tokens"], "_row").select(
         "doc_id",
         "part",
         "first_token",

@@ -94,7 +94,7 @@ def assign_shards(rows: DataFrame, key: str, shards: int = 16) -> DataFrame:
         fill_ring(counts, shards), "_position long, _first long, _last long, shard int, _slot long"
     )
     return (
-        numbered(placed, "_position", key, "_row", cells=1)
+        numbered(placed, "_position", [key], "_row", cells=1)
         .join(F.broadcast(plan), "_position")
         .where("_row BETWEEN _first AND _last")
         .select(*rows.columns, "shard", (F.col("_slot") + F.col("_row") - F.col("_first")).alias("slot"))

@@ -32,6 +32,12 @@ def test_buckets_have_the_least_padding():
     assert length_buckets({}) == []
 
 
+def test_short_texts_get_buckets_of_their_own(spark):
+    documents = spark.createDataFrame([(n, "x" * n, "", "") for n in range(3, 16)], DOCUMENT)
+    rows = pack(documents, buckets=12).collect()
+    assert sum(r["padded_tokens"] - r["n_tokens"] for r in rows) == 1  # 13 lengths in 12 buckets
+
+
 def test_every_token_has_one_place_and_batches_keep_the_budget(spark):
     rng = random.Random(8)
     texts = {i: "é" * rng.randint(0, 400) for i in range(300)} | {300: None, 301: "", 302: "z" * 5000}
@@ -80,5 +86,6 @@ def test_batches_hold_the_masked_text(spark):
 def test_empty_table_and_bad_context(spark):
     documents = spark.createDataFrame([], DOCUMENT)
     assert pack(documents).count() == 0
-    with pytest.raises(ValueError):
-        pack(documents, context=100)
+    for context in (0, 3000):
+        with pytest.raises(ValueError):
+            pack(documents, context=context, batch_tokens=2048)
