@@ -213,8 +213,23 @@ def find_personal_data(documents: DataFrame, weights: dict[str, float]) -> DataF
     ``KINDS``; positions count characters and ``end`` is exclusive.
 
     ``all_spans`` adds the numbers that the classifier calls personal.  NULL
-    and empty texts have no spans.
+    and empty texts have no spans.  Every row is judged by its own text, so
+    repeated rows have the same spans.  Columns of ``documents`` may have any
+    names; those named like the two new ones give way to them.
     """
+    found = _found(_held(documents), weights)
+    kept = (F.col("row")[c].alias(c) for c in documents.columns if c not in ("exact_spans", "all_spans"))
+    return found.select(*kept, "exact_spans", "all_spans")
+
+
+def _held(documents: DataFrame) -> DataFrame:
+    """``text`` beside the whole ``row``, so that no column is in the way."""
+    return documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), "text")
+
+
+def _found(documents: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """``documents`` with the two arrays of spans; it has no other columns than
+    ``row`` and ``text``."""
 
     def placed(kind: str):
         order = F.lit(KINDS.index(kind)).alias("order")
@@ -256,9 +271,11 @@ def masked(text: Column, spans: Column) -> Column:
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
     """``documents`` with personal data in ``text`` replaced by its kind in
-    angle brackets; ``n_chars``, where there is one, follows the new text."""
-    found = find_personal_data(documents, learn(documents)).withColumn("text", masked(F.col("text"), F.col("all_spans")))
-    if "n_chars" in documents.columns:
+    angle brackets; ``n_chars``, where there is one, follows the new text.
+    All other columns, whatever their names, and repeated rows stay."""
+    found = _found(_held(documents), learn(documents)).withColumn("text", masked(F.col("text"), F.col("all_spans")))
+    columns = {c: F.col("row")[c] for c in documents.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
-        found = found.withColumn("n_chars", F.when(F.size("all_spans") > 0, length).otherwise(F.col("n_chars")))
-    return found.select(*documents.columns)
+        columns["n_chars"] = F.when(F.size("all_spans") > 0, length).otherwise(columns["n_chars"])
+    return found.select(*(column.alias(name) for name, column in columns.items()))

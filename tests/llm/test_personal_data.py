@@ -108,3 +108,15 @@ def test_overlapping_spans_are_removed_whole(spark):
     spans = F.array(*(F.struct(F.lit(a).alias("start"), F.lit(0).alias("order"), F.lit(b).alias("end"), F.lit(k).alias("kind")) for a, b, k in [(1, 4, "x"), (2, 6, "y"), (6, 7, "z")]))
     row = spark.range(1).select(masked(F.lit("0123456789"), spans).alias("t")).first()
     assert row["t"] == "0<x><z>789"
+
+
+def test_columns_of_any_name_stay(spark):
+    # the address and the number are made up for the test
+    text = "mail a@b.co or call 415-555-0132"
+    documents = spark.createDataFrame(
+        [(1, text, "n", "e", "a", "f"), (1, text, "n", "e", "a", "f")],
+        "doc_id long, text string, numbers string, exact_spans string, all_spans string, `found email` string",
+    )
+    rows = mask_personal_data(documents).collect()
+    assert [tuple(r)[2:] for r in rows] == [("n", "e", "a", "f")] * 2
+    assert all("a@b.co" not in r["text"] for r in rows)
