@@ -9,7 +9,6 @@ seconds, and is a few dozen numbers that travel with the tasks.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cabtrail.llm.html_blocks import Block, blocks_of
+from cabtrail.llm.html_blocks import TELLING_NAMES, TELLING_TAGS, Block, blocks_of
 from cabtrail.llm.html_training import labelled_pages
 
 TRAINING_PAGES = 500
@@ -26,26 +25,8 @@ STEPS = 200
 RATE = 0.2
 PENALTY = 1e-4
 
-TAGS = (
-    "nav", "header", "footer", "aside", "form", "article", "main", "section", "ul", "ol", "li", "table", "p", "h1", "h2", "h3", "h4",
-    "blockquote", "pre", "figure", "dialog", "menu",
-)
-#: Parts of class, id and role values by what they usually mark.
-NAMES = {
-    "menu": r"nav|menu|breadcrumb|pagina|toolbar|tags\b|toc\b",
-    "aside": r"sidebar|widget|related|recommend|aside|complementary",
-    "advert": r"\bads?\b|\bads?[-_]|[-_]ads?\b|advert|sponsor|promo|banner",
-    "notice": r"cookie|consent|notice|alert|popup|modal|dialog|gdpr|newsletter|subscri|paywall",
-    "comments": r"comment|repl(?:y|ies)|disqus|respond|discussion",
-    "top": r"header|masthead|logo|\btop\b",
-    "bottom": r"footer|copyright|legal|contentinfo",
-    "share": r"share|social|follow",
-    "form": r"search|login|signup|form\b",
-    "content": r"content\b|article|post|entry|story|\bmain\b|body|text",
-}
-_NAMES = {kind: re.compile(pattern) for kind, pattern in NAMES.items()}
 FEATURES = (
-    "any", *(f"in {t}" for t in TAGS), *(f"named {n}" for n in NAMES), "1-3 words", "4-9 words", "10-24 words", "25 words or more",
+    "any", *(f"in {t}" for t in TELLING_TAGS), *(f"named {n}" for n in TELLING_NAMES), "1-3 words", "4-9 words", "10-24 words", "25 words or more",
     "some links", "half links", "all links", "sentence end", "copyright", "first", "last",
 )
 _PLACE = {name: k for k, name in enumerate(FEATURES)}
@@ -57,9 +38,7 @@ def features_of(blocks: list[Block]) -> np.ndarray:
     for row, block in zip(rows, blocks):
         words = block.text.count(" ") + 1
         links = block.linked / len(block.text)
-        found = ["any", *(f"in {t}" for t in set(block.tags) if f"in {t}" in _PLACE)]
-        if block.names.strip():
-            found += [f"named {kind}" for kind, pattern in _NAMES.items() if pattern.search(block.names)]
+        found = ["any", *(f"in {t}" for t in block.tags), *(f"named {kind}" for kind in block.names)]
         found.append("1-3 words" if words < 4 else "4-9 words" if words < 10 else "10-24 words" if words < 25 else "25 words or more")
         if links > 0:
             found.append("all links" if links > 0.9 else "half links" if links > 0.4 else "some links")

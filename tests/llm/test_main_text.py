@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
 from itertools import product
 
 import numpy as np
+import pytest
 
 from cabtrail.llm.html_blocks import blocks_of
 from cabtrail.llm.html_training import labelled_pages
@@ -23,6 +25,22 @@ def test_article_alone_is_left():
     assert main_text_of(PAGE, default_model()) == text
 
 
+def test_apostrophes_in_values_without_quotes():
+    page = "<article><p title=don't>First paragraph of text.</p><p class = 'a > b'>It's the second one.</p></article>"
+    assert main_text_of(page, default_model()) == "First paragraph of text.\nIt's the second one."
+
+
+@pytest.mark.parametrize(
+    "part", ['<a="', "<a ", '<a x=">"', "<!-- ", "<div>x", "<", "<a", 'id="', "</p", "<b><!--x-->"], ids=lambda part: repr(part)
+)
+def test_broken_pages_take_time_by_their_length(part):
+    # pages made up for the test
+    for end in ("", ">", "<!--"):
+        page, began = part * (1_000_000 // len(part)) + end, time.process_time()
+        blocks_of(page)
+        assert time.process_time() - began < 10
+
+
 def test_held_out_pages():
     right = total = 0
     for html, main in labelled_pages(100, seed=99):
