@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabtrail.llm import exact_dedup, minhash_dedup, packing, personal_data, quality_classifier
 from cabtrail.llm.queries import quality_labels
 from cabtrail.sources.tables import read_table
-from cabtrail.sources.workdir import materialize
+from cabtrail.sources.workdir import materialize, temporary_tables
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +50,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` table of ``sf_dir``, each written to
-    the shared work folder and read again."""
+    the shared work folder and read again.  Only the last result stays there."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+    with temporary_tables(spark):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}", result=name == STAGES[-1][0])
     return docs
