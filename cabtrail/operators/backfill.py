@@ -74,3 +74,18 @@ def distinct_new_contents(fact: DataFrame, backfill: DataFrame, content: list[st
     typed = conform(backfill, fact.schema)
     fresh = new_backfill_rows(fact, typed, content)
     return conform(fresh.groupBy(*content).agg(F.min("source_file").alias("source_file")), fact.schema)
+
+
+def one_copy_each(trips: DataFrame, delivery: str, content: list[str] | None = None) -> DataFrame:
+    """One row of every set of trips with equal content, without ``delivery``.
+
+    The copy of the smallest ``delivery`` stays, then that of the smallest
+    ``source_file``, then a cancelled one before one that is not or not known to be.
+    Tasks send one copy of a trip at most, so a trip that came very often is no
+    burden.
+    """
+    columns = [c for c in trips.columns if c != delivery]
+    cancelled = F.when(F.col("is_cancelled"), 0).when(~F.col("is_cancelled"), 1).otherwise(2)
+    order = F.struct(F.col(delivery), "source_file", cancelled)
+    key = content_key(trips, content or TRIP_CONTENT_COLUMNS).alias(CONTENT_KEY)
+    return trips.groupBy(key).agg(F.min_by(F.struct(*columns), order).alias("trip")).select("trip.*")

@@ -131,3 +131,44 @@ def incremental_month_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact.write_partitioned_by_month(read_trips(spark, tables_dir), target)
     fact.replace_month(spark, target, read_backfill(spark, tables_dir), INCREMENTAL_MONTH)
     return fact.read_fact_table(spark, target)
+
+
+FACT_TABLE_UPKEEP_SQL = f"""
+WITH fact AS ({BACKFILL_MERGE_SQL})
+SELECT {_ALL}, CAST(month(tpep_dropoff_datetime) AS INT) AS month FROM fact
+WHERE tpep_dropoff_datetime IS NULL OR month(tpep_dropoff_datetime) <> {INCREMENTAL_MONTH}
+UNION ALL
+SELECT {_ALL}, CAST(month(tpep_dropoff_datetime) AS INT) AS month FROM ({_BACKFILL_TYPED}) b
+WHERE month(tpep_dropoff_datetime) = {INCREMENTAL_MONTH}
+"""
+
+TRUSTED_FACT_TABLE_SQL = f"""
+WITH arrived AS (SELECT {_ALL}, 0 AS delivery FROM taxi_trips UNION ALL SELECT {_ALL}, 1 FROM ({_BACKFILL_TYPED}) b),
+placed AS (
+  SELECT * FROM arrived
+  WHERE tpep_dropoff_datetime >= tpep_pickup_datetime AND trip_distance >= 0 AND year(tpep_dropoff_datetime) = 2022
+    AND DOLocationID IN (SELECT LocationID FROM taxi_zones)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY {", ".join(_CONTENT)}
+    ORDER BY delivery, source_file, CASE WHEN is_cancelled THEN 0 WHEN NOT is_cancelled THEN 1 ELSE 2 END) AS copy
+  FROM placed)
+SELECT {_ALL}, CAST(month(tpep_dropoff_datetime) AS INT) AS month FROM ranked WHERE copy = 1
+"""
+
+
+def fact_table_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The month-partitioned fact table after the backfill's new trips were added
+    and December was replaced by its new delivery."""
+    target = workdir.fresh_dir(spark, "upkeep")
+    backfill = read_backfill(spark, tables_dir)
+    fact.write_partitioned_by_month(read_trips(spark, tables_dir), target)
+    fact.merge_backfill_into(spark, target, backfill)
+    fact.replace_month(spark, target, backfill, INCREMENTAL_MONTH)
+    return fact.read_fact_table(spark, target)
+
+
+def trusted_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per placeable trip of all deliveries; the others are quarantined."""
+    target = workdir.fresh_dir(spark, "trusted")
+    deliveries = [read_trips(spark, tables_dir), read_backfill(spark, tables_dir)]
+    return spark.read.parquet(fact.build_trusted_table(spark, deliveries, read_zones(spark, tables_dir), target))

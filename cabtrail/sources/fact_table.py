@@ -18,17 +18,18 @@ table.  None of these functions collects rows to the driver.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrail.functions.columns import dropoff_month
-from cabtrail.operators.backfill import new_backfill_rows
+from cabtrail.operators.backfill import new_backfill_rows, one_copy_each
 from cabtrail.operators.quality import tag_quarantine
 from cabtrail.sources import landing, tablestore
 from cabtrail.sources.schema import conform, union_deliveries, unified_schema
-from cabtrail.sources.workdir import materialize
+from cabtrail.sources.workdir import materialize, temporary_tables
 
 MONTH_PARTITION = "month"
 
@@ -117,9 +118,9 @@ def merge_backfill_into(spark: SparkSession, table: str, backfill: DataFrame) ->
     Only the fact rows of the backfill's months are compared, which in a
     month-partitioned table are the only ones read.
     Existing rows are not rewritten, and in a month-partitioned table the new
-    rows go into the folder of their own month.  Running it again with the same
-    backfill adds no rows, so a stopped run is simply restarted.  Returns
-    ``table``.
+    rows go into the folder of their own month.  All new rows are added in one
+    step, so a stopped run adds all or none of them, and running it again with the
+    same backfill adds none.  Returns ``table``.
     """
     current = read_fact_table(spark, table)
     by_month = MONTH_PARTITION in current.columns
@@ -128,11 +129,10 @@ def merge_backfill_into(spark: SparkSession, table: str, backfill: DataFrame) ->
     months = [r["m"] for r in conform(backfill, trips.schema).select(dropoff_month().alias("m")).distinct().collect()]
     month = F.col(MONTH_PARTITION) if by_month else dropoff_month()
     concerned = F.coalesce(month, F.lit(0)).isin([m or 0 for m in months])
-    added = materialize(new_backfill_rows(current.where(concerned).drop(MONTH_PARTITION), backfill), "new-backfill-rows")
+    added = new_backfill_rows(current.where(concerned).drop(MONTH_PARTITION), backfill)
     if by_month:
-        with_month(added).hint("rebalance", MONTH_PARTITION).write.mode("append").partitionBy(MONTH_PARTITION).parquet(table)
-    else:
-        added.write.mode("append").parquet(table)
+        added = with_month(added).hint("rebalance", MONTH_PARTITION)
+    tablestore.change_table(spark, table, added, [MONTH_PARTITION] if by_month else [], {})
     return table
 
 
@@ -157,17 +157,17 @@ def replace_month(spark: SparkSession, table: str, delivery: DataFrame, month: i
     """Replace the folder of ``month`` in a month-partitioned table with the
     delivery's rows of that month.
 
-    Only the ``month=<m>`` folder is replaced, by renaming; the other months
+    Only the ``month=<m>`` folder is replaced; the other months
     keep their files.  It is replaced even when the delivery has no rows for
-    the month, and running it again gives the same table, so a stopped run
-    is simply restarted.  The month's rows are rebalanced before writing so
+    the month, and running it again gives the same table.  A stopped run leaves
+    the old month or the new one.  The month's rows are rebalanced before writing so
     the folder gets files of a useful size, not one per scan task.
     """
     columns = read_fact_table(spark, table).drop(MONTH_PARTITION)
     typed = conform(delivery, unified_schema([columns.limit(0), delivery.limit(0)]))
     typed = conform(typed, columns.schema)
     rows = typed.where(dropoff_month() == F.lit(month)).hint("rebalance")
-    tablestore.replace_table(rows, f"{table.rstrip('/')}/{MONTH_PARTITION}={month}")
+    tablestore.change_table(spark, table, None, [], {f"{MONTH_PARTITION}={month}": rows})
 
 
 def split_quarantine(
@@ -183,3 +183,34 @@ def split_quarantine(
     clean = tablestore.replace_table(tagged.where(F.col("reason").isNull()).drop("reason"), fact_target)
     held = tablestore.replace_table(tagged.where(F.col("reason").isNotNull()).hint("rebalance"), quarantine_target)
     return clean, held
+
+
+def build_trusted_table(spark: SparkSession, deliveries: list[DataFrame], zones: DataFrame, target: str, year: int = 2022) -> str:
+    """One row per placeable trip of all ``deliveries``, earlier ones first, in
+    ``target/trips``, partitioned by month; returns that path.
+
+    ``target/quarantine`` has the rows that cannot be placed, each with its reason,
+    and ``target/counts`` one row of ``input_rows``, ``kept_rows``,
+    ``quarantined_rows`` and ``dropped_copies``.  The three are replaced together:
+    a stopped run leaves the earlier ones or the new ones.  Delivering a row again
+    changes no trip.
+    """
+    schema = unified_schema(deliveries)
+    ranked = [conform(d, schema).withColumn("_delivery", F.lit(n)) for n, d in enumerate(deliveries)]
+    arrived = tag_quarantine(reduce(DataFrame.unionByName, ranked), zones, year)
+    tablestore.finish_swap(spark, target)
+    staged = tablestore.staging_folder(spark, target)
+    with temporary_tables(spark):
+        seen, kept = Observation(), Observation()
+        rows = F.count(F.lit(1)).alias("rows")
+        tagged = materialize(arrived.observe(seen, rows, F.count("reason").alias("held")), "tagged-trips")
+        held = tagged.where(F.col("reason").isNotNull()).drop("_delivery")
+        held.hint("rebalance").write.parquet(f"{staged}/quarantine")
+        trips = with_month(one_copy_each(tagged.where(F.col("reason").isNull()).drop("reason"), "_delivery"))
+        trips.observe(kept, rows).hint("rebalance", MONTH_PARTITION).write.partitionBy(MONTH_PARTITION).parquet(f"{staged}/trips")
+        counts = (seen.get["rows"], kept.get["rows"], seen.get["held"])
+        columns = "input_rows long, kept_rows long, quarantined_rows long, dropped_copies long"
+        report = spark.createDataFrame([(*counts, counts[0] - counts[1] - counts[2])], columns)
+        report.coalesce(1).write.parquet(f"{staged}/counts")
+    tablestore.publish_folder(spark, staged, target)
+    return f"{target}/trips"

@@ -18,6 +18,8 @@ A folder can be loaded when it has data files and no rejected ones.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,3 +107,33 @@ def loadable_files(spark: SparkSession, root: str) -> list[str]:
     if not paths:
         raise FileNotFoundError(f"no Parquet data files under {root}")
     return sorted(paths)
+
+
+def load_reconciliation(listing: DataFrame, loads: dict[str, DataFrame]) -> DataFrame:
+    """Compare the landing ``listing`` with the rows that each table got from every
+    file.
+
+    One row per path that is listed or named by a row's ``source_file``, with a row
+    count ``<name>`` for each of ``loads`` and a ``status``: ``loaded`` and
+    ``missing`` data files, other entries ``unexpected`` with rows and ``ignored``
+    without, and ``unlisted`` paths.  Rows are counted per file before anything is
+    compared.
+    """
+    is_data = entry_status(F.col("file_name"), F.col("size_bytes")) == "data"
+    none = {name: F.lit(0).cast("long").alias(name) for name in loads}
+    parts = [listing.select("path", "size_bytes", is_data.alias("data"), F.lit(True).alias("listed"), *none.values())]
+    for name, rows in loads.items():
+        counts = none | {name: F.count(F.lit(1)).alias(name)}
+        unknown = (F.lit(None).cast("long").alias("size_bytes"), F.lit(False).alias("data"), F.lit(False).alias("listed"))
+        counted = rows.groupBy(F.col("source_file").alias("path")).agg(counts[name])
+        parts.append(counted.select("path", *unknown, *(F.col(name) if n == name else none[n] for n in loads)))
+    together = reduce(DataFrame.unionByName, parts).groupBy("path").agg(
+        F.max("size_bytes").alias("size_bytes"), F.max("data").alias("data"), F.max("listed").alias("listed"), *(F.sum(n).alias(n) for n in loads)
+    )
+    has_rows = reduce(Column.__add__, map(F.col, loads)) > 0
+    status = (
+        F.when(~F.col("listed"), "unlisted")
+        .when(F.col("data"), F.when(has_rows, "loaded").otherwise("missing"))
+        .otherwise(F.when(has_rows, "unexpected").otherwise("ignored"))
+    )
+    return together.select("path", "size_bytes", *loads, status.alias("status"))

@@ -5,15 +5,19 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabtrail.plans import loading as plans
 from cabtrail.sources import fact_table as fact
+from cabtrail.sources import tablestore
 from cabtrail.sources.schema import SchemaConflict
-from cabtrail.sources.tables import read_backfill, read_trips
+from cabtrail.sources.tables import read_backfill, read_trips, read_zones
 from conftest import assert_rows_equal, duck, duck_rows, spark_rows, tables_dir
 
 CASES = [
     (plans.load_fact_table, plans.LOAD_FACT_TABLE_SQL),
+    (plans.fact_table_upkeep, plans.FACT_TABLE_UPKEEP_SQL),
+    (plans.trusted_fact_table, plans.TRUSTED_FACT_TABLE_SQL),
     (plans.deduplicated_trips, plans.DEDUPLICATED_TRIPS_SQL),
     (plans.quarantine_trips, plans.QUARANTINE_TRIPS_SQL),
     (plans.backfill_resend_report, plans.BACKFILL_RESEND_REPORT_SQL),
@@ -226,3 +230,32 @@ def test_drifted_files_inside_one_landing_folder(spark, scratch):
     assert dict(df.dtypes) == {"VendorID": "bigint", "fare_amount": "double", "store_and_fwd_flag": "string"}
     got = sorted((r["VendorID"], r["fare_amount"], r["store_and_fwd_flag"]) for r in df.collect())
     assert got == [(1, 5.0, None), (2, 7.5, None), (3, 2.0, "Y")]
+
+
+def test_trusted_table_counts_every_row_and_ignores_redelivery(spark, scratch):
+    folder, target = tables_dir("odd"), os.path.join(scratch, "trusted")
+    deliveries, zones = [read_trips(spark, folder), read_backfill(spark, folder)], read_zones(spark, folder)
+    read = lambda name: spark.read.parquet(f"{target}/{name}")
+    fact.build_trusted_table(spark, deliveries, zones, target)
+    trips, counts = sorted(map(tuple, read("trips").collect()), key=repr), read("counts").first()
+    assert counts["input_rows"] == sum(d.count() for d in deliveries)
+    assert counts["kept_rows"] == len(trips) and counts["quarantined_rows"] == read("quarantine").count()
+    assert counts["input_rows"] == counts["kept_rows"] + counts["quarantined_rows"] + counts["dropped_copies"]
+    fact.build_trusted_table(spark, [*deliveries, deliveries[1]], zones, target)
+    assert sorted(map(tuple, read("trips").collect()), key=repr) == trips
+
+
+def test_a_merge_stopped_before_its_step_is_valid_adds_all_rows_when_run_again(spark, scratch, monkeypatch):
+    target = os.path.join(scratch, "fact")
+    trips = read_trips(spark, tables_dir("sf0.001")).limit(50)
+    fact.write_partitioned_by_month(trips, target)
+    new = trips.limit(1).withColumn("fare_amount", F.lit(4321.0)).drop("is_cancelled")
+    backfill = new.unionByName(new)  # two equal new trips
+    with monkeypatch.context() as patch:
+        patch.setattr(tablestore, "_rename", lambda *paths: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            fact.merge_backfill_into(spark, target, backfill)
+    assert fact.read_fact_table(spark, target).count() == 50
+    for _ in range(2):
+        fact.merge_backfill_into(spark, target, backfill)
+        assert fact.read_fact_table(spark, target).count() == 52
