@@ -71,7 +71,7 @@ def money_text(c: Column) -> Column:
 
 
 def plain_number_text(c: Column) -> Column:
-    """A double as plain decimal text: shortest digits, no exponent, no
-    needless zeros (40, 10975038.979999885); 'n/a' for NULL."""
-    return F.coalesce(F.call_function("format_number", c, F.lit("0." + "#" * 40)), F.lit("n/a"))
+    """A double as plain decimal text: shortest digits, no exponent, one decimal
+    at least (40.0, 10975038.979999885); 'n/a' for NULL."""
+    return F.coalesce(F.call_function("format_number", c, F.lit("0.0" + "#" * 39)), F.lit("n/a"))
 

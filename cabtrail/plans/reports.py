@@ -68,7 +68,7 @@ lines AS (
   UNION ALL SELECT 2, month, 1, vendor_id IS NULL, coalesce(vendor_id, 0),
          'Id agencia: ' || coalesce(CAST(vendor_id AS VARCHAR), 'n/a') || ' Ganho medio por milha: ' || {_money('e')}
          || '$ Ganho medio por milha com CC: ' || {_money('f')} || '$ Distancia total percorrida: '
-         || coalesce(regexp_replace(CAST(d AS VARCHAR), '\\.?0+$', ''), 'n/a')
+         || coalesce(regexp_replace(CAST(d AS VARCHAR), '(\\.[0-9]+?)0+$', '\\1'), 'n/a')
   FROM vm
   UNION ALL SELECT 2, month, 2, 0, 0, '' FROM month_names)
 SELECT CAST(row_number() OVER (ORDER BY s, m, sub, vnull, v) AS INT) AS line_no, line FROM lines

@@ -71,7 +71,7 @@ def test_number_formats(spark):
     assert [m for m, _ in got] == [
         "2.67", "0.12", "46.8", "3.0", "-12.2", "10975038.98", "40.0", "0.38", "n/a", "21.12", "1.0"
     ]
-    assert [d for _, d in got][:8] == ["2.675", "0.125", "46.8", "3", "-12.2", "10975038.979999885", "40", "0.375"]
+    assert [d for _, d in got][:8] == ["2.675", "0.125", "46.8", "3.0", "-12.2", "10975038.979999885", "40.0", "0.375"]
 
 
 def test_earnings_report_edge_rows(spark):
@@ -91,6 +91,6 @@ def test_earnings_report_edge_rows(spark):
     assert lines[0] == "Ganho medio geral no ano por milha: 3.04$ Com taxa de CC: 3.04$."
     assert lines[2].startswith("Id Agencia 1 Total de viagens: 1 Ganho medio: 14.0$ Ganho medio com taxa CC: 14.2$")
     assert lines[4].startswith("Id Agencia n/a Total de viagens: 1")
-    assert "Id agencia: n/a Ganho medio por milha: 0.12$ Ganho medio por milha com CC: 0.12$ Distancia total percorrida: 8" in lines
-    assert "Id agencia: 6 Ganho medio por milha: 2.67$ Ganho medio por milha com CC: 2.67$ Distancia total percorrida: 40" in lines
+    assert "Id agencia: n/a Ganho medio por milha: 0.12$ Ganho medio por milha com CC: 0.12$ Distancia total percorrida: 8.0" in lines
+    assert "Id agencia: 6 Ganho medio por milha: 2.67$ Ganho medio por milha com CC: 2.67$ Distancia total percorrida: 40.0" in lines
     assert len(lines) == 7 + 12 * 2 + 3
