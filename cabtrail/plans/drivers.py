@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabtrail.operators import drivers as drv
+from cabtrail.operators import shifts
 from cabtrail.sources.tables import read_trips
 
 # Earnings with the 2% card fee charged on the fare of card trips.
@@ -159,3 +160,44 @@ def driver_cancellation_profile(spark: SparkSession, tables_dir: str) -> DataFra
 def driver_activity_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per driver and month: working days, trips and trips per working day."""
     return drv.driver_activity_days(read_trips(spark, tables_dir))
+
+
+DRIVER_SHIFTS_SQL = """
+WITH used AS (SELECT driver_id, tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d, trip_distance, total_amount FROM taxi_trips
+  WHERE driver_id IS NOT NULL AND tpep_dropoff_datetime >= tpep_pickup_datetime AND tpep_dropoff_datetime <= tpep_pickup_datetime + INTERVAL 24 HOUR),
+marked AS (SELECT *, CASE WHEN p <= max(d) OVER before + INTERVAL 4 HOUR THEN 0 ELSE 1 END AS begins FROM used
+  WINDOW before AS (PARTITION BY driver_id ORDER BY p, d ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY driver_id ORDER BY p, d ROWS UNBOUNDED PRECEDING) AS shift FROM marked)
+SELECT driver_id, min(p), max(d), count(*), sum(trip_distance), sum(total_amount), sum(total_amount) / nullif(epoch(max(d) - min(p)) / 3600.0, 0)
+FROM numbered GROUP BY driver_id, shift
+"""
+
+WAIT_AFTER_DROPOFF_SQL = """
+WITH used AS (SELECT driver_id, tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d, DOLocationID AS zone FROM taxi_trips
+  WHERE driver_id IS NOT NULL AND tpep_dropoff_datetime >= tpep_pickup_datetime AND tpep_dropoff_datetime <= tpep_pickup_datetime + INTERVAL 24 HOUR),
+waits AS (SELECT zone, (SELECT epoch(min(o.p) - u.d) / 60.0 FROM used o WHERE o.driver_id = u.driver_id AND o.p > u.p AND o.p >= u.d AND o.p <= u.d + INTERVAL 4 HOUR) AS wait FROM used u)
+SELECT zone, count(*), count(wait), count(wait) / count(*), avg(wait) FROM waits GROUP BY zone
+"""
+
+SIMULTANEOUS_DRIVER_TRIPS_SQL = """
+WITH used AS (SELECT driver_id, tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d, row_number() OVER () AS n FROM (SELECT DISTINCT * FROM taxi_trips)
+  WHERE driver_id IS NOT NULL AND tpep_dropoff_datetime > tpep_pickup_datetime),
+met AS (SELECT u.driver_id, u.n, count(*) FILTER (WHERE o.n <> u.n) AS others, count(*) FILTER (WHERE o.p <= u.p) AS at_start
+  FROM used u JOIN used o ON o.driver_id = u.driver_id AND o.p < u.d AND u.p < o.d GROUP BY u.driver_id, u.n)
+SELECT driver_id, count(*), count(*) FILTER (WHERE others > 0), max(at_start) FROM met GROUP BY driver_id
+"""
+
+
+def driver_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Working shifts of every driver, with earnings per hour."""
+    return shifts.driver_shifts(read_trips(spark, tables_dir))
+
+
+def wait_after_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per drop-off zone, how often and how soon drivers find their next trip."""
+    return shifts.wait_after_dropoff(read_trips(spark, tables_dir))
+
+
+def simultaneous_driver_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers recorded on several trips at once."""
+    return shifts.simultaneous_driver_trips(read_trips(spark, tables_dir))

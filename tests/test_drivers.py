@@ -18,6 +18,9 @@ CASES = [
     (plans.cancellation_rate_by_month, plans.CANCELLATION_RATE_BY_MONTH_SQL),
     (plans.driver_cancellation_profile, plans.DRIVER_CANCELLATION_PROFILE_SQL),
     (plans.driver_activity_days, plans.DRIVER_ACTIVITY_DAYS_SQL),
+    (plans.driver_shifts, plans.DRIVER_SHIFTS_SQL),
+    (plans.wait_after_dropoff, plans.WAIT_AFTER_DROPOFF_SQL),
+    (plans.simultaneous_driver_trips, plans.SIMULTANEOUS_DRIVER_TRIPS_SQL),
 ]
 
 
