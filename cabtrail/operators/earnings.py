@@ -11,6 +11,7 @@ holds a large share of the trips is combined map-side.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -224,3 +225,43 @@ def vendor_fee_by_month(trips: DataFrame, fee_rate: float = CARD_FEE_RATE) -> Da
         "fee_total",
         ratio("fee_total", "total_earnings").alias("fee_share"),
     )
+
+
+def earnings_without_suspect_trips(trips: DataFrame, long_miles: float = 100.0) -> DataFrame:
+    """Overall earnings per mile without each kind of suspect trip, and without all.
+
+    Every kind but repeated rows is told by the row itself, so trips are added up by
+    which kinds they are, once with all copies and once with one copy of each row.
+    The seven answers come from these few sums.
+    """
+    distance = F.col("trip_distance")
+    kinds = {
+        "cancelled": F.col("is_cancelled"),
+        "refunds": F.col("total_amount") < 0,
+        "no_distance": distance.isNull() | (distance <= 0),
+        "long_distance": distance > long_miles,
+    }
+    known = {kind: F.coalesce(test, F.lit(False)).alias(kind) for kind, test in kinds.items()}
+    values = {"distance": distance, "earnings": F.col("total_amount"), "with_fee": card_fee_total()}
+    rows = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies"))
+    weights = {"every": F.col("copies"), "once": F.lit(1)}
+    sums = [F.sum(w).alias(f"{name}_rows") for name, w in weights.items()]
+    sums += [F.sum(v * w).alias(f"{name}_{value}") for name, w in weights.items() for value, v in values.items()]
+    groups = rows.groupBy(*known.values()).agg(*sums)
+
+    def left_out(name: str, weight: str, stays: Column) -> Column:
+        columns = [F.when(stays, F.col(f"{weight}_{value}")).alias(value) for value in ("rows", *values)]
+        return F.struct(F.lit(name).alias("left_out"), F.col("every_rows"), *columns)
+
+    answers = [left_out("none", "every", F.lit(True)), left_out("repeats", "once", F.lit(True))]
+    answers += [left_out(kind, "every", ~F.col(kind)) for kind in kinds]
+    answers += [left_out("all", "once", ~reduce(Column.__or__, map(F.col, kinds)))]
+    return (
+        groups.select(F.inline(F.array(*answers)))
+        .groupBy("left_out")
+        .agg(
+            (F.sum("every_rows") - F.coalesce(F.sum("rows"), F.lit(0))).alias("removed_trips"),
+            ratio(F.sum("earnings"), F.sum("distance")).alias("earnings_per_mile"),
+            ratio(F.sum("with_fee"), F.sum("distance")).alias("earnings_per_mile_with_fee"),
+        )
+    )

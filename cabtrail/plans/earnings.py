@@ -191,3 +191,34 @@ def zone_month_earnings_per_mile(spark: SparkSession, tables_dir: str) -> DataFr
 def vendor_fee_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per drop-off month and vendor: card trips and the card-fee total."""
     return ern.vendor_fee_by_month(read_trips(spark, tables_dir))
+
+
+def earnings_without_suspect_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overall earnings per mile when each kind of suspect trip is left out."""
+    return ern.earnings_without_suspect_trips(read_trips(spark, tables_dir))
+
+
+_SUSPECT = {
+    "cancelled": "coalesce(is_cancelled, false)",
+    "refunds": "coalesce(total_amount < 0, false)",
+    "no_distance": "(trip_distance IS NULL OR trip_distance <= 0)",
+    "long_distance": "coalesce(trip_distance > 100, false)",
+}
+
+
+def _without(name: str, table: str, where: str) -> str:
+    return f"""
+SELECT '{name}' AS left_out, CAST((SELECT count(*) FROM taxi_trips) - count(*) AS BIGINT) AS removed_trips,
+       sum(total_amount) / nullif(sum(trip_distance), 0) AS earnings_per_mile,
+       sum({_F}) / nullif(sum(trip_distance), 0) AS earnings_per_mile_with_fee
+FROM {table} WHERE {where}"""
+
+
+EARNINGS_WITHOUT_SUSPECT_TRIPS_SQL = " UNION ALL ".join(
+    [
+        _without("none", "taxi_trips", "true"),
+        _without("repeats", "(SELECT DISTINCT * FROM taxi_trips)", "true"),
+        *(_without(kind, "taxi_trips", f"NOT {test}") for kind, test in _SUSPECT.items()),
+        _without("all", "(SELECT DISTINCT * FROM taxi_trips)", f"NOT ({' OR '.join(_SUSPECT.values())})"),
+    ]
+)

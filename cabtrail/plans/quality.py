@@ -149,3 +149,22 @@ def landing_folder_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schema_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trip column: its type in each delivery and the unified type."""
     return _schema_alignment(spark, read_trips(spark, tables_dir), read_backfill(spark, tables_dir))
+
+
+LOAD_RECONCILIATION_SQL = """
+WITH t AS (SELECT source_file AS path, count(*) AS n FROM taxi_trips GROUP BY 1),
+b AS (SELECT source_file AS path, count(*) AS n FROM trip_backfill GROUP BY 1),
+paths AS (SELECT path FROM landing_files UNION SELECT path FROM t UNION SELECT path FROM b)
+SELECT p.path, l.size_bytes, CAST(coalesce(t.n, 0) AS BIGINT) AS trip_rows, CAST(coalesce(b.n, 0) AS BIGINT) AS backfill_rows,
+       CASE WHEN l.path IS NULL THEN 'unlisted'
+            WHEN ends_with(l.file_name, '.parquet') AND NOT starts_with(l.file_name, '_') AND NOT starts_with(l.file_name, '.') AND l.size_bytes > 0
+            THEN CASE WHEN t.n IS NULL AND b.n IS NULL THEN 'missing' ELSE 'loaded' END
+            WHEN t.n IS NULL AND b.n IS NULL THEN 'ignored' ELSE 'unexpected' END AS status
+FROM paths p LEFT JOIN landing_files l ON p.path = l.path LEFT JOIN t ON p.path = t.path LEFT JOIN b ON p.path = b.path
+"""
+
+
+def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which listed files were loaded or are missing, and which were never listed."""
+    loads = {"trip_rows": read_trips(spark, tables_dir), "backfill_rows": read_backfill(spark, tables_dir)}
+    return landing.load_reconciliation(read_landing(spark, tables_dir), loads)

@@ -12,6 +12,7 @@ from conftest import assert_rows_equal, duck, duck_rows, spark_rows, tables_dir
 
 CASES = [
     (plans.card_fee, plans.CARD_FEE_SQL),
+    (plans.earnings_without_suspect_trips, plans.EARNINGS_WITHOUT_SUSPECT_TRIPS_SQL),
     (plans.overall_totals, plans.OVERALL_TOTALS_SQL),
     (plans.overall_earnings_per_mile, plans.OVERALL_EARNINGS_PER_MILE_SQL),
     (plans.vendor_totals, plans.VENDOR_TOTALS_SQL),

@@ -9,6 +9,7 @@ from conftest import assert_rows_equal, duck, duck_rows, spark_rows, tables_dir
 
 CASES = [
     (plans.trips_by_year_month, plans.TRIPS_BY_YEAR_MONTH_SQL),
+    (plans.load_reconciliation, plans.LOAD_RECONCILIATION_SQL),
     (plans.unknown_zone_trips, plans.UNKNOWN_ZONE_TRIPS_SQL),
     (plans.trip_quality_profile, plans.TRIP_QUALITY_PROFILE_SQL),
     (plans.late_rows_by_file, plans.LATE_ROWS_BY_FILE_SQL),
