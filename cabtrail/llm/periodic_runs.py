@@ -31,7 +31,10 @@ MIN_WORDS = 24
 FIRST_SCALE = 8
 GRAM = 8
 
-_TILE = pa.struct([("scale", pa.int32()), ("boundary", pa.int32()), ("first", pa.int32()), ("words", pa.binary())])
+#: Texts taken up together.
+TEXTS = 256
+
+_TILE = pa.struct([("scale", pa.int32()), ("boundary", pa.int32()), ("first", pa.int32()), ("width", pa.int32()), ("words", pa.binary())])
 _RUNS = "array<struct<start:long,length:long,period:long>>"
 
 
@@ -43,11 +46,12 @@ def _grams(words: np.ndarray) -> np.ndarray:
     return grams
 
 
-def tiles_of(words: np.ndarray) -> list[tuple[int, int, int, bytes]]:
-    """``(scale, boundary, first, words)`` of the tiles that may hold part of a
-    run; ``words`` are numbers that stand for words, and ``first`` is the place of
-    the tile's first word."""
+def tiles_of(words: np.ndarray) -> list[tuple[int, int, int, int, bytes]]:
+    """``(scale, boundary, first, width, words)`` of the tiles that may hold part of
+    a run.  ``first`` is the place of the tile's first word; ``words`` are numbers
+    that stand for words, of ``width`` bytes each."""
     n = len(words)
+    width = 2 if n <= 1 << 16 else 4
     if n < MIN_WORDS:
         return []
     grams = _grams(words)
@@ -66,8 +70,9 @@ def tiles_of(words: np.ndarray) -> list[tuple[int, int, int, bytes]]:
         seen = np.cumsum(seen)
         boundary = np.arange(0, n, scale)
         first, last = np.maximum(boundary - scale, 0), np.minimum(boundary + 3 * scale, n)
-        for k in np.flatnonzero(seen[last] > seen[first]).tolist():
-            tiles.append((scale, int(boundary[k]), int(first[k]), words[first[k] : last[k]].tobytes()))
+        fits = np.maximum(last - least - GRAM + 1, first)  # from here on the words cannot recur inside the tile
+        for k in np.flatnonzero(seen[fits] > seen[first]).tolist():
+            tiles.append((scale, int(boundary[k]), int(first[k]), width, words[first[k] : last[k]].astype(f"u{width}").tobytes()))
         scale *= 2
     return tiles
 
@@ -109,7 +114,7 @@ def pieces_of(scale: int, boundary: int, first: int, words: list[int]) -> list[t
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole.slice(first, TEXTS) for whole in batches for first in range(0, len(whole), TEXTS)):
         texts, counts, tiles = [], [], []
         for text in batch.column("text").cast(pa.large_binary()).to_pylist():
             words, numbers = (text or b"").split(), {}
@@ -128,8 +133,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
-        for row, scale, boundary, first, words in zip(*(column.to_pylist() for column in batch.columns)):
-            words = np.frombuffer(words, dtype=np.int32).tolist()
+        for row, scale, boundary, first, width, words in zip(*(column.to_pylist() for column in batch.columns)):
+            words = np.frombuffer(words, dtype=f"u{width}").tolist()
             found += ((row, *piece) for piece in pieces_of(scale, boundary, first, words))
         columns = np.array(found, dtype=np.int64).reshape(-1, 4).T
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "period", "start", "end"])
@@ -176,7 +181,7 @@ def periodic_runs(documents: DataFrame) -> DataFrame:
     """
     cut = materialize(
         documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-            _cut, "row long, doc_id long, text string, n_words long, tiles array<struct<scale:int,boundary:int,first:int,words:binary>>"
+            _cut, "row long, doc_id long, text string, n_words long, tiles array<struct<scale:int,boundary:int,first:int,width:int,words:binary>>"
         ),
         "word-tiles",
     )
