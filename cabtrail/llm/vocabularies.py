@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 class Vocabulary(NamedTuple):
     #: The token ids of a list of texts.
-    encode: Callable[[list[str]], list[list[int]]]
+    encode: Callable[[list[str]], list[Sequence[int]]]
     #: The bytes of every id; None for ids that no text has.
     bytes_of: list[bytes | None]
 
@@ -56,7 +56,7 @@ def byte_level(file: str) -> Vocabulary:
     bytes_of: list[bytes | None] = [None] * (max(ranks.values()) + 1)
     for token, n in ranks.items():
         bytes_of[n] = token
-    return Vocabulary(lambda texts: [encoding.encode_ordinary(t) for t in texts], bytes_of)
+    return Vocabulary(lambda texts: [encoding.encode_to_numpy(t, disallowed_special=()) for t in texts], bytes_of)
 
 
 @lru_cache(maxsize=2)

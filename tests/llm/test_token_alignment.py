@@ -8,7 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from cabtrail.llm.queries import byte_level_file, piece_model_file
-from cabtrail.llm.token_alignment import align_tokens, groups_of, links_of
+from cabtrail.llm.token_alignment import BOTH, ONLY_A, ONLY_B, align_tokens, groups_of, links_of
 from cabtrail.llm.vocabularies import byte_level, pieces
 
 TEXTS = [
@@ -24,15 +24,19 @@ def ranges(vocabulary, ids):
 
 
 def test_links_and_groups_of_ends():
-    a, b = [2, 5, 6, 9], [1, 2, 3, 6, 9]
-    assert groups_of(a, b) == [(1, 2), (3, 4), (4, 5)]
-    assert list(zip(*(x.tolist() for x in links_of(np.array(a), np.array(b))))) == [(0, 0), (0, 1), (1, 2), (1, 3), (2, 3), (3, 4)]
+    a, b = [2, 5, 6, 9, 12, 14], [1, 2, 3, 6, 9, 11, 14]
+    groups = groups_of(a, b)
+    assert groups == ([1, 3, 4, 6], [2, 4, 5, 7])
+    links = [(0, 0), (0, 1), (1, 2), (1, 3), (2, 3), (3, 4), (4, 5), (4, 6), (5, 6)]
+    *found, steps = (x.tolist() for x in links_of(np.array(a), np.array(b), groups))
+    assert list(zip(*found)) == links
+    assert steps == [BOTH, ONLY_B, BOTH, ONLY_B, ONLY_A, BOTH, BOTH, ONLY_B, ONLY_A]
 
 
 def test_byte_level_ids_equal_the_file_format_s_own_library():
     own = Tokenizer.from_file(byte_level_file())
     own.encode_special_tokens = True
-    assert byte_level(byte_level_file()).encode(TEXTS) == [own.encode(t, add_special_tokens=False).ids for t in TEXTS]
+    assert [ids.tolist() for ids in byte_level(byte_level_file()).encode(TEXTS)] == [own.encode(t, add_special_tokens=False).ids for t in TEXTS]
 
 
 def test_alignment_of_texts_and_odd_rows(spark):
@@ -41,7 +45,7 @@ def test_alignment_of_texts_and_odd_rows(spark):
     docs = spark.createDataFrame([(k, t, "x", 0) for k, t in enumerate(texts)], "doc_id long, text string, pairs string, part int")
     links, ids = {}, {}
     for k, text in enumerate(TEXTS):
-        ids[k] = a.encode([" " + text])[0], b.encode([text])[0]
+        ids[k] = a.encode([" " + text])[0].tolist(), b.encode([text])[0]
         sides = ranges(a, ids[k][0]), ranges(b, ids[k][1])
         links[k] = [(m, n) for m, x in zip(ids[k][0], sides[0]) for n, y in zip(ids[k][1], sides[1]) if x[0] < y[1] and y[0] < x[1]]
     counts = Counter(pair for found in links.values() for pair in found)
