@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cabtrail.operators import reports as report_lines
-from cabtrail.plans import approximate, borders, destinations, drivers, earnings, learning, loading, quality, reports
+from cabtrail.plans import approximate, borders, destinations, drivers, earnings, learning, loading, quality, reports, rides
 from cabtrail.plans import streaming as streaming_jobs
 from cabtrail.sources import fact_table
 
@@ -31,6 +31,7 @@ JOB_MODULES = [
     earnings,
     drivers,
     quality,
+    rides,
     loading,
     borders,
     reports,

@@ -25,6 +25,7 @@ from cabtrail.functions.columns import (
     has_dropoff,
     ratio,
 )
+from cabtrail.operators.backfill import new_backfill_rows
 
 
 def earnings_sums(
@@ -265,3 +266,30 @@ def earnings_without_suspect_trips(trips: DataFrame, long_miles: float = 100.0)
             ratio(F.sum("with_fee"), F.sum("distance")).alias("earnings_per_mile_with_fee"),
         )
     )
+
+
+def backfill_restatement(trips: DataFrame, backfill: DataFrame) -> DataFrame:
+    """Monthly vendor figures before and after the backfill's new trips are added.
+
+    Both sides come from the same sums: those of ``trips``, and those plus the sums of
+    the new trips.  A vendor or month that only the backfill has had no trips before.
+    """
+    sums = vendor_month_sums(trips).withColumn("before", F.lit(True)).unionByName(
+        vendor_month_sums(new_backfill_rows(trips, backfill)).withColumn("before", F.lit(False))
+    )
+    totals = ["total_distance", "total_earnings", "total_earnings_with_fee"]
+    only = lambda name: F.when(F.col("before"), F.col(name))
+    both = sums.groupBy("month", "vendor_id").agg(
+        F.coalesce(F.sum(only("trip_count")), F.lit(0)).alias("trips_before"),
+        F.sum("trip_count").alias("trips_after"),
+        *(F.sum(only(name)).alias(f"{name}_before") for name in totals),
+        *(F.sum(name).alias(f"{name}_after") for name in totals),
+    )
+    per_mile = {"earnings_per_mile": "total_earnings", "earnings_per_mile_with_fee": "total_earnings_with_fee"}
+    return both.select(
+        "month",
+        "vendor_id",
+        "trips_before",
+        "trips_after",
+        *(ratio(f"{total}_{when}", f"total_distance_{when}").alias(f"{name}_{when}") for name, total in per_mile.items() for when in ("before", "after")),
+    )

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabtrail.operators import earnings as ern
 from cabtrail.operators.destinations import zone_labels
-from cabtrail.sources.tables import read_trips, read_zones
+from cabtrail.plans.loading import BACKFILL_MERGE_SQL
+from cabtrail.sources.tables import read_backfill, read_trips, read_zones
 
 # Earnings with the 2% card fee charged on the fare of card trips.
 _F = "CASE WHEN payment_type = 1 THEN total_amount + 0.02 * fare_amount ELSE total_amount END"
@@ -222,3 +223,22 @@ EARNINGS_WITHOUT_SUSPECT_TRIPS_SQL = " UNION ALL ".join(
         _without("all", "(SELECT DISTINCT * FROM taxi_trips)", f"NOT ({' OR '.join(_SUSPECT.values())})"),
     ]
 )
+
+
+def _monthly(table: str) -> str:
+    return f"""
+SELECT {_MONTH} AS month, VendorID AS vendor_id, count(*) AS n, sum(total_amount) / nullif(sum(trip_distance), 0) AS rate,
+       sum({_F}) / nullif(sum(trip_distance), 0) AS rate_fee
+FROM {table} WHERE tpep_dropoff_datetime IS NOT NULL GROUP BY 1, 2"""
+
+
+BACKFILL_RESTATEMENT_SQL = f"""
+WITH merged AS ({BACKFILL_MERGE_SQL}), b AS ({_monthly("taxi_trips")}), a AS ({_monthly("merged")})
+SELECT a.month, a.vendor_id, coalesce(b.n, 0) AS trips_before, a.n AS trips_after, b.rate, a.rate, b.rate_fee, a.rate_fee
+FROM a LEFT JOIN b ON a.month = b.month AND a.vendor_id IS NOT DISTINCT FROM b.vendor_id
+"""
+
+
+def backfill_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly vendor figures before and after merging the backfill."""
+    return ern.backfill_restatement(read_trips(spark, tables_dir), read_backfill(spark, tables_dir))

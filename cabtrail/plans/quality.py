@@ -168,3 +168,18 @@ def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which listed files were loaded or are missing, and which were never listed."""
     loads = {"trip_rows": read_trips(spark, tables_dir), "backfill_rows": read_backfill(spark, tables_dir)}
     return landing.load_reconciliation(read_landing(spark, tables_dir), loads)
+
+
+MONTH_DELIVERY_PROGRESS_SQL = """
+WITH days AS (
+  SELECT CAST(date_trunc('month', tpep_dropoff_datetime) AS DATE) AS month, CAST(modified_at AS DATE) AS arrival_date, count(*) AS n
+  FROM taxi_trips JOIN landing_files ON path = source_file WHERE tpep_dropoff_datetime IS NOT NULL GROUP BY 1, 2)
+SELECT month, arrival_date, CAST(arrival_date - last_day(month) AS INT) AS days_after_month, n AS new_trips,
+       CAST(sum(n) OVER so_far AS BIGINT) AS trips_so_far, sum(n) OVER so_far / sum(n) OVER (PARTITION BY month) AS share_so_far
+FROM days WINDOW so_far AS (PARTITION BY month ORDER BY arrival_date)
+"""
+
+
+def month_delivery_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How complete each month was after every day on which files with its trips came in."""
+    return landing.month_delivery_progress(read_landing(spark, tables_dir), read_trips(spark, tables_dir))

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabtrail.operators import reports as rep
+from cabtrail.operators import yearly
+from cabtrail.plans.loading import TRUSTED_FACT_TABLE_SQL
 from cabtrail.sources import workdir
-from cabtrail.sources.tables import read_months, read_trips, read_zones
+from cabtrail.sources.tables import read_backfill, read_months, read_trips, read_zones
 
 _F = "CASE WHEN payment_type = 1 THEN total_amount + 0.02 * fare_amount ELSE total_amount END"
 
@@ -89,3 +91,17 @@ def earnings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = rep.earnings_report(read_trips(spark, tables_dir), read_months(spark, tables_dir))
     target = workdir.fresh_dir(spark, "earnings-report")
     return rep.read_report(spark, rep.write_report(lines, target))
+
+
+YEARLY_REPORTS_SQL = f"""
+WITH trusted AS ({TRUSTED_FACT_TABLE_SQL})
+SELECT 'destinations' AS report, * FROM ({DESTINATION_REPORT_SQL.replace("taxi_trips", "trusted")})
+UNION ALL SELECT 'earnings', * FROM ({EARNINGS_REPORT_SQL.replace("taxi_trips", "trusted")})
+"""
+
+
+def yearly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all deliveries, set bad rows aside, drop copies and publish both reports."""
+    deliveries = [read_trips(spark, tables_dir), read_backfill(spark, tables_dir)]
+    target = workdir.fresh_dir(spark, "year")
+    return yearly.read_reports(spark, yearly.publish_year(spark, deliveries, read_zones(spark, tables_dir), read_months(spark, tables_dir), target))

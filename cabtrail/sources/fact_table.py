@@ -195,22 +195,27 @@ def build_trusted_table(spark: SparkSession, deliveries: list[DataFrame], zones:
     a stopped run leaves the earlier ones or the new ones.  Delivering a row again
     changes no trip.
     """
+    tablestore.finish_swap(spark, target)
+    staged = tablestore.staging_folder(spark, target)
+    write_trusted_tables(spark, deliveries, zones, staged, year)
+    tablestore.publish_folder(spark, staged, target)
+    return f"{target}/trips"
+
+
+def write_trusted_tables(spark: SparkSession, deliveries: list[DataFrame], zones: DataFrame, folder: str, year: int) -> None:
+    """Write the three tables of :func:`build_trusted_table` into a new ``folder``."""
     schema = unified_schema(deliveries)
     ranked = [conform(d, schema).withColumn("_delivery", F.lit(n)) for n, d in enumerate(deliveries)]
     arrived = tag_quarantine(reduce(DataFrame.unionByName, ranked), zones, year)
-    tablestore.finish_swap(spark, target)
-    staged = tablestore.staging_folder(spark, target)
     with temporary_tables(spark):
         seen, kept = Observation(), Observation()
         rows = F.count(F.lit(1)).alias("rows")
         tagged = materialize(arrived.observe(seen, rows, F.count("reason").alias("held")), "tagged-trips")
         held = tagged.where(F.col("reason").isNotNull()).drop("_delivery")
-        held.hint("rebalance").write.parquet(f"{staged}/quarantine")
+        held.hint("rebalance").write.parquet(f"{folder}/quarantine")
         trips = with_month(one_copy_each(tagged.where(F.col("reason").isNull()).drop("reason"), "_delivery"))
-        trips.observe(kept, rows).hint("rebalance", MONTH_PARTITION).write.partitionBy(MONTH_PARTITION).parquet(f"{staged}/trips")
+        trips.observe(kept, rows).hint("rebalance", MONTH_PARTITION).write.partitionBy(MONTH_PARTITION).parquet(f"{folder}/trips")
         counts = (seen.get["rows"], kept.get["rows"], seen.get["held"])
         columns = "input_rows long, kept_rows long, quarantined_rows long, dropped_copies long"
         report = spark.createDataFrame([(*counts, counts[0] - counts[1] - counts[2])], columns)
-        report.coalesce(1).write.parquet(f"{staged}/counts")
-    tablestore.publish_folder(spark, staged, target)
-    return f"{target}/trips"
+        report.coalesce(1).write.parquet(f"{folder}/counts")

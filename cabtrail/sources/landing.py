@@ -20,9 +20,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabtrail.functions.columns import DROPOFF, ratio
+
 DATA_SUFFIX = ".parquet"
 
 
@@ -137,3 +139,26 @@ def load_reconciliation(listing: DataFrame, loads: dict[str, DataFrame]) -> Data
         .otherwise(F.when(has_rows, "unexpected").otherwise("ignored"))
     )
     return together.select("path", "size_bytes", *loads, status.alias("status"))
+
+
+def month_delivery_progress(listing: DataFrame, trips: DataFrame) -> DataFrame:
+    """How much of each calendar month had arrived after every day on which files
+    with its trips came in.
+
+    A trip arrives when its file was last modified, by the ``listing``; trips of
+    unlisted files and trips without a drop-off are left out.  Trips are counted per
+    file and month before they meet the listing, so only these counts are moved.
+    """
+    arrivals = listing.groupBy(F.col("path").alias("source_file")).agg(F.to_date(F.min("modified_at")).alias("arrival_date"))
+    counts = trips.where(F.col(DROPOFF).isNotNull()).groupBy("source_file", F.trunc(DROPOFF, "month").alias("month")).count()
+    days = counts.join(arrivals.where("arrival_date IS NOT NULL"), "source_file").groupBy("month", "arrival_date").agg(F.sum("count").alias("new_trips"))
+    month = Window.partitionBy("month")
+    so_far = F.sum("new_trips").over(month.orderBy("arrival_date").rowsBetween(Window.unboundedPreceding, 0))
+    return days.select(
+        "month",
+        "arrival_date",
+        F.datediff("arrival_date", F.last_day("month")).alias("days_after_month"),
+        "new_trips",
+        so_far.alias("trips_so_far"),
+        ratio(so_far, F.sum("new_trips").over(month)).alias("share_so_far"),
+    )
