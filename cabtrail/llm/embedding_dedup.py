@@ -18,7 +18,9 @@ beyond ``BLOCK_ROWS`` vectors is cut into parts that are compared part against
 part, so no task holds more than two parts.  A pair that several tables find
 counts in the first of them only, which each task can tell from the codes, so
 pairs never leave the tasks: they emit link counts and the edges of a spanning
-forest.
+forest.  Most close pairs already met in one of the first tables, so a task
+drops them after looking at a few codes, and a large group of similar vectors
+costs little more in each further table than its cosines.
 """
 
 from __future__ import annotations
@@ -31,11 +33,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtrail.llm.blocks import BLOCK_ROWS, in_blocks
+from cabtrail.llm.blocks import in_blocks
 from cabtrail.operators.components import connected_components
 from cabtrail.sources.workdir import materialize
 
 BUCKET_ROWS = 256
+#: Vectors of one part of a bucket, and how many of them are compared at a time.
+BLOCK_ROWS, STRIPE_ROWS = 4096, 256
 MISSED = 0.02
 #: The rotations are learned on this many numbers: 62,500 vectors of 64 dimensions.
 SAMPLE_VALUES = 4_000_000
@@ -91,21 +95,43 @@ def _matrix(column: pa.Array, dimension: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _code_type(bits: int) -> type:
+    return np.uint8 if bits <= 8 else np.uint16 if bits <= 16 else np.uint32 if bits <= 32 else np.uint64
+
+
 def _encoder(mean: np.ndarray, directions: np.ndarray):
+    """Adds each vector's ``codes`` and, for the tasks that compare vectors, the same
+    numbers in as few bytes as they need."""
     tables, bits, dimension = directions.shape
     weights = 1 << np.arange(bits, dtype=np.int64)
 
     def rows(batches):
         for batch in batches:
             signs = np.tensordot(_matrix(batch.column("vector"), dimension) - mean, directions, axes=([1], [2])) >= 0
-            codes = pa.array((signs @ weights).ravel().astype(np.int64))
-            starts = pa.array(np.arange(0, len(codes) + 1, tables, dtype=np.int32))
-            yield batch.append_column("codes", pa.ListArray.from_arrays(starts, codes))
+            codes = (signs @ weights).astype(np.int64)
+            starts = pa.array(np.arange(0, codes.size + 1, tables, dtype=np.int32))
+            packed = pa.array([row.tobytes() for row in codes.astype(_code_type(bits))], pa.binary())
+            yield batch.append_column("codes", pa.ListArray.from_arrays(starts, pa.array(codes.ravel()))).append_column("packed", packed)
 
     return rows
 
 
-def _block_links(dimension: int, cosine: float):
+def _join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root``, where every row points to the smallest row of its group, after the
+    groups of the rows ``a`` and ``b`` were joined pair by pair."""
+    while True:
+        ends = np.sort([root[a], root[b]], axis=0)
+        apart = ends[0] != ends[1]
+        if not apart.any():
+            return root
+        a, b = a[apart], b[apart]
+        root = root.copy()
+        np.minimum.at(root, ends[1, apart], ends[0, apart])
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+
+
+def _block_links(dimension: int, cosine: float, bits: int):
     """Link counts and forest edges among one block's vectors."""
 
     def links(key, table):
@@ -113,21 +139,22 @@ def _block_links(dimension: int, cosine: float):
         batch = table.combine_chunks().sort_by("id").to_batches()[0]
         ids, copies, part = (batch.column(c).to_numpy() for c in ("id", "copies", "part"))
         unit = _matrix(batch.column("vector"), dimension)
-        codes = batch.column("codes").flatten().to_numpy().reshape(len(ids), -1)
+        codes = np.frombuffer(b"".join(batch.column("packed").to_pylist()), _code_type(bits)).reshape(len(ids), -1).T.copy()
         left, right = np.flatnonzero(part == first), np.flatnonzero(part == second)
-        a, b = np.nonzero(unit[left] @ unit[right].T >= cosine)
-        a, b = left[a], right[b]
-        if first == second:
-            a, b = a[a < b], b[a < b]
-        new = ~(codes[a, :number] == codes[b, :number]).any(axis=1)
-        a, b = a[new], b[new]
-        counts = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-        root = np.arange(len(ids))
-        while not np.array_equal(root[a], root[b]):
-            lower = np.minimum(root[a], root[b])
-            np.minimum.at(root, a, lower)
-            np.minimum.at(root, b, lower)
-            root = root[root]
+        counts, root = np.zeros(len(ids)), np.arange(len(ids))
+        for start in range(0, len(left), STRIPE_ROWS):
+            stripe = left[start : start + STRIPE_ROWS]
+            a, b = np.nonzero(unit[stripe] @ unit[right].T >= cosine)
+            a, b = stripe[a], right[b]
+            if first == second:
+                a, b = a[a < b], b[a < b]
+            for earlier in codes[:number]:
+                new = earlier[a] != earlier[b]
+                a, b = a[new], b[new]
+                if len(a) == 0:
+                    break
+            counts += np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+            root = _join_roots(root, a, b)
         found = counts > 0
         return pa.table({"id": ids[found], "links": counts[found].astype(np.int64), "root": ids[root[found]]})
 
@@ -164,14 +191,14 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     mean, directions = learn_codes(sample, tables, bits)
     coded = distinct.select("id", "copies", "vector")
     coded = materialize(
-        coded.mapInArrow(_encoder(mean, directions), f"{_ddl(coded)}, codes array<long>"), "vector-codes"
+        coded.mapInArrow(_encoder(mean, directions), f"{_ddl(coded)}, codes array<long>, packed binary"), "vector-codes"
     )
 
-    buckets = coded.select("*", F.posexplode("codes").alias("table", "bucket"))
+    buckets = coded.select("id", "copies", "vector", "packed", F.posexplode("codes").alias("table", "bucket"))
     blocks = in_blocks(buckets, ["table", "bucket"], BLOCK_ROWS)
     found = materialize(
         blocks.groupBy("table", "bucket", "first", "second").applyInArrow(
-            _block_links(dimension, cosine), "id long, links long, root long"
+            _block_links(dimension, cosine, bits), "id long, links long, root long"
         ),
         "vector-links",
     )

@@ -24,6 +24,7 @@ def expected(vectors, cosine=0.9):
 def test_links_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BUCKET_ROWS", 64)
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(embedding_dedup, "STRIPE_ROWS", 16)
     rng = np.random.default_rng(9)
     centres = rng.normal(size=(60, 16))
     spread = np.repeat(centres, rng.choice([1, 3, 60], 60, p=[0.5, 0.4, 0.1]), axis=0)
@@ -73,6 +74,18 @@ def test_links_among_vectors_with_a_common_direction(spark, monkeypatch):
     assert 0.96 * want <= sum(r["n_links"] for r in result) <= want
 
 
+def test_a_large_group_of_similar_vectors(spark):
+    rng = np.random.default_rng(8)
+    similar = rng.normal(size=64) + 0.3 * rng.normal(size=(6000, 64))  # cosines around 0.92
+    rows = np.concatenate([similar, rng.normal(size=(4000, 64))]).astype(np.float32)
+    found = near_vectors(spark.createDataFrame([(i, v.tolist(), 1, "x") for i, v in enumerate(rows)], VECTOR)).collect()
+    unit = rows / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    links = np.array([r["n_links"] for r in sorted(found)])
+    assert (links <= want).all() and links.sum() >= 0.98 * want.sum()
+    assert sum(r["component_id"] == 0 for r in found) >= 0.99 * (want > 0).sum()
+
+
 def test_no_usable_vectors(spark):
     assert near_vectors(spark.createDataFrame([], VECTOR)).count() == 0
     assert near_vectors(spark.createDataFrame([(1, None, 0, "")], VECTOR)).collect()[0][1:] == (0, 1, True)
