@@ -99,10 +99,8 @@ def deduplicated_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips that cannot be placed in time or space, with the first reason."""
-    base = workdir.fresh_dir(spark, "quarantine")
-    _, held = fact.split_quarantine(
-        read_trips(spark, tables_dir), read_zones(spark, tables_dir), f"{base}/fact", f"{base}/quarantine"
-    )
+    target = workdir.fresh_dir(spark, "quarantine")
+    _, held = fact.split_quarantine(read_trips(spark, tables_dir), read_zones(spark, tables_dir), target)
     return spark.read.parquet(held)
 
 

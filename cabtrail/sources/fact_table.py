@@ -170,19 +170,24 @@ def replace_month(spark: SparkSession, table: str, delivery: DataFrame, month: i
     tablestore.change_table(spark, table, None, [], {f"{MONTH_PARTITION}={month}": rows})
 
 
-def split_quarantine(
-    trips: DataFrame, zones: DataFrame, fact_target: str, quarantine_target: str, year: int = 2022
-) -> tuple[str, str]:
-    """Write clean trips to ``fact_target`` and the others, with the first
-    rule they break, to ``quarantine_target``; every row lands in exactly
-    one.  Returns the two targets.  The trips are read and tagged once, and
-    both tables are made from the tagged rows.  The quarantined rows are a small
-    share of every task, so they are rebalanced before writing to avoid one
-    small file per task."""
-    tagged = materialize(tag_quarantine(trips, zones, year), "tagged-trips")
-    clean = tablestore.replace_table(tagged.where(F.col("reason").isNull()).drop("reason"), fact_target)
-    held = tablestore.replace_table(tagged.where(F.col("reason").isNotNull()).hint("rebalance"), quarantine_target)
-    return clean, held
+def split_quarantine(trips: DataFrame, zones: DataFrame, target: str, year: int = 2022) -> tuple[str, str]:
+    """Write clean trips to ``target/fact`` and the others, with the first rule they
+    break, to ``target/quarantine``; every row lands in exactly one.
+
+    Both tables are replaced together, so a stopped run leaves the earlier two or the
+    new two.  Returns their folders.  The trips are read and tagged once.  The
+    quarantined rows are a small share of every task, so they are rebalanced before
+    writing to avoid one small file per task.
+    """
+    spark = trips.sparkSession
+    tablestore.finish_swap(spark, target)
+    staged = tablestore.staging_folder(spark, target)
+    with temporary_tables(spark):
+        tagged = materialize(tag_quarantine(trips, zones, year), "tagged-trips")
+        tagged.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{staged}/fact")
+        tagged.where(F.col("reason").isNotNull()).hint("rebalance").write.parquet(f"{staged}/quarantine")
+    tablestore.publish_folder(spark, staged, target)
+    return f"{target}/fact", f"{target}/quarantine"
 
 
 def build_trusted_table(spark: SparkSession, deliveries: list[DataFrame], zones: DataFrame, target: str, year: int = 2022) -> str:

@@ -114,12 +114,27 @@ def test_quarantine_counts_add_up(spark, scratch):
 
     folder = tables_dir("odd")
     trips = read_trips(spark, folder)
-    clean, held = fact.split_quarantine(
-        trips, read_zones(spark, folder), os.path.join(scratch, "f"), os.path.join(scratch, "q")
-    )
+    clean, held = fact.split_quarantine(trips, read_zones(spark, folder), os.path.join(scratch, "split"))
     assert spark.read.parquet(clean).count() + spark.read.parquet(held).count() == trips.count()
 
 
+def test_a_stopped_quarantine_run_leaves_both_earlier_tables(spark, scratch, monkeypatch):
+    from cabtrail.sources.tables import read_zones
+
+    folder, target = tables_dir("sf0.001"), os.path.join(scratch, "split")
+    trips, zones = read_trips(spark, folder), read_zones(spark, folder)
+    tables = fact.split_quarantine(trips, zones, target)
+    before = [spark.read.parquet(t).count() for t in tables]
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(fact.tablestore, "swap_in", stop)
+    with pytest.raises(KeyboardInterrupt):
+        fact.split_quarantine(trips.limit(10), zones, target)
+    assert [spark.read.parquet(t).count() for t in tables] == before
+
+
 def test_incremental_month_load_keeps_other_folders(spark, scratch):
     folder = tables_dir("sf0.001")
     target = os.path.join(scratch, "bymonth")
