@@ -61,3 +61,12 @@ def test_demand_forecast_beats_last_week_and_knows_no_later_trips(spark, scratch
     earlier = trips.where(F.to_date("tpep_pickup_datetime") <= F.lit(day - dt.timedelta(days=7)))
     _, again = demand.forecast_pickups(earlier, zones, first, day)
     assert all(abs(r["forecast"] - rows[r["zone_id"], day]["forecast"]) < 1e-9 for r in again.where(F.col("day") == F.lit(day)).collect())
+
+
+def test_fare_features_do_not_grow_with_the_number_of_zones(spark):
+    trips = read_trips(spark, tables_dir("sf0.001"))
+    model, _ = models.train_fare_estimator(trips)
+    assert model.stages[-1].numFeatures == 8
+    # zones above those of any training trip can be quoted too
+    elsewhere = trips.withColumns({"PULocationID": F.lit(5000).cast("long"), "DOLocationID": F.lit(None).cast("long")})
+    assert model.transform(models.trip_features(elsewhere)).where("prediction > 0").count() > 0
