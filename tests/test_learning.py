@@ -70,3 +70,10 @@ def test_fare_features_do_not_grow_with_the_number_of_zones(spark):
     # zones above those of any training trip can be quoted too
     elsewhere = trips.withColumns({"PULocationID": F.lit(5000).cast("long"), "DOLocationID": F.lit(None).cast("long")})
     assert model.transform(models.trip_features(elsewhere)).where("prediction > 0").count() > 0
+
+
+def test_training_rows_come_in_parts_of_bounded_size(spark):
+    count = 20 * models.ROWS_PER_PART
+    parts = models.in_small_parts(spark.range(0, count, numPartitions=2), count)
+    sizes = parts.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 20 and max(size for _, size in sizes) <= 1.1 * models.ROWS_PER_PART
