@@ -20,6 +20,7 @@ from cabtrail.sources.schema import conform
 from cabtrail.sources.tables import TRIP_CONTENT_COLUMNS
 
 CONTENT_KEY = "_content"
+CONTENT_HASH = "_content_hash"
 
 
 def content_key(rows: DataFrame, columns: list[str]) -> Column:
@@ -29,6 +30,22 @@ def content_key(rows: DataFrame, columns: list[str]) -> Column:
     return F.struct(*[text(c) if kinds[c] in ("double", "float") else F.col(c) for c in columns])
 
 
+def content_hash(rows: DataFrame, columns: list[str]) -> Column:
+    """A number that equal trips share, and now and then others do."""
+    kinds = dict(rows.dtypes)
+    return F.xxhash64(*[F.col(c) + F.lit(0.0) if kinds[c] in ("double", "float") else F.col(c) for c in columns])
+
+
+def dealt_by_content(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """``rows`` with ``CONTENT_HASH``, those equal in ``columns`` (or all) in one partition.
+
+    Grouping by the hash and these columns then needs no further shuffle.  It is
+    meant for trips that mostly came once: scan tasks that look for copies first keep
+    all their trips in memory, however many a task has, and drop few.
+    """
+    return rows.withColumn(CONTENT_HASH, content_hash(rows, columns or rows.columns)).repartition(CONTENT_HASH)
+
+
 def known_contents(fact: DataFrame, content: list[str]) -> DataFrame:
     """Distinct contents of the fact table, one row per key."""
     return fact.groupBy(content_key(fact, content).alias(CONTENT_KEY)).agg(F.lit(True).alias("_known"))
@@ -81,11 +98,12 @@ def one_copy_each(trips: DataFrame, delivery: str, content: list[str] | None = N
 
     The copy of the smallest ``delivery`` stays, then that of the smallest
     ``source_file``, then a cancelled one before one that is not or not known to be.
-    Tasks send one copy of a trip at most, so a trip that came very often is no
-    burden.
+    Trips are dealt out by content before they are compared, so every task holds
+    a bounded number of them, and each is sent once.
     """
     columns = [c for c in trips.columns if c != delivery]
     cancelled = F.when(F.col("is_cancelled"), 0).when(~F.col("is_cancelled"), 1).otherwise(2)
     order = F.struct(F.col(delivery), "source_file", cancelled)
+    dealt = dealt_by_content(trips, content or TRIP_CONTENT_COLUMNS)
     key = content_key(trips, content or TRIP_CONTENT_COLUMNS).alias(CONTENT_KEY)
-    return trips.groupBy(key).agg(F.min_by(F.struct(*columns), order).alias("trip")).select("trip.*")
+    return dealt.groupBy(CONTENT_HASH, key).agg(F.min_by(F.struct(*columns), order).alias("trip")).select("trip.*")

@@ -53,3 +53,17 @@ def test_hot_backfill_contents(spark):
     added = bf.new_backfill_rows(skewed, delivery)
     assert added.where(F.col("fare_amount") == 123456.0).count() == 100
     assert added.count() == bf.new_backfill_rows(skewed, backfill).count() + 100
+
+
+def _operators_before_first_shuffle(df):
+    """Operators of the plan that run on the trips as they are read."""
+    return df._jdf.queryExecution().executedPlan().toString().rpartition("Exchange hashpartitioning")[2]
+
+
+def test_scan_tasks_keep_no_trips_in_memory_to_find_copies(spark):
+    trips = read_trips(spark, tables_dir("sf0.001"))
+    jobs = [
+        bf.one_copy_each(trips.withColumn("delivery", F.lit(0)), "delivery"),
+    ]
+    for job in jobs:
+        assert "Aggregate" not in _operators_before_first_shuffle(job)
