@@ -5,8 +5,7 @@ content column (all shared columns except the file it came in), NULL equal
 to NULL.  Both sides are keyed by one struct of the content columns: struct
 equality treats NULL fields as equal.  Doubles stand in the key as text,
 because Spark rewrites double keys differently for grouping and joining and
-would shuffle the fact table once for each; so its distinct contents come out of
-their aggregation already partitioned for the join.  New rows are what an anti
+would shuffle the fact table once for each.  New rows are what an anti
 join leaves of the backfill, so a row repeated very many times stays spread
 over the tasks that adaptive execution splits its key into.
 """
@@ -47,13 +46,18 @@ def dealt_by_content(rows: DataFrame, columns: list[str] | None = None) -> DataF
 
 
 def known_contents(fact: DataFrame, content: list[str]) -> DataFrame:
-    """Distinct contents of the fact table, one row per key."""
-    return fact.groupBy(content_key(fact, content).alias(CONTENT_KEY)).agg(F.lit(True).alias("_known"))
+    """The key of every fact row, copies included.
+
+    Looking for copies in every scan task would keep all its trips in memory or on
+    disk and drop few, as most trips came once.
+    """
+    return fact.select(content_key(fact, content).alias(CONTENT_KEY))
 
 
 def _flag_resent(grouped: DataFrame, fact: DataFrame, content: list[str]) -> DataFrame:
     """``grouped`` (which carries CONTENT_KEY) plus ``_resent``."""
-    joined = grouped.join(known_contents(fact, content), CONTENT_KEY, "left")
+    known = known_contents(fact, content).repartition(CONTENT_KEY).distinct().withColumn("_known", F.lit(True))
+    joined = grouped.join(known, CONTENT_KEY, "left")
     return joined.withColumn("_resent", F.coalesce(F.col("_known"), F.lit(False))).drop("_known")
 
 

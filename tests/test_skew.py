@@ -61,9 +61,10 @@ def _operators_before_first_shuffle(df):
 
 
 def test_scan_tasks_keep_no_trips_in_memory_to_find_copies(spark):
-    trips = read_trips(spark, tables_dir("sf0.001"))
+    trips, backfill = read_trips(spark, tables_dir("sf0.001")), read_backfill(spark, tables_dir("sf0.001"))
     jobs = [
         bf.one_copy_each(trips.withColumn("delivery", F.lit(0)), "delivery"),
+        bf.new_backfill_rows(trips, backfill),
     ]
     for job in jobs:
         assert "Aggregate" not in _operators_before_first_shuffle(job)
