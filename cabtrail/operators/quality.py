@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions.columns import DROPOFF, PICKUP, dropoff_month
+from cabtrail.operators.backfill import CONTENT_HASH, dealt_by_content
 from cabtrail.sources.tables import TRIP_COLUMNS
 
 
@@ -105,13 +106,12 @@ def late_rows_by_file(trips: DataFrame) -> DataFrame:
 def duplicate_trip_groups(trips: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows delivered more than once, with their number of copies.
 
-    Grouping on every column treats NULL as equal to NULL; partial
-    aggregation collapses copies inside each input partition first, so even
-    a row repeated millions of times ships one partial count per partition.
+    Grouping on every column treats NULL as equal to NULL.
     """
     columns = columns or TRIP_COLUMNS
     return (
-        trips.groupBy(*columns)
+        dealt_by_content(trips, columns)
+        .groupBy(CONTENT_HASH, *columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select(*columns, "copies")

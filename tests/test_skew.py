@@ -63,8 +63,18 @@ def _operators_before_first_shuffle(df):
 def test_scan_tasks_keep_no_trips_in_memory_to_find_copies(spark):
     trips, backfill = read_trips(spark, tables_dir("sf0.001")), read_backfill(spark, tables_dir("sf0.001"))
     jobs = [
+        qa.duplicate_trip_groups(trips),
         bf.one_copy_each(trips.withColumn("delivery", F.lit(0)), "delivery"),
         bf.new_backfill_rows(trips, backfill),
     ]
     for job in jobs:
         assert "Aggregate" not in _operators_before_first_shuffle(job)
+
+
+def test_trips_with_negative_zero_are_copies(spark):
+    # made up for this test: one trip sent with 0.0 and with -0.0 as its toll
+    trip = read_trips(spark, tables_dir("sf0.001")).limit(1)
+    twice = trip.withColumn("tolls_amount", F.explode(F.array(F.lit(0.0), F.lit("-0.0").cast("double"))))
+    assert [r["copies"] for r in qa.duplicate_trip_groups(twice).collect()] == [2]
+    assert qa.deduplicate(twice).count() == 1
+    assert bf.one_copy_each(twice.withColumn("delivery", F.lit(0)), "delivery").count() == 1
