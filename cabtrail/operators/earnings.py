@@ -25,7 +25,7 @@ from cabtrail.functions.columns import (
     has_dropoff,
     ratio,
 )
-from cabtrail.operators.backfill import new_backfill_rows
+from cabtrail.operators.backfill import CONTENT_HASH, dealt_by_content, new_backfill_rows
 
 
 def earnings_sums(
@@ -244,7 +244,7 @@ def earnings_without_suspect_trips(trips: DataFrame, long_miles: float = 100.0)
     }
     known = {kind: F.coalesce(test, F.lit(False)).alias(kind) for kind, test in kinds.items()}
     values = {"distance": distance, "earnings": F.col("total_amount"), "with_fee": card_fee_total()}
-    rows = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies"))
+    rows = dealt_by_content(trips).groupBy(CONTENT_HASH, *trips.columns).agg(F.count(F.lit(1)).alias("copies"))
     weights = {"every": F.col("copies"), "once": F.lit(1)}
     sums = [F.sum(w).alias(f"{name}_rows") for name, w in weights.items()]
     sums += [F.sum(v * w).alias(f"{name}_{value}") for name, w in weights.items() for value, v in values.items()]
