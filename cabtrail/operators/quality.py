@@ -120,7 +120,7 @@ def duplicate_trip_groups(trips: DataFrame, columns: list[str] | None = None) ->
 
 def deduplicate(trips: DataFrame) -> DataFrame:
     """One copy of each distinct row (all columns, NULL equal to NULL)."""
-    return trips.dropDuplicates()
+    return dealt_by_content(trips).dropDuplicates().drop(CONTENT_HASH)
 
 
 def quarantine_reason(year: int = 2022) -> F.Column:

@@ -64,6 +64,7 @@ def test_scan_tasks_keep_no_trips_in_memory_to_find_copies(spark):
     trips, backfill = read_trips(spark, tables_dir("sf0.001")), read_backfill(spark, tables_dir("sf0.001"))
     jobs = [
         qa.duplicate_trip_groups(trips),
+        qa.deduplicate(trips),
         earnings.earnings_without_suspect_trips(trips),
         bf.one_copy_each(trips.withColumn("delivery", F.lit(0)), "delivery"),
         bf.new_backfill_rows(trips, backfill),
