@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrail.functions.columns import ratio
+from cabtrail.operators.quality import deduplicate
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 #: A driver who has no new trip for this long has stopped work.
@@ -123,7 +124,7 @@ def simultaneous_driver_trips(trips: DataFrame) -> DataFrame:
     known once the days before are added up, lift the whole day.  A start can
     only be free of other trips where the day's count is lowest.
     """
-    used = trips.distinct().where(F.col("driver_id").isNotNull() & (F.col(DROPOFF) > F.col(PICKUP)))
+    used = deduplicate(trips.where(F.col("driver_id").isNotNull() & (F.col(DROPOFF) > F.col(PICKUP))))
     change = lambda time, starts, ends: F.struct(F.col(time).alias("time"), F.lit(starts).alias("starts"), F.lit(ends).alias("ends"))
     times = (
         used.select("driver_id", F.inline(F.array(change(PICKUP, 1, 0), change(DROPOFF, 0, 1))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from cabtrail.operators import backfill as bf
-from cabtrail.operators import earnings, quality as qa
+from cabtrail.operators import earnings, quality as qa, shifts
 from cabtrail.operators.destinations import monthly_top_zones
 from cabtrail.sources.tables import read_backfill, read_trips
 from conftest import tables_dir
@@ -66,6 +66,7 @@ def test_scan_tasks_keep_no_trips_in_memory_to_find_copies(spark):
         qa.duplicate_trip_groups(trips),
         qa.deduplicate(trips),
         earnings.earnings_without_suspect_trips(trips),
+        shifts.simultaneous_driver_trips(trips),
         bf.one_copy_each(trips.withColumn("delivery", F.lit(0)), "delivery"),
         bf.new_backfill_rows(trips, backfill),
     ]
