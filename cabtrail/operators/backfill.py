@@ -12,7 +12,7 @@ over the tasks that adaptive execution splits its key into.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrail.sources.schema import conform
@@ -29,6 +29,27 @@ def content_key(rows: DataFrame, columns: list[str]) -> Column:
     return F.struct(*[text(c) if kinds[c] in ("double", "float") else F.col(c) for c in columns])
 
 
+def content_digest(rows: DataFrame, columns: list[str]) -> Column:
+    """The SHA-256 digest of the content columns; equal digests mean equal trips.
+
+    It takes 32 bytes however many columns there are.  Every value is told from its
+    neighbours and NULL from an empty text: texts stand behind their length.
+    """
+    kinds = dict(rows.dtypes)
+
+    def text(name: str) -> Column:
+        value = F.col(name)
+        if kinds[name] == "string":
+            value = F.concat(F.octet_length(value).cast("string"), F.lit(":"), value)
+        elif kinds[name] in ("double", "float"):
+            value = value + F.lit(0.0)  # turns -0.0 into 0.0
+        elif kinds[name] == "timestamp":
+            value = F.unix_micros(value)  # as text, two moments can look the same when clocks change
+        return F.coalesce(value.cast("string"), F.lit(""))
+
+    return F.unhex(F.sha2(F.concat_ws(",", *map(text, columns)), 256))
+
+
 def content_hash(rows: DataFrame, columns: list[str]) -> Column:
     """A number that equal trips share, and now and then others do."""
     kinds = dict(rows.dtypes)
@@ -97,17 +118,23 @@ def distinct_new_contents(fact: DataFrame, backfill: DataFrame, content: list[st
     return conform(fresh.groupBy(*content).agg(F.min("source_file").alias("source_file")), fact.schema)
 
 
-def one_copy_each(trips: DataFrame, delivery: str, content: list[str] | None = None) -> DataFrame:
+def one_copy_each(trips: DataFrame, delivery: str, content: list[str] | None = None, by: str | None = None, parts: int = 1) -> DataFrame:
     """One row of every set of trips with equal content, without ``delivery``.
 
     The copy of the smallest ``delivery`` stays, then that of the smallest
     ``source_file``, then a cancelled one before one that is not or not known to be.
-    Trips are dealt out by content before they are compared, so every task holds
-    a bounded number of them, and each is sent once.
+    Trips are dealt out by content before they are compared, and each is sent once.
+
+    ``by`` names a column that follows from the content.  The trips then come in about
+    ``parts`` equal parts in its order, ready to be written to a folder for each
+    value without being sent again.
     """
-    columns = [c for c in trips.columns if c != delivery]
+    content = content or TRIP_CONTENT_COLUMNS
+    if by:
+        dealt = trips.withColumn(CONTENT_HASH, content_hash(trips, content)).repartitionByRange(parts, by, CONTENT_HASH)
+    else:
+        dealt = dealt_by_content(trips, content)
     cancelled = F.when(F.col("is_cancelled"), 0).when(~F.col("is_cancelled"), 1).otherwise(2)
-    order = F.struct(F.col(delivery), "source_file", cancelled)
-    dealt = dealt_by_content(trips, content or TRIP_CONTENT_COLUMNS)
-    key = content_key(trips, content or TRIP_CONTENT_COLUMNS).alias(CONTENT_KEY)
-    return dealt.groupBy(CONTENT_HASH, key).agg(F.min_by(F.struct(*columns), order).alias("trip")).select("trip.*")
+    copies = Window.partitionBy(*[by] if by else [], CONTENT_HASH, CONTENT_KEY).orderBy(delivery, "source_file", cancelled)
+    ranked = dealt.withColumn(CONTENT_KEY, content_digest(trips, content)).withColumn("_copy", F.row_number().over(copies))
+    return ranked.where(F.col("_copy") == 1).select(*[c for c in trips.columns if c != delivery])

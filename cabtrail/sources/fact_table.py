@@ -33,6 +33,9 @@ from cabtrail.sources.workdir import materialize, temporary_tables
 
 MONTH_PARTITION = "month"
 
+# Trips that a task compares at once when copies are dropped: some 200 MB of its memory.
+TRIPS_A_PART = 500_000
+
 
 class OverlappingPaths(ValueError):
     """The target table lies inside a source, or a source inside the target."""
@@ -218,8 +221,10 @@ def write_trusted_tables(spark: SparkSession, deliveries: list[DataFrame], zones
         tagged = materialize(arrived.observe(seen, rows, F.count("reason").alias("held")), "tagged-trips")
         held = tagged.where(F.col("reason").isNotNull()).drop("_delivery")
         held.hint("rebalance").write.parquet(f"{folder}/quarantine")
-        trips = with_month(one_copy_each(tagged.where(F.col("reason").isNull()).drop("reason"), "_delivery"))
-        trips.observe(kept, rows).hint("rebalance", MONTH_PARTITION).write.partitionBy(MONTH_PARTITION).parquet(f"{folder}/trips")
+        placed = with_month(tagged.where(F.col("reason").isNull()).drop("reason"))
+        parts = seen.get["rows"] // TRIPS_A_PART + 1
+        trips = one_copy_each(placed, "_delivery", by=MONTH_PARTITION, parts=parts)
+        trips.observe(kept, rows).write.partitionBy(MONTH_PARTITION).parquet(f"{folder}/trips")
         counts = (seen.get["rows"], kept.get["rows"], seen.get["held"])
         columns = "input_rows long, kept_rows long, quarantined_rows long, dropped_copies long"
         report = spark.createDataFrame([(*counts, counts[0] - counts[1] - counts[2])], columns)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from cabtrail.operators import backfill as bf
 from cabtrail.operators import earnings, quality as qa, shifts
 from cabtrail.operators.destinations import monthly_top_zones
+from cabtrail.sources.fact_table import with_month
 from cabtrail.sources.tables import read_backfill, read_trips
 from conftest import tables_dir
 
@@ -81,3 +82,20 @@ def test_trips_with_negative_zero_are_copies(spark):
     assert [r["copies"] for r in qa.duplicate_trip_groups(twice).collect()] == [2]
     assert qa.deduplicate(twice).count() == 1
     assert bf.one_copy_each(twice.withColumn("delivery", F.lit(0)), "delivery").count() == 1
+
+
+def test_trips_written_by_month_are_sent_once_and_sorted_once(spark):
+    trips = with_month(read_trips(spark, tables_dir("sf0.001"))).withColumn("delivery", F.lit(0))
+    once = bf.one_copy_each(trips, "delivery", by="month", parts=3)
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+    months = [{r["month"] for r in part} for part in once.select("month").rdd.glom().collect()]
+    assert sum(map(len, months)) <= 12 + len(months)
+    assert once.count() == bf.one_copy_each(trips, "delivery").count()
+
+
+def test_digest_tells_neighbouring_values_apart(spark):
+    # made up for this test: texts that look alike once they are joined
+    rows = [("a,", "b", None), ("a", ",b", None), ("a,1:b", None, None), ("", None, 1.0), (None, "", 1.0), (None, None, 1.0), (None, None, None)]
+    texts = spark.createDataFrame(rows, "x string, y string, z double")
+    assert texts.select(bf.content_digest(texts, texts.columns)).distinct().count() == len(rows)
