@@ -2,10 +2,8 @@
 
 A backfill row is a *resend* when some fact row is equal to it in every
 content column (all shared columns except the file it came in), NULL equal
-to NULL.  Both sides are keyed by one struct of the content columns: struct
-equality treats NULL fields as equal.  Doubles stand in the key as text,
-because Spark rewrites double keys differently for grouping and joining and
-would shuffle the fact table once for each.  New rows are what an anti
+to NULL.  Both sides are keyed by a digest of the content columns, so that of the
+fact table only 32 bytes a trip are sent and sorted.  New rows are what an anti
 join leaves of the backfill, so a row repeated very many times stays spread
 over the tasks that adaptive execution splits its key into.
 """
@@ -23,13 +21,6 @@ CONTENT_HASH = "_content_hash"
 
 
 def content_key(rows: DataFrame, columns: list[str]) -> Column:
-    """The content columns as one struct; equal structs mean equal trips."""
-    kinds = dict(rows.dtypes)
-    text = lambda c: (F.col(c) + F.lit(0.0)).cast("string").alias(c)  # adding zero turns -0.0 into 0.0
-    return F.struct(*[text(c) if kinds[c] in ("double", "float") else F.col(c) for c in columns])
-
-
-def content_digest(rows: DataFrame, columns: list[str]) -> Column:
     """The SHA-256 digest of the content columns; equal digests mean equal trips.
 
     It takes 32 bytes however many columns there are.  Every value is told from its
@@ -136,5 +127,5 @@ def one_copy_each(trips: DataFrame, delivery: str, content: list[str] | None = N
         dealt = dealt_by_content(trips, content)
     cancelled = F.when(F.col("is_cancelled"), 0).when(~F.col("is_cancelled"), 1).otherwise(2)
     copies = Window.partitionBy(*[by] if by else [], CONTENT_HASH, CONTENT_KEY).orderBy(delivery, "source_file", cancelled)
-    ranked = dealt.withColumn(CONTENT_KEY, content_digest(trips, content)).withColumn("_copy", F.row_number().over(copies))
+    ranked = dealt.withColumn(CONTENT_KEY, content_key(trips, content)).withColumn("_copy", F.row_number().over(copies))
     return ranked.where(F.col("_copy") == 1).select(*[c for c in trips.columns if c != delivery])

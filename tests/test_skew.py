@@ -8,7 +8,7 @@ from cabtrail.operators import backfill as bf
 from cabtrail.operators import earnings, quality as qa, shifts
 from cabtrail.operators.destinations import monthly_top_zones
 from cabtrail.sources.fact_table import with_month
-from cabtrail.sources.tables import read_backfill, read_trips
+from cabtrail.sources.tables import TRIP_CONTENT_COLUMNS, read_backfill, read_trips
 from conftest import tables_dir
 
 
@@ -75,6 +75,16 @@ def test_scan_tasks_keep_no_trips_in_memory_to_find_copies(spark):
         assert "Aggregate" not in _operators_before_first_shuffle(job)
 
 
+def test_a_merge_sends_only_a_digest_of_each_fact_row(spark):
+    trips, backfill = read_trips(spark, tables_dir("sf0.001")), read_backfill(spark, tables_dir("sf0.001"))
+    known = bf.known_contents(trips, TRIP_CONTENT_COLUMNS)
+    assert known.dtypes == [(bf.CONTENT_KEY, "binary")]
+    assert {len(r[0]) for r in known.collect()} == {32}
+    # every trip sent again is known, whatever file it comes in
+    again = trips.drop("is_cancelled").withColumn("source_file", F.lit("resent"))
+    assert bf.new_backfill_rows(trips, backfill.unionByName(again, allowMissingColumns=True)).where("source_file = 'resent'").isEmpty()
+
+
 def test_trips_with_negative_zero_are_copies(spark):
     # made up for this test: one trip sent with 0.0 and with -0.0 as its toll
     trip = read_trips(spark, tables_dir("sf0.001")).limit(1)
@@ -98,4 +108,4 @@ def test_digest_tells_neighbouring_values_apart(spark):
     # made up for this test: texts that look alike once they are joined
     rows = [("a,", "b", None), ("a", ",b", None), ("a,1:b", None, None), ("", None, 1.0), (None, "", 1.0), (None, None, 1.0), (None, None, None)]
     texts = spark.createDataFrame(rows, "x string, y string, z double")
-    assert texts.select(bf.content_digest(texts, texts.columns)).distinct().count() == len(rows)
+    assert texts.select(bf.content_key(texts, texts.columns)).distinct().count() == len(rows)
