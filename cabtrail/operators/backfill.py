@@ -2,8 +2,10 @@
 
 A backfill row is a *resend* when some fact row is equal to it in every
 content column (all shared columns except the file it came in), NULL equal
-to NULL.  Both sides are keyed by a digest of the content columns, so that of the
-fact table only 32 bytes a trip are sent and sorted.  New rows are what an anti
+to NULL.  Most fact rows resemble no backfill row, which a small summary of the
+backfill tells where they are read (:func:`possibly_resent`).  The others and the
+backfill are keyed by a digest of the content columns, so that of the fact table only
+32 bytes for each of these trips are sent and sorted.  New rows are what an anti
 join leaves of the backfill, so a row repeated very many times stays spread
 over the tasks that adaptive execution splits its key into.
 """
@@ -19,6 +21,9 @@ from cabtrail.sources.tables import TRIP_CONTENT_COLUMNS
 CONTENT_KEY = "_content"
 CONTENT_HASH = "_content_hash"
 
+# A backfill is summed up in at most 2 ** SUMMARY_BITS numbers: some 40 MB in every executor.
+SUMMARY_BITS = 20
+
 
 def content_key(rows: DataFrame, columns: list[str]) -> Column:
     """The SHA-256 digest of the content columns; equal digests mean equal trips.
@@ -57,8 +62,35 @@ def dealt_by_content(rows: DataFrame, columns: list[str] | None = None) -> DataF
     return rows.withColumn(CONTENT_HASH, content_hash(rows, columns or rows.columns)).repartition(CONTENT_HASH)
 
 
+def _with_marks(rows: DataFrame, content: list[str]) -> DataFrame:
+    """``rows`` plus ``_number``, below 2 ** SUMMARY_BITS, and ``_bits``, with up to three of 64 bits
+    set; both follow from the content."""
+
+    def bit(place: int) -> str:
+        return f"shiftleft(1L, CAST(shiftright({CONTENT_HASH}, {place}) & 63 AS INT))"
+
+    hashed = rows.withColumn(CONTENT_HASH, content_hash(rows, content))
+    number = F.shiftrightunsigned(CONTENT_HASH, 64 - SUMMARY_BITS)
+    return hashed.withColumns({"_number": number, "_bits": F.expr(f"{bit(0)} | {bit(6)} | {bit(12)}")})
+
+
+def possibly_resent(fact: DataFrame, backfill: DataFrame, content: list[str]) -> DataFrame:
+    """The rows of ``fact`` that equal a backfill row in ``content``, and few others.
+
+    ``backfill`` has the types of the fact table.  Its contents are summed up in a Bloom
+    filter of bounded size, which every executor gets, so fact rows are tested where
+    they are read.  The more trips the backfill has, the more other rows pass: about one in
+    sixteen with ten million.
+    """
+    # dealt out first, so that tasks reading the backfill keep no summary of their own
+    marks = _with_marks(backfill, content).select(F.col("_number").alias("_summed"), "_bits").repartition("_summed")
+    summary = marks.groupBy("_summed").agg(F.bit_or("_bits").alias("_set"))
+    passes = (F.col("_number") == F.col("_summed")) & (F.col("_set").bitwiseAND(F.col("_bits")) == F.col("_bits"))
+    return _with_marks(fact, content).join(F.broadcast(summary), passes, "left_semi").select(*fact.columns)
+
+
 def known_contents(fact: DataFrame, content: list[str]) -> DataFrame:
-    """The key of every fact row, copies included.
+    """The key of every row of ``fact``, copies included.
 
     Looking for copies in every scan task would keep all its trips in memory or on
     disk and drop few, as most trips came once.
@@ -80,7 +112,7 @@ def resend_report(fact: DataFrame, backfill: DataFrame, content: list[str] | Non
     grouped = typed.groupBy(content_key(typed, content).alias(CONTENT_KEY), "source_file").agg(
         F.count(F.lit(1)).alias("_copies")
     )
-    flagged = _flag_resent(grouped, fact, content)
+    flagged = _flag_resent(grouped, possibly_resent(fact, typed, content), content)
     return flagged.groupBy("source_file").agg(
         F.sum("_copies").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("_resent"), F.col("_copies"))), F.lit(0)).cast("bigint").alias("resent_rows"),
@@ -93,7 +125,8 @@ def new_backfill_rows(fact: DataFrame, backfill: DataFrame, content: list[str] |
     content = content or TRIP_CONTENT_COLUMNS
     typed = conform(backfill, fact.schema)
     keyed = typed.withColumn(CONTENT_KEY, content_key(typed, content))
-    return keyed.join(known_contents(fact, content), CONTENT_KEY, "left_anti").select(*typed.columns)
+    known = known_contents(possibly_resent(fact, typed, content), content)
+    return keyed.join(known, CONTENT_KEY, "left_anti").select(*typed.columns)
 
 
 def merge_backfill(fact: DataFrame, backfill: DataFrame, content: list[str] | None = None) -> DataFrame:

@@ -85,6 +85,22 @@ def test_a_merge_sends_only_a_digest_of_each_fact_row(spark):
     assert bf.new_backfill_rows(trips, backfill.unionByName(again, allowMissingColumns=True)).where("source_file = 'resent'").isEmpty()
 
 
+def test_a_merge_sends_few_fact_rows_that_no_backfill_row_equals(spark):
+    trips, backfill = read_trips(spark, tables_dir("sf0.01")), read_backfill(spark, tables_dir("sf0.01"))
+    # made up for this test: one trip in fifty sent again, with -0.0 where there was 0.0
+    resent = trips.where(F.xxhash64(*trips.columns) % 50 == 0)
+    minus = F.when(F.col("tolls_amount") == 0.0, F.lit("-0.0").cast("double")).otherwise(F.col("tolls_amount"))
+    again = resent.withColumn("tolls_amount", minus)
+    sent = bf.possibly_resent(trips, again, TRIP_CONTENT_COLUMNS)
+    assert sent.columns == trips.columns
+    equal = resent.select(TRIP_CONTENT_COLUMNS)
+    assert equal.exceptAll(sent.select(TRIP_CONTENT_COLUMNS)).isEmpty()
+    assert sent.count() < trips.count() / 20
+    # the merge itself sends no more than these rows and the backfill
+    plan = bf.new_backfill_rows(trips, backfill)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan.partition("Join LeftAnti")[2]
+
+
 def test_trips_with_negative_zero_are_copies(spark):
     # made up for this test: one trip sent with 0.0 and with -0.0 as its toll
     trip = read_trips(spark, tables_dir("sf0.001")).limit(1)
